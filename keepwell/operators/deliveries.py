@@ -66,11 +66,11 @@ def split_deliveries(files: DataFrame) -> DataFrame:
     order of the dataset's columns. Other lines keep their text.
     """
     header, fields, line = F.col("header"), F.col("fields"), F.col("line")
-    first_line = F.col("lines")[0]
+    names = F.when(F.col("lines") == F.lit([""]), F.array()).otherwise(split_fields(F.col("lines")[0]))
     described = (
         files.dropDuplicates(["file_id"])
         .transform(evaluate_once, lines=split_lines(F.col("content")), expected=_expected_columns())
-        .transform(evaluate_once, header=F.when(first_line == "", F.array()).otherwise(split_fields(first_line)))
+        .transform(evaluate_once, header=names)
         .transform(
             evaluate_once,
             width=F.size(header),

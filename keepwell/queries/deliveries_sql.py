@@ -12,7 +12,7 @@ def fields(line: str) -> str:
 
 
 FILES = f"""
-SELECT *, CASE WHEN lines[1] = '' THEN [] ELSE {fields("lines[1]")} END AS header
+SELECT *, CASE WHEN lines = [''] THEN [] ELSE {fields("lines[1]")} END AS header
 FROM (SELECT DISTINCT file_id, dataset, arrived_at,
              regexp_split_to_array(regexp_replace(content, '^\\x{{FEFF}}', ''), '\\r?\\n') AS lines FROM raw_files)"""
 
