@@ -15,6 +15,7 @@ from keepwell.schemas import DATE
 FIRST_DAY = date(1677, 9, 22)
 LAST_DAY = date(2262, 4, 11)
 
+MONTH_LENGTHS = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
@@ -28,10 +29,6 @@ def _is_typed(frame: DataFrame, name: str) -> bool:
     return frame.schema[name].dataType == DATE
 
 
-def _parts(name: str) -> tuple[str, str, str]:
-    return f"(`{name}` div 10000)", f"(`{name}` div 100 % 100)", f"(`{name}` % 100)"
-
-
 def is_day(frame: DataFrame, name: str) -> Column:
     """Whether the column holds a real day in the supported range; never null.
 
@@ -39,24 +36,24 @@ def is_day(frame: DataFrame, name: str) -> Column:
     """
     if _is_typed(frame, name):
         return F.col(name).isNotNull()
-    year, month, day = _parts(name)
+    number = f"`{name}`"
+    month_length = f"coalesce(get(array{MONTH_LENGTHS}, int({number} % 10000 div 100) - 1), 0)"
+
+    def february_29_every(years: int) -> str:
+        return f"{number} % {years * 10000} = 229"
+
     return F.expr(f"""
-        `{name}` IS NOT NULL AND `{name}` >= {day_number(FIRST_DAY)} AND `{name}` <= {day_number(LAST_DAY)}
-        AND {day} >= 1
-        AND {day} <= CASE
-            WHEN {month} IN (1, 3, 5, 7, 8, 10, 12) THEN 31
-            WHEN {month} IN (4, 6, 9, 11) THEN 30
-            WHEN {month} <> 2 THEN 0
-            WHEN {year} % 4 = 0 AND ({year} % 100 <> 0 OR {year} % 400 = 0) THEN 29
-            ELSE 28
-        END""")
+        {number} IS NOT NULL AND {number} >= {day_number(FIRST_DAY)} AND {number} <= {day_number(LAST_DAY)}
+        AND ({number} % 100 >= 1 AND {number} % 100 <= {month_length}
+             OR {february_29_every(4)} AND NOT {february_29_every(100)} OR {february_29_every(400)})""")
 
 
 def as_day(frame: DataFrame, name: str) -> Column:
     """The column as a date, null unless it holds a real day in the supported range."""
     if _is_typed(frame, name):
         return F.col(name)
-    return F.when(is_day(frame, name), F.expr(f"make_date({', '.join(_parts(name))})"))
+    day = F.expr(f"make_date(`{name}` div 10000, `{name}` div 100 % 100, `{name}` % 100)")
+    return F.when(is_day(frame, name), day)
 
 
 def on_or_after(frame: DataFrame, name: str, day: date) -> Column:

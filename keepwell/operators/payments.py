@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from keepwell.functions.dates import is_day
 from keepwell.operators.frames import latest_per, parse_dates
@@ -48,9 +49,13 @@ def valid_transactions(payments: DataFrame) -> DataFrame:
     return parse_dates(valid, PAID_ON, EXPIRES_ON)
 
 
-def dedup_transactions(payments: DataFrame, order: Sequence[str] = ("src_seq",)) -> DataFrame:
-    """The payment filed last for each subscriber and day: later rows are corrections of earlier ones."""
-    return latest_per(payments, LEDGER_KEY, order)
+def dedup_transactions(payments: DataFrame) -> DataFrame:
+    """The payment filed last, by its unique ``src_seq``, for each subscriber and day: it corrects the others."""
+    if not isinstance(payments.schema["src_seq"].dataType, NumericType):
+        return latest_per(payments, LEDGER_KEY, ["src_seq"])
+    # Picking column by column keeps the buffers fixed-width, so Spark hashes the rows instead of sorting them.
+    last = (F.max_by(name, "src_seq").alias(name) for name in payments.columns if name not in LEDGER_KEY)
+    return payments.groupBy(*LEDGER_KEY).agg(*last).select(*payments.columns)
 
 
 def discounts(payments: DataFrame) -> DataFrame:
@@ -61,9 +66,9 @@ def discounts(payments: DataFrame) -> DataFrame:
     )
 
 
-def clean_transactions(payments: DataFrame, order: Sequence[str] = ("src_seq",)) -> DataFrame:
+def clean_transactions(payments: DataFrame) -> DataFrame:
     """The ledger. Faulty rows go first, so that a faulty correction never displaces a valid payment."""
-    return payments.transform(valid_transactions).transform(dedup_transactions, order).transform(discounts)
+    return payments.transform(valid_transactions).transform(dedup_transactions).transform(discounts)
 
 
 def _last_payment() -> list[Column]:
