@@ -5,6 +5,10 @@ class KeepwellError(Exception):
     """Base class of the errors raised by this library."""
 
 
+class SettingsError(KeepwellError):
+    """A settings file cannot be understood."""
+
+
 class MissingInputError(KeepwellError):
     """A table, file or column that a job needs does not exist."""
 

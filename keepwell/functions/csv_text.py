@@ -6,7 +6,7 @@ from pyspark.sql.types import DataType
 
 from keepwell.schemas import DOUBLE, INT
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A quoted or bare field, and the comma after it.
 FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'

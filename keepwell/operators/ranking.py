@@ -1,8 +1,7 @@
-"""Exact running totals and row numbers for groups of any size.
+"""Exact row numbers for groups of any size.
 
-A window sends a whole group to one task. Here the rows are range-partitioned into ordered slices of about
-equal size instead, a window runs inside each slice, and a group that spans slices is told what it had added up
-to before.
+A window sends a whole group to one task. Here the rows of a large group are range-partitioned into ordered
+slices of about equal size instead; each slice numbers its own rows and is told how many came before it.
 """
 
 from collections.abc import Sequence
@@ -10,11 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepwell.runtime import materialize
+from keepwell.runtime import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
 
+def row_in_task() -> Column:
+    """Counts the rows of each task from 0. These are the low 33 bits of ``monotonically_increasing_id``."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
 def range_slices(frame: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Add ``SLICE``, which numbers consecutive stretches of the rows in the given order.
 
@@ -29,28 +33,37 @@ def sum_before(value: str | Column, keys: Sequence[str], order: Sequence[str | C
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def with_sum_before(
-    frame: DataFrame, name: str, value: str | Column, order: Sequence[str | Column], keys: Sequence[str] = ()
-) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of each row's group; ``order`` must break all ties."""
-    sliced = materialize(range_slices(frame, [*keys, *order]))
-    place = F.struct(SLICE, *keys).alias("_place")
-    # A boundary between two slices cuts at most one group, so there are fewer carries than slices.
-    carries = (
-        sliced.groupBy(SLICE, *keys)
-        .agg(F.sum(value).alias("_total"))
-        .select(place, sum_before("_total", keys, [SLICE]).alias("_carry"))
-        .where(F.col("_carry") != 0)
+def with_row_number(frame: DataFrame, name: str, order: Sequence[str | Column], keys: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group from 1, as bigint; ``order`` must break all ties.
+
+    Groups that fit in a task's even share of the rows get a plain window. Only the others are sliced.
+    """
+    if not keys:
+        return _number_in_slices(frame, name, order)
+    group = F.struct(*keys).alias("_group")
+    even_share = frame.count() / shuffle_partitions(frame.sparkSession)
+    # Fewer groups than there are shuffle partitions can exceed that share, which bounds this window and broadcast.
+    large = materialize(
+        frame.groupBy(*keys)
+        .count()
+        .where(F.col("count") > even_share)
+        .select(group, sum_before("count", [], keys).alias("_before"))
     )
+    in_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+    if large.isEmpty():
+        return frame.withColumn(name, in_window)
+    tagged = frame.select("*", group).join(F.broadcast(large), "_group", "left").drop("_group")
+    sliced = _number_in_slices(tagged.where(F.isnotnull("_before")), name, [*keys, *order])
     return (
-        sliced.select("*", place, sum_before(value, [SLICE, *keys], order).alias("_within"))
-        .join(F.broadcast(carries), "_place", "left")
-        .select(*frame.columns, (F.col("_within") + F.coalesce("_carry", F.lit(0))).alias(name))
+        tagged.where(F.isnull("_before"))
+        .withColumn(name, in_window)
+        .unionByName(sliced.withColumn(name, F.col(name) - F.col("_before")))
+        .drop("_before")
     )
 
 
-def with_row_number(
-    frame: DataFrame, name: str, order: Sequence[str | Column], keys: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each group from 1, as bigint; ``order`` must break all ties."""
-    return with_sum_before(frame, name, F.lit(1), order, keys).withColumn(name, F.col(name) + 1)
+def _number_in_slices(frame: DataFrame, name: str, order: Sequence[str | Column]) -> DataFrame:
+    sliced = materialize(range_slices(frame, order).sortWithinPartitions(*order).withColumn(name, row_in_task()))
+    # This window and broadcast hold one row per slice.
+    starts = sliced.groupBy(SLICE).count().select(SLICE, (sum_before("count", [], [SLICE]) + 1).alias("_start"))
+    return sliced.join(F.broadcast(starts), SLICE).select(*frame.columns, (F.col(name) + F.col("_start")).alias(name))

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from pathlib import Path
 
-from keepwell.errors import MissingInputError
+from keepwell.errors import MissingInputError, SettingsError
 
 DEFAULT_SEED = 42
 
@@ -72,12 +72,17 @@ class RawLayout:
     """Where the raw tables lie.
 
     A table is the file, folder or glob ``files[name]`` under ``folder``, by default ``<name>.<format>``.
+    ``stored_names`` gives the name that a column has in the files where that differs, as in
+    ``{"log_date": "date"}``. ``extra_columns`` declares further member or label columns, as in
+    ``{"members": "devices int"}``; a build passes them through, and the numeric ones become model inputs.
     Set ``multiline`` only if quoted CSV fields hold line breaks: such files cannot be split among tasks.
     """
 
     folder: str
     format: str = "parquet"
     files: Mapping[str, str] = field(default_factory=dict)
+    stored_names: Mapping[str, str] = field(default_factory=dict)
+    extra_columns: Mapping[str, str] = field(default_factory=dict)
     multiline: bool = False
 
     def __post_init__(self) -> None:
@@ -92,13 +97,14 @@ class RawLayout:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything a job needs: its inputs, the folder for its outputs, and its parameters."""
+    """Everything a job needs: its inputs, the folder for its outputs, its parameters and ``spark`` properties."""
 
     raw: RawLayout
     workspace: str
     dates: FeatureDates = FeatureDates()
     boosting: BoostingParams = BoostingParams()
     usage_sample: UsageSample | None = None
+    spark: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> Settings:
@@ -120,4 +126,7 @@ class Settings:
         """Read settings from a JSON file on the machine that submits the job."""
         if not Path(path).is_file():
             raise MissingInputError(f"There is no settings file at {path}")
-        return cls.from_json(Path(path).read_text(encoding="utf-8"))
+        try:
+            return cls.from_json(Path(path).read_text(encoding="utf-8"))
+        except (TypeError, ValueError) as error:
+            raise SettingsError(f"{path} is not valid: {error}") from error

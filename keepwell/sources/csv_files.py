@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -67,6 +67,6 @@ def read_csv(
     return union_all(read_group(header, paths) for header, paths in _files_by_header(spark, path).items())
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder ``path`` with headered CSV files, one per task; nulls become empty fields."""
-    rows.write.mode("overwrite").options(**DIALECT).csv(path)
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of headered CSV files, one per task; nulls become empty fields."""
+    return rows.write.format("csv").options(**DIALECT)

@@ -5,12 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepwell.operators.ranking import row_in_task
+from keepwell.runtime import shuffle_partitions
 from keepwell.schemas import KEY, LONG, PREDICTION, PREDICTION_LOG, PROBABILITY, schema
 from keepwell.sources.tables import AppendTable
 
-# The low bits of monotonically_increasing_id, which count the rows of one task.
-ROW_IN_TASK = 2**33 - 1
-
 
 class PredictionLog(AppendTable):
     """Log rows with ids that rise from commit to commit. The log is created by its first append.
@@ -51,7 +50,7 @@ class PredictionLog(AppendTable):
 
     def _append(self, scored: DataFrame) -> None:
         # Each task takes every n-th id, which needs neither a count nor a sort and leaves only small gaps.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        offset = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK) * tasks + F.spark_partition_id()
+        tasks = shuffle_partitions(self.spark)
+        offset = row_in_task() * tasks + F.spark_partition_id()
         rows = scored.withColumnsRenamed({PROBABILITY: "probability", PREDICTION: "prediction"})
         self.commit(rows.coalesce(tasks).withColumn("log_id", offset + (self._last_id() + 1)))

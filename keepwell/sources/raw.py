@@ -1,11 +1,12 @@
 """The raw input tables, as Parquet or as CSV exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from keepwell.errors import MissingInputError, NoModelError
 from keepwell.models.node_table import SavedModels
 from keepwell.operators.features import Activity
-from keepwell.schemas import TABLES, file_schema
+from keepwell.schemas import TABLES, file_schema, schema
 from keepwell.settings import RawLayout
 from keepwell.sources import files
 from keepwell.sources.csv_files import csv_columns, read_csv
@@ -27,23 +28,34 @@ class RawTables:
             raise MissingInputError(f"The input table {table} is missing: nothing at {self.layout.path(table)}")
         return self.layout.path(table)
 
+    def _as_stored(self, table: str, declared: StructType) -> StructType:
+        """The ``declared`` and the extra columns of a table, under the names that its files use."""
+        if extra := self.layout.extra_columns.get(table):
+            declared = schema(declared, StructType.fromDDL(extra))
+        return schema(**{self.layout.stored_names.get(field.name, field.name): field.dataType for field in declared})
+
+    def _as_declared(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed({stored: name for name, stored in self.layout.stored_names.items()})
+
     def read(self, table: str) -> DataFrame:
         """One table. In CSV, the order of the lines provides the ``src_seq`` of payments."""
+        path = self._path(table)
         if self.layout.format == "parquet":
-            return self.spark.read.schema(TABLES[table]).parquet(self._path(table))
+            return self._as_declared(self.spark.read.schema(self._as_stored(table, TABLES[table])).parquet(path))
+        columns = self._as_stored(table, file_schema(table))
         order_column = "src_seq" if "src_seq" in TABLES[table].names else None
-        return read_csv(self.spark, self._path(table), file_schema(table), order_column, self.layout.multiline)
+        return self._as_declared(read_csv(self.spark, path, columns, order_column, self.layout.multiline))
 
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """One Parquet table as a stream: its present files, then those that appear later."""
         if self.layout.format != "parquet":
             raise ValueError("Only Parquet tables can be read as streams")
-        reader = self.spark.readStream.schema(TABLES[table])
+        reader = self.spark.readStream.schema(self._as_stored(table, TABLES[table]))
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # The file source refuses the path of a single file, but accepts a glob that matches just that path.
         folder, _, name = self._path(table).rstrip("/").rpartition("/")
-        return reader.parquet(f"{folder}/{{{name}}}")
+        return self._as_declared(reader.parquet(f"{folder}/{{{name}}}"))
 
     def stored_columns(self, table: str) -> list[str]:
         """The columns that a table really has, which may be more or fewer than are declared."""
@@ -54,7 +66,7 @@ class RawTables:
     def read_checked(self, table: str) -> DataFrame:
         """Like ``read``, but a Parquet table that lacks a column fails as a CSV does, instead of giving nulls."""
         if self.layout.format == "parquet":
-            if absent := sorted(set(TABLES[table].names) - set(self.stored_columns(table))):
+            if absent := sorted(set(self._as_stored(table, TABLES[table]).names) - set(self.stored_columns(table))):
                 raise MissingInputError(f"{self.layout.path(table)} lacks the columns {absent}")
         return self.read(table)
 

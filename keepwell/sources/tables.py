@@ -1,4 +1,4 @@
-"""Parquet tables that grow by appends or upserts, and that a stopped job cannot leave half changed.
+"""Tables that are replaced, appended to or upserted, and that a stopped job cannot leave half changed.
 
 Each change is one ordinary Spark write into a new, numbered subfolder, and counts once Spark has marked that
 with ``_SUCCESS``. Nothing is overwritten or deleted. A table has one writer at a time and any number of readers.
@@ -11,12 +11,12 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keepwell.errors import ConcurrentWriteError
-from keepwell.operators.frames import latest_per
+from keepwell.errors import ConcurrentWriteError, MissingInputError
+from keepwell.operators.frames import latest_per, union_all
 from keepwell.runtime import local_frame
 from keepwell.schemas import LONG, schema
 from keepwell.sources import files
@@ -34,13 +34,12 @@ class Commit(NamedTuple):
     path: str
 
 
-class AppendTable:
-    """A table whose content is everything that was ever committed to it."""
+class StoredTable:
+    """A folder of numbered writes."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.schema = columns
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
@@ -58,6 +57,61 @@ class AppendTable:
         """The number of the last commit, or ``ABSENT``."""
         return max((commit.version for commit in self.commits()), default=ABSENT)
 
+    def _write(self, writer: DataFrameWriter, version: int, kind: str) -> None:
+        folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+
+
+class ReplacedTable(StoredTable):
+    """A table that is written whole. Unlike with ``mode("overwrite")``, the old one serves until the new is done."""
+
+    def replace(self, writer: DataFrameWriter) -> str:
+        """Make what ``writer`` saves the content of the table, and return its ``location``."""
+        self._write(writer, self.version + 1, WHOLE)
+        return self.location()
+
+    def location(self) -> str:
+        """The folder of the current content, in the form that Spark's readers take. Fails if there is none."""
+        if not (commits := self.commits()):
+            raise MissingInputError(f"There is no complete table at {self.path}")
+        return files.literal_path(commits[-1].path)
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs, for the storage's own retention rules to expire."""
+        return [commit.path for commit in self.commits()[:-1]]
+
+
+class PartitionedTable(StoredTable):
+    """A Parquet table divided by one column, in which a partition is what the last write to hold it put there."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, partition_by: str):
+        super().__init__(spark, path)
+        self.schema = columns
+        self.partition_by = partition_by
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` has, all at once, and leave the others."""
+        self._write(rows.write.format("parquet").partitionBy(self.partition_by), self.version + 1, CHANGE)
+
+    def read(self) -> DataFrame:
+        """The whole table. A filter on the partition column skips the other partitions' files."""
+        parts, taken = [], set()
+        for commit in reversed(self.commits()):
+            held = files.glob(self.spark, f"{files.literal_path(commit.path)}/{self.partition_by}=*")
+            if live := {name: path for path in held if (name := path.rpartition("/")[2]) not in taken}:
+                reader = self.spark.read.schema(self.schema).option("basePath", commit.path)
+                parts.append(reader.parquet(*map(files.literal_path, live.values())))
+                taken.update(live)
+        return union_all(parts or [local_frame(self.spark, [], self.schema)]).select(*self.schema.names)
+
+
+class AppendTable(StoredTable):
+    """A Parquet table whose content is everything that was ever committed to it."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: StructType):
+        super().__init__(spark, path)
+        self.schema = columns
+
     def read(self, after: int = ABSENT) -> DataFrame:
         """The rows committed after a version, by default all. An absent table has none."""
         return self._scan([commit for commit in self.commits() if commit.version > after], self.schema)
@@ -99,11 +153,7 @@ class AppendTable:
         return self.spark.read.schema(columns).parquet(*(files.literal_path(commit.path) for commit in commits))
 
     def _store(self, rows: DataFrame, version: int) -> None:
-        self._write(rows, version, CHANGE)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._write(rows.write.format("parquet"), version, CHANGE)
 
 
 class KeyedTable(AppendTable):
@@ -158,11 +208,9 @@ class KeyedTable(AppendTable):
         return changed.unionByName(rows.join(changed.select(*self.keys), self.keys, "left_anti"))
 
     def _store(self, rows: DataFrame, version: int) -> None:
-        changed = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
+        rows = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
         live = self._live_commits()
-        if not live:
-            self._write(changed, version, WHOLE)
-        elif len(live) > self.max_changes:
-            self._write(self._overlay(self.read_versioned(), changed), version, WHOLE)
-        else:
-            self._write(changed, version, CHANGE)
+        kind = CHANGE if live else WHOLE
+        if len(live) > self.max_changes:
+            rows, kind = self._overlay(self.read_versioned(), rows), WHOLE
+        self._write(rows.write.format("parquet"), version, kind)

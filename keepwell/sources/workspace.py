@@ -23,11 +23,10 @@ from keepwell.schemas import (
     USAGE_FEATURES,
     schema,
 )
-from keepwell.sources import files
-from keepwell.sources.csv_files import DIALECT, write_csv
+from keepwell.sources.csv_files import DIALECT, csv_writer
 from keepwell.sources.model_store import ModelStore, RunLog
 from keepwell.sources.prediction_log import PredictionLog
-from keepwell.sources.tables import AppendTable, KeyedTable
+from keepwell.sources.tables import ABSENT, AppendTable, KeyedTable, PartitionedTable, ReplacedTable
 
 REFUSED_REQUESTS = schema(request_id=LONG, received_at=TIMESTAMP, endpoint=STRING, reject_reason=STRING)
 EXPLANATIONS = schema(
@@ -41,6 +40,7 @@ LATEST_SCORES = schema(
     times_scored=LONG,
     first_flagged_at=TIMESTAMP,
 )
+REQUEST_TALLIES = schema(request_id=LONG, hour_start=TIMESTAMP, endpoint=STRING, deliveries=LONG, outcome=STRING)
 REQUEST_HEALTH = schema(
     hour_start=TIMESTAMP, endpoint=STRING, deliveries=LONG, requests=LONG, rejected=LONG, empty_requests=LONG
 )
@@ -83,6 +83,7 @@ class StreamTables:
         self.payment_features = KeyedTable(spark, f"{path}/payment_features", PAYMENT_FEATURES, [KEY])
         self.usage_features = KeyedTable(spark, f"{path}/usage_features", USAGE_FEATURES, [KEY])
         self.latest_scores = KeyedTable(spark, f"{path}/latest_scores", LATEST_SCORES, [KEY])
+        self.request_tallies = AppendTable(spark, f"{path}/request_tallies", REQUEST_TALLIES)
         self.request_health = KeyedTable(spark, f"{path}/request_health", REQUEST_HEALTH, ["hour_start", "endpoint"])
 
 
@@ -92,6 +93,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.features = self.table("features")
         self.models = ModelStore(spark, self.path("models"))
         self.runs = RunLog(spark, self.path("runs"))
         self.predictions = PredictionLog(spark, self.path("prediction_log"))
@@ -113,34 +115,35 @@ class Workspace:
         """The requests to one endpoint that were not answered, each with the reason."""
         return AppendTable(self.spark, self.path(f"refused_requests/{endpoint}"), REFUSED_REQUESTS)
 
+    def table(self, name: str) -> ReplacedTable:
+        """The table of that name, which each write replaces whole."""
+        return ReplacedTable(self.spark, self.path(name))
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a plain Parquet table, and return it as stored."""
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Replace a Parquet table, and return it as stored."""
+        return self.spark.read.schema(rows.schema).parquet(self.table(name).replace(rows.write.format("parquet")))
 
     def write_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
         """Replace those partitions of a Parquet table that ``rows`` has, and return the whole table."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
+        table = PartitionedTable(self.spark, self.path(name), rows.schema, column)
+        table.replace_partitions(rows)
+        return table.read()
 
     def write_features(self, features: DataFrame) -> DataFrame:
         """Replace the feature table, and return it as stored."""
         return self.write_table("features", features)
 
     def read_features(self) -> DataFrame:
-        """The feature table; fails if it was never built or its last build did not finish."""
-        path = self.path("features")
-        if not files.exists(self.spark, f"{files.literal_path(path)}/_SUCCESS"):
-            raise MissingInputError(f"There is no complete feature table at {path}; build the features first")
-        return self.spark.read.parquet(path)
+        """The feature table; fails if no build has finished yet."""
+        if self.features.version == ABSENT:
+            raise MissingInputError(f"There is no feature table at {self.features.path}; build the features first")
+        return self.spark.read.parquet(self.features.location())
 
-    def write_scores_csv(self, scored: DataFrame, name: str = "scores") -> None:
-        """Replace a folder of headered CSV files with each subscriber's key, probability and class."""
-        write_csv(scored.select(*SCORES.names), self.path(name))
+    def write_scores_csv(self, scored: DataFrame, name: str = "scores") -> str:
+        """Replace the headered CSV files of each subscriber's key, probability and class; returns their folder."""
+        return self.table(name).replace(csv_writer(scored.select(*SCORES.names)))
 
     def read_scores_csv(self, name: str = "scores") -> DataFrame:
         """Exported scores. Keys are never null, so an empty field stands for the empty key."""
-        scores = self.spark.read.options(**DIALECT, multiLine=True, lineSep="\n").csv(self.path(name), SCORES)
-        return scores.fillna("", KEY)
+        reader = self.spark.read.options(**DIALECT, multiLine=True, lineSep="\n")
+        return reader.csv(self.table(name).location(), SCORES).fillna("", KEY)

@@ -11,7 +11,7 @@ from keepwell.models.node_table import SavedModels
 from keepwell.operators.model_records import model_info
 from keepwell.schemas import LABELS, SCORES
 from keepwell.settings import BoostingParams, RawLayout, Settings, UsageSample
-from keepwell.sources.csv_files import read_csv, write_csv
+from keepwell.sources.csv_files import csv_writer, read_csv
 from keepwell.sources.raw import RawTables
 from tests.builders import TWO_TREES, add_file, april, constant_model, frame, random_model, rows_of
 
@@ -19,7 +19,7 @@ AWKWARD_KEYS = [" padded ", "com,ma", 'quo"te', "back\\slash\\", "two\nlines", "
 
 
 def test_each_csv_file_binds_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a [1].csv").write_text('﻿msno,is_churn\r\n" a ",1\r\nb,\r\n', encoding="utf-8")
+    (tmp_path / "a [1].csv").write_text('\N{BYTE ORDER MARK}msno,is_churn\r\n" a ",1\r\nb,\r\n', encoding="utf-8")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'"is_churn",note,msno\n0,"x, ""y""",c\nyes,z,""\n'))
     (tmp_path / "c.csv").write_text("")
     assert rows_of(read_csv(spark, str(tmp_path), LABELS)) == [(None, None), (" a ", 1), ("b", None), ("c", 0)]
@@ -36,8 +36,8 @@ def test_csv_order_survives_splitting_and_packing(spark, tmp_path, configure):
 
 def test_text_survives_a_csv_round_trip(spark, tmp_path):
     labels = frame(spark, LABELS, [(key, 1) for key in AWKWARD_KEYS] + [(None, 0)])
-    write_csv(labels, str(tmp_path))
-    assert rows_of(read_csv(spark, str(tmp_path), LABELS, multiline=True)) == rows_of(labels)
+    csv_writer(labels).save(str(tmp_path / "labels"))
+    assert rows_of(read_csv(spark, str(tmp_path / "labels"), LABELS, multiline=True)) == rows_of(labels)
 
 
 def test_exported_scores_are_exact_and_replace_earlier_ones(spark, workspace):
@@ -60,6 +60,18 @@ def test_missing_inputs_are_named(spark, tmp_path):
             raw.models()
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_files_may_use_other_names_and_hold_further_columns(spark, tmp_path, file_format):
+    (tmp_path / "train_labels.csv").write_text("cohort,left,msno,ignored\n7,1,a,x\n")
+    stored = frame(spark, "cohort int, left int, msno string, ignored string", [(7, 1, "a", "x")])
+    add_file(tmp_path, "train_labels", stored.toArrow())
+    layout = RawLayout(
+        str(tmp_path), file_format, stored_names={"is_churn": "left"}, extra_columns={"train_labels": "cohort int"}
+    )
+    labels = RawTables(spark, layout).read_checked("train_labels")
+    assert (labels.columns, rows_of(labels)) == (["msno", "is_churn", "cohort"], [("a", 1, 7)])
+
+
 def test_an_empty_workspace_fails_clearly(workspace):
     with pytest.raises(MissingInputError, match="build the features first"):
         workspace.read_features()

@@ -5,9 +5,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from keepwell.errors import ConcurrentWriteError
+from keepwell.errors import ConcurrentWriteError, MissingInputError
 from keepwell.schemas import INT, STRING, schema
-from keepwell.sources.tables import ABSENT, AppendTable, KeyedTable
+from keepwell.sources.tables import ABSENT, AppendTable, KeyedTable, PartitionedTable, ReplacedTable
 from tests.builders import frame, rows_of
 
 COLUMNS = schema(id=INT, value=STRING, at=INT)
@@ -18,6 +18,11 @@ def rows(spark):
     return lambda *values: frame(spark, COLUMNS, values)
 
 
+@pytest.fixture
+def failing(rows):
+    return rows((1, "new", 1), (2, "new", 1)).repartition(2).where(F.assert_true(F.col("id") < 2).isNull())
+
+
 @pytest.fixture
 def log(spark, tmp_path):
     return AppendTable(spark, str(tmp_path / "a log [1]"), COLUMNS)
@@ -43,8 +48,7 @@ def test_a_version_is_written_only_once(log, rows):
     assert rows_of(log.read(after=5)) == [(3, "third", 0)]
 
 
-def test_a_failed_write_leaves_no_trace(log, keyed, rows):
-    failing = rows((1, "new", 1), (2, "new", 1)).repartition(2).where(F.assert_true(F.col("id") < 2).isNull())
+def test_a_failed_write_leaves_no_trace(log, keyed, rows, failing):
     for table in (log, keyed):
         table.start_from(rows((1, "old", 0)))
         with pytest.raises(Exception, match="is not true|TASK_WRITE_FAILED"):
@@ -104,3 +108,28 @@ def test_a_follower_sees_each_change_once(log, keyed, rows):
         keyed.follow(log, derive)
     assert seen == [[(1,), (2,)], [(3,)]]
     assert keyed.version == log.version
+
+
+def test_a_table_is_replaced_only_by_a_finished_write(spark, tmp_path, rows, failing):
+    table = ReplacedTable(spark, str(tmp_path / "a table [1]"))
+    with pytest.raises(MissingInputError):
+        table.location()
+    opened_before = spark.read.parquet(table.replace(rows((1, "old", 0)).write.format("parquet")))
+    with pytest.raises(Exception, match="is not true|TASK_WRITE_FAILED"):
+        table.replace(failing.write.format("parquet"))
+    assert rows_of(spark.read.parquet(table.location())) == [(1, "old", 0)]
+    table.replace(rows((2, "new", 1)).write.format("parquet"))
+    assert rows_of(spark.read.parquet(table.location())) == [(2, "new", 1)]
+    assert rows_of(opened_before) == [(1, "old", 0)]
+    assert table.superseded() == [table.commits()[0].path]
+
+
+def test_partitions_are_replaced_together_or_not_at_all(spark, tmp_path, rows, failing):
+    table = PartitionedTable(spark, str(tmp_path / "a table [1]"), COLUMNS, "at")
+    assert rows_of(table.read()) == []
+    table.replace_partitions(rows((1, "a", 1), (2, "a", 2), (3, "a", 2), (4, "a", None)))
+    table.replace_partitions(rows())
+    with pytest.raises(Exception, match="is not true|TASK_WRITE_FAILED"):
+        table.replace_partitions(failing)
+    table.replace_partitions(rows((5, "b", 2), (6, "b", 3)))
+    assert rows_of(table.read()) == [(1, "a", 1), (4, "a", None), (5, "b", 2), (6, "b", 3)]
