@@ -18,7 +18,6 @@ from pyspark.sql.types import ArrayType, StructType
 from keepwell.models import kernels, trees
 from keepwell.models.kernels import to_arrays, to_columns
 from keepwell.models.trees import Columns
-from keepwell.operators.inputs import input_array
 from keepwell.schemas import DOUBLE, LABEL
 
 # Sending the code along means that executors need NumPy, pandas and Arrow, but not this package.
@@ -50,7 +49,12 @@ def array_per_row(inputs: Column, names: Sequence[str], kernel: RowKernel) -> Co
 
 
 def summarize_batches(
-    features: DataFrame, names: Sequence[str], kernel: SummaryKernel, schema: StructType, max_rows: int = 10_000
+    rows: DataFrame,
+    inputs: Column,
+    names: Sequence[str],
+    kernel: SummaryKernel,
+    schema: StructType,
+    max_rows: int = 10_000,
 ) -> DataFrame:
     """The partial results of a kernel for every ``max_rows`` labelled rows, for Spark to add up."""
     arrow_schema = to_arrow_schema(schema)
@@ -58,8 +62,8 @@ def summarize_batches(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, max_rows):
-                inputs, labels = batch.slice(start, max_rows).columns
-                for partial in kernel(to_columns(inputs, names), labels.to_numpy()):
+                values, labels = batch.slice(start, max_rows).columns
+                for partial in kernel(to_columns(values, names), labels.to_numpy()):
                     yield pa.RecordBatch.from_pydict(dict(partial), arrow_schema)
 
-    return features.select(input_array(features, names).alias("inputs"), LABEL).mapInArrow(apply, schema)
+    return rows.select(inputs.alias("inputs"), LABEL).mapInArrow(apply, schema)

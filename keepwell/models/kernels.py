@@ -30,13 +30,13 @@ def to_arrays(vectors: np.ndarray) -> pa.Array:
 
 def log_odds(trees: Sequence[Node], columns: Columns, rows: int) -> np.ndarray:
     """The sum of the leaves that each row reaches."""
-    return sum((tree.predict(columns) for tree in trees), np.zeros(rows))
+    return sum((tree.predict(columns, rows) for tree in trees), np.zeros(rows))
 
 
 def running_log_odds(trees: Sequence[Node], columns: Columns, start: np.ndarray) -> Iterator[np.ndarray]:
     """The log-odds after each further tree."""
     for tree in trees:
-        start = start + tree.predict(columns)
+        start = start + tree.predict(columns, len(start))
         yield start
 
 
@@ -46,14 +46,6 @@ def losses(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.log1p(np.exp(np.minimum(against_truth, -np.log(LIKELIHOOD_FLOOR))))
 
 
-def leaf_counts(node: Node, columns: Columns, reached: np.ndarray) -> list[int]:
-    """How many of the ``reached`` rows end in each leaf, from left to right."""
-    if node.is_leaf:
-        return [np.count_nonzero(reached)]
-    left = node.goes_left(columns)
-    return leaf_counts(node.left, columns, reached & left) + leaf_counts(node.right, columns, reached & ~left)
-
-
 def shapley_values(model: Ensemble, columns: Columns, rows: int) -> np.ndarray:
     """The exact path-dependent Shapley values (Lundberg et al., 2020), one vector per model input.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +10,8 @@ from keepwell.functions.probability import THRESHOLD, is_flagged, sigmoid
 from keepwell.models import kernels
 from keepwell.models.batches import number_per_row
 from keepwell.models.node_table import SavedModels
-from keepwell.models.trees import Ensemble
-from keepwell.operators.frames import union_all
+from keepwell.models.trees import Columns, Ensemble
+from keepwell.operators.frames import evaluate_once, union_all
 from keepwell.operators.inputs import input_array
 from keepwell.operators.requests import align_features, is_accepted, logged_requests
 from keepwell.schemas import PREDICTION, PROBABILITY
@@ -72,23 +73,39 @@ def _model_in_force(meta: DataFrame, instant: str) -> Column:
     return F.get(model_ids, F.size(F.filter(trained, lambda micros: micros <= F.unix_micros(instant))) - 1)
 
 
+def _score_with_own_model(requests: DataFrame, models: Sequence[Ensemble]) -> DataFrame:
+    """Score the requests whose ``model_id`` is one of ``models``, each with that model, in a single pass."""
+    names = shared_inputs(models)
+
+    def own_log_odds(columns: Columns, rows: int) -> np.ndarray:
+        scores = np.zeros(rows)
+        for place in np.unique(columns["place"]):
+            own = np.flatnonzero(columns["place"] == place)
+            inputs = {name: columns[name][own] for name in names}
+            scores[own] = kernels.log_odds(models[int(place) - 1].trees, inputs, len(own))
+        return scores
+
+    place = F.array_position(F.lit([model.model_id for model in models]).cast("array<bigint>"), F.col("model_id"))
+    aligned = align_features(requests.where(place > 0), names)
+    scores = number_per_row(F.array_append(input_array(aligned, names), place), (*names, "place"), own_log_odds)
+    return aligned.select(*requests.columns, sigmoid(scores).alias(PROBABILITY))
+
+
 def score_as_received(requests: DataFrame, saved: SavedModels) -> DataFrame:
     """Score each validated request with the model that was in force when it was received.
 
     Adds ``model_id``, ``status`` (scored, rejected or no_model) and the scores. A late or replayed request thus
-    gets the answer it would have got on time. ``requests`` is read once per model, so materialize it first.
+    gets the answer it would have got on time. ``requests`` is read more than once, so materialize it first.
     """
     model_id = F.col("model_id")
     status = F.when(~is_accepted(), REJECTED).when(model_id.isNull(), NO_MODEL).otherwise(SCORED)
-    routed = requests.withColumn(
-        "model_id", F.when(is_accepted(), _model_in_force(saved.meta, "received_at"))
-    ).withColumn("status", status)
-
-    answers = [apply_threshold(routed.where(model_id.isNull()).withColumn(PROBABILITY, F.lit(None).cast("double")))]
-    needed = [row.model_id for row in routed.select(model_id).dropna().distinct().collect()]
-    for models in saved.groups(needed) if needed else ():
-        answers += [score_requests(routed.where(model_id == model.model_id), model) for model in models]
-    return union_all(answers)
+    in_force = F.when(is_accepted(), _model_in_force(saved.meta, "received_at"))
+    routed = evaluate_once(requests, model_id=in_force).withColumn("status", status)
+
+    answers = [routed.where(model_id.isNull()).withColumn(PROBABILITY, F.lit(None).cast("double"))]
+    if needed := [row.model_id for row in routed.select(model_id).dropna().distinct().collect()]:
+        answers += [_score_with_own_model(routed, models) for models in saved.groups(needed)]
+    return apply_threshold(union_all(answers))
 
 
 def replay_logged_requests(log: DataFrame, model: Ensemble) -> DataFrame:

@@ -41,12 +41,6 @@ class Node(NamedTuple):
         values = columns[self.feature]
         return values <= self.threshold if self.left_codes is None else np.isin(values, self.left_codes)
 
-    def predict(self, columns: Columns) -> np.ndarray | float:
-        """The value of the leaf that each row reaches from here."""
-        if self.is_leaf:
-            return self.value
-        return np.where(self.goes_left(columns), self.left.predict(columns), self.right.predict(columns))
-
     def walk(self) -> Iterator[Node]:
         """This node and all below it, parents first and left before right."""
         yield self
@@ -54,6 +48,28 @@ class Node(NamedTuple):
             yield from self.left.walk()
             yield from self.right.walk()
 
+    def leaves(self) -> list[Node]:
+        """The leaves below this node, from left to right."""
+        return [node for node in self.walk() if node.is_leaf]
+
+    def leaf_reached(self, columns: Columns, rows: int) -> np.ndarray:
+        """For each row, the position among ``leaves`` of the one it ends in."""
+        count = len(self.leaves())
+        positions = iter(np.arange(count, dtype=np.min_scalar_type(count)))
+
+        def below(node: Node) -> np.ndarray:
+            if node.is_leaf:
+                return next(positions)
+            left, right = below(node.left), below(node.right)
+            # Arithmetic on bytes is more than twice as fast as np.where, which branches on every row.
+            return right - node.goes_left(columns) * (right - left)
+
+        return np.broadcast_to(below(self), rows)
+
+    def predict(self, columns: Columns, rows: int) -> np.ndarray:
+        """The value of the leaf that each row ends in."""
+        return np.take([leaf.value for leaf in self.leaves()], self.leaf_reached(columns, rows))
+
     def paths(
         self, columns: Columns, above: Mapping[str, Condition] | None = None
     ) -> Iterator[tuple[Node, Mapping[str, Condition]]]:
@@ -79,4 +95,4 @@ class Ensemble(NamedTuple):
     @property
     def base_value(self) -> float:
         """The log-odds expected when no input is known."""
-        return sum(node.value * node.cover / tree.cover for tree in self.trees for node in tree.walk())
+        return sum(leaf.value * leaf.cover / tree.cover for tree in self.trees for leaf in tree.leaves())
