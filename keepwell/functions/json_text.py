@@ -3,6 +3,8 @@
 Left to itself, ``from_json`` ignores text after the first value, and renders ``"true"`` and ``true`` alike. So a
 mark is first put at the start of every string in the text, names included. Values then show their kind by their
 first character, and an unmarked name placed behind the text proves that all of it was read.
+
+That care is costly, and not needed for a text that a pattern shows to hold only plain names and numbers.
 """
 
 from collections.abc import Callable
@@ -13,7 +15,11 @@ from pyspark.sql import functions as F
 MARK = "s"
 STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 # The grammar of a JSON number.
-NUMBER = r"-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?"
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+SPACE = r"[ \t\r\n]*+"
+# A name without escapes or control characters, and a number.
+PLAIN_MEMBER = rf'{SPACE}"[^"\\\x00-\x1f]*+"{SPACE}:{SPACE}{NUMBER}{SPACE}'
+PLAIN_OBJECT = rf"{SPACE}\{{(?:{PLAIN_MEMBER}(?:,{PLAIN_MEMBER})*+|{SPACE})\}}{SPACE}"
 
 MEMBERS = "map<string, string>"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
@@ -82,6 +88,12 @@ def number_map(members: Column, convert: Callable[[Column], Column]) -> Column:
     return _bind(distinct, lambda entries: F.map_from_arrays(entries["name"], entries["number"]))
 
 
+def names_are_distinct(members: Column) -> Column:
+    """Whether a map from ``from_json``, which keeps repeated names, has none; false for null."""
+    names = F.map_keys(members)
+    return F.coalesce(F.array_size(F.array_distinct(names)) == F.array_size(names), F.lit(False))
+
+
 def all_present(numbers: Column) -> Column:
     """Whether every value of a ``number_map`` could be converted."""
     return F.forall(F.map_values(numbers), lambda number: number.isNotNull())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from keepwell.functions import json_text
 from keepwell.functions.cleaning import age_level
 from keepwell.functions.dates import utc_hour
+from keepwell.functions.json_text import NUMBER, PLAIN_OBJECT, SPACE
 from keepwell.operators.frames import evaluate_once
 from keepwell.operators.inputs import input_array, numeric_input_names
 from keepwell.operators.profiles import feature_profile
@@ -20,6 +21,11 @@ SCORE_ENDPOINT = "single"
 EXPLAIN_ENDPOINT = "explain"
 DEFAULT_TOP_N = 10
 
+# The body that well-behaved callers send: features of plain names and numbers, and perhaps a numeric top_n.
+TOP_N_MEMBER = rf'{SPACE}"top_n"{SPACE}:{SPACE}{NUMBER}{SPACE}'
+FEATURES_MEMBER = rf'{SPACE}"features"{SPACE}:{PLAIN_OBJECT}'
+PLAIN_BODY = rf"\A{SPACE}\{{(?:{TOP_N_MEMBER},)?+{FEATURES_MEMBER}(?:,{TOP_N_MEMBER})?+\}}{SPACE}\z"
+
 
 def distinct_requests(requests: DataFrame, endpoint: str | None = None) -> DataFrame:
     """Each request once, however often it was delivered; with an ``endpoint``, only those sent to it."""
@@ -28,6 +34,32 @@ def distinct_requests(requests: DataFrame, endpoint: str | None = None) -> DataF
     return requests.dropDuplicates(["request_id"])
 
 
+def _read_bodies(requests: DataFrame) -> DataFrame:
+    """Add ``_is_object``, the ``_features`` sent with null for what is not numeric, and ``_top_n`` as a double.
+
+    A plain body is read directly. Only the others take the several times slower way of ``json_text``.
+    """
+    body, plain, is_plain, members = map(F.col, ("body", "_plain", "_is_plain", "_members"))
+    directly = F.when(body.rlike(PLAIN_BODY), F.from_json(body, "features map<string, double>, top_n double"))
+    sent = json_text.nested_object(json_text.member(members, "features"))
+    top_n = json_text.coerce_number(json_text.member(members, "top_n"))
+    return (
+        requests.transform(evaluate_once, _plain=directly)
+        .transform(evaluate_once, _is_plain=json_text.names_are_distinct(plain["features"]))
+        .transform(evaluate_once, _members=F.when(~is_plain, json_text.parse_object(body)))
+        .transform(
+            evaluate_once,
+            _is_object=is_plain | members.isNotNull(),
+            _features=F.when(is_plain, plain["features"]).otherwise(
+                json_text.number_map(sent, json_text.coerce_number)
+            ),
+            _top_n=F.when(json_text.has_member(members, "top_n"), top_n).otherwise(
+                F.coalesce(plain["top_n"], F.lit(DEFAULT_TOP_N))
+            ),
+        )
+    )
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Replace ``body`` with ``reject_reason`` and, for accepted requests, the ``features`` map and ``top_n``.
 
@@ -35,30 +67,16 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     object inside), ``bad_value`` (a feature is not numeric) or ``bad_top_n`` (not a whole 32-bit number).
     Only explanation requests have a ``top_n``.
     """
-    members, features = F.col("_members"), F.col("_features")
-    parsed = (
-        requests.transform(evaluate_once, _members=json_text.parse_object(F.col("body")))
-        .transform(
-            evaluate_once, _sent=json_text.member(members, "features"), _top_n=json_text.member(members, "top_n")
-        )
-        .transform(
-            evaluate_once,
-            _features=json_text.number_map(json_text.nested_object(F.col("_sent")), json_text.coerce_number),
-            _wanted=json_text.coerce_number(F.col("_top_n")),
-        )
-    )
-    wanted = F.col("_wanted")
+    features, wanted = F.col("_features"), F.col("_top_n")
     explains = F.col("endpoint") == EXPLAIN_ENDPOINT
-    top_n = F.when(~json_text.has_member(members, "top_n"), DEFAULT_TOP_N).when(
-        wanted == F.rint(wanted), wanted.try_cast("int")
-    )
+    top_n = F.when(wanted == F.rint(wanted), wanted.try_cast("int"))
     reason = (
-        F.when(members.isNull(), "bad_json")
+        F.when(~F.col("_is_object"), "bad_json")
         .when(features.isNull(), "no_features")
         .when(~json_text.all_present(features), "bad_value")
         .when(explains & top_n.isNull(), "bad_top_n")
     )
-    return evaluate_once(parsed, reject_reason=reason).select(
+    return evaluate_once(_read_bodies(requests), reject_reason=reason).select(
         *(name for name in requests.columns if name != "body"),
         "reject_reason",
         F.when(is_accepted(), features).alias("features"),
@@ -162,23 +180,31 @@ def request_feature_skew(requests: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def hourly_health(requests: DataFrame) -> DataFrame:
-    """Per UTC hour and endpoint: deliveries, distinct requests, and how many of those were rejected or empty.
+def request_tallies(requests: DataFrame) -> DataFrame:
+    """Each distinct request's UTC hour, its number of ``deliveries``, and an ``outcome``: rejected, empty or filled.
 
-    A stream cannot count distinct values, so the raw rows and the deduplicated ones feed a single aggregate.
+    Copies are counted inside each task before the shuffle, so a storm of retries cannot swamp one.
     """
-    hour = utc_hour("received_at").alias("hour_start")
-    delivered = requests.select(hour, "endpoint", F.lit("delivery").alias("kind"))
+    distinct = requests.groupBy(*requests.columns).agg(F.count("*").alias("deliveries"))
     outcome = F.when(~is_accepted(), "rejected").when(F.size("features") == 0, "empty").otherwise("filled")
-    distinct = validate_requests(distinct_requests(requests)).select(hour, "endpoint", outcome.alias("kind"))
-    kind = F.col("kind")
+    return validate_requests(distinct).select(
+        "request_id", utc_hour("received_at").alias("hour_start"), "endpoint", "deliveries", outcome.alias("outcome")
+    )
+
+
+def hourly_health(tallies: DataFrame) -> DataFrame:
+    """Per UTC hour and endpoint: deliveries, distinct requests, and how many of those were rejected or empty.
+
+    ``tallies`` may be the ``request_tallies`` of many batches, and so hold a request more than once.
+    """
     return (
-        delivered.unionByName(distinct)
+        tallies.groupBy("request_id", "hour_start", "endpoint", "outcome")
+        .agg(F.sum("deliveries").alias("deliveries"))
         .groupBy("hour_start", "endpoint")
         .agg(
-            F.count_if(kind == "delivery").alias("deliveries"),
-            F.count_if(kind != "delivery").alias("requests"),
-            F.count_if(kind == "rejected").alias("rejected"),
-            F.count_if(kind == "empty").alias("empty_requests"),
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("requests"),
+            F.count_if(F.col("outcome") == "rejected").alias("rejected"),
+            F.count_if(F.col("outcome") == "empty").alias("empty_requests"),
         )
     )

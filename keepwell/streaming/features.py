@@ -8,19 +8,15 @@ from keepwell.operators.payments import discounts, ledger_features, valid_transa
 from keepwell.operators.usage import usage_features
 from keepwell.settings import FeatureDates
 from keepwell.sources.workspace import Workspace
-from keepwell.streaming.runner import start_stream
+from keepwell.streaming.runner import start_stream, upsert_into
 
 
 def stream_usage_features(
     logs: DataFrame, workspace: Workspace, dates: FeatureDates = FeatureDates(), interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``streamed.usage_features`` current.
-
-    The running sums live in Spark's state store, one row per subscriber. What is stored are totals rather than
-    increments, so storing a batch twice changes nothing.
-    """
-    totals = workspace.streamed.usage_features
-    return start_stream(usage_features(logs, dates), workspace, "usage_features", totals.commit, interval)
+    """Keep ``streamed.usage_features`` current. The running sums live in Spark's state store."""
+    store = upsert_into(workspace.streamed.usage_features)
+    return start_stream(usage_features(logs, dates), workspace, "usage_features", store, interval)
 
 
 def stream_transaction_features(
@@ -33,8 +29,11 @@ def stream_transaction_features(
     """
     ledger, features = workspace.streamed.ledger, workspace.streamed.payment_features
 
-    def store(batch: DataFrame) -> None:
+    def recomputed(changed: DataFrame) -> DataFrame:
+        return ledger_features(restrict_to_users(ledger.read(), changed), dates.cutoff)
+
+    def store(batch: DataFrame, _: int) -> None:
         ledger.commit(ledger.latest_with(batch, ["src_seq"]))
-        features.follow(ledger, lambda changed: ledger_features(restrict_to_users(ledger.read(), changed), dates.cutoff))
+        features.follow(ledger, recomputed)
 
     return start_stream(discounts(valid_transactions(payments)), workspace, "payment_features", store, interval)

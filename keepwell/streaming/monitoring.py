@@ -1,24 +1,37 @@
 """Streams that watch the scoring service."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keepwell.operators.monitoring import latest_scores
-from keepwell.operators.requests import hourly_health
+from keepwell.operators.requests import hourly_health, request_tallies
 from keepwell.sources.workspace import Workspace
-from keepwell.streaming.runner import start_stream
+from keepwell.streaming.runner import start_stream, upsert_into
 
 
 def stream_request_health(requests: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
     """Keep the hourly counts in ``streamed.request_health`` current.
 
-    To recognise a redelivery however late it comes, Spark's state store keeps the id of every request.
+    Recognising a redelivery however late it comes takes the id of every request, which would outgrow a state
+    store. So each batch's tallies are stored under its id, and the hours that it touches are recounted from those.
     """
-    counts = workspace.streamed.request_health
-    return start_stream(hourly_health(requests), workspace, "request_health", counts.commit, interval)
+    tallies, counts = workspace.streamed.request_tallies, workspace.streamed.request_health
+
+    def recounted(new: DataFrame) -> DataFrame:
+        (earliest,) = new.agg(F.min(F.unix_seconds("hour_start"))).first()
+        recent = tallies.read().where(F.col("hour_start") >= F.timestamp_seconds(F.lit(earliest).cast("bigint")))
+        # Counting comes first: a join of single requests by hour would send a busy hour to one task.
+        return hourly_health(recent).join(new.select(*counts.keys).distinct(), counts.keys, "left_semi")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        tallies.commit(request_tallies(batch), version=batch_id)
+        counts.follow(tallies, recounted)
+
+    return start_stream(requests, workspace, "request_health", store, interval)
 
 
 def stream_latest_scores(log: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
     """Keep each subscriber's newest logged score in ``streamed.latest_scores``."""
-    scores = workspace.streamed.latest_scores
-    return start_stream(latest_scores(log), workspace, "latest_scores", scores.commit, interval)
+    store = upsert_into(workspace.streamed.latest_scores)
+    return start_stream(latest_scores(log), workspace, "latest_scores", store, interval)

@@ -10,6 +10,7 @@ from keepwell.queries import features_sql, streams_sql
 from keepwell.settings import BoostingParams
 from keepwell.sources.raw import RawTables
 from keepwell.streaming import features, monitoring, serving
+from keepwell.streaming.runner import await_all
 from tests.builders import add_file, april, constant_model, rows_of
 from tests.compare import assert_same, run_sql
 
@@ -75,6 +76,17 @@ def test_disorder_restarts_and_replays_do_not_change_the_result(job, small, smal
     assert_same(result(workspace), run_sql(sql, small_dir))
 
 
+def test_redeliveries_count_in_their_own_hour_across_empty_batches(inbox, tmp_path, workspace):
+    retried, broken = (1, april(1, 9), "single", EMPTY_REQUEST), (2, april(1, 9), "single", None)
+    for rows in ([retried] * 50, [], [(3, april(9), "explain", EMPTY_REQUEST)], [retried, broken, broken]):
+        add_file(tmp_path, "api_requests", rows)
+    monitoring.stream_request_health(inbox.stream("api_requests", max_files_per_batch=1), workspace).awaitTermination()
+    assert rows_of(workspace.streamed.request_health.read()) == [
+        (april(1, 9), "single", 53, 2, 1, 1),
+        (april(9), "explain", 1, 1, 0, 1),
+    ]
+
+
 def test_a_running_stream_switches_to_a_new_model(inbox, tmp_path, workspace):
     add_file(tmp_path, "api_requests", [(1, april(1), "single", EMPTY_REQUEST), (2, april(1), "single", "{}")])
     stream = serving.score_stream(inbox.stream("api_requests"), workspace, interval="100 milliseconds")
@@ -102,8 +114,7 @@ def test_scoring_outlives_a_failed_retraining_and_then_uses_its_model(small, inb
         add_file(tmp_path, "api_requests", [(request_id, april(day), "single", EMPTY_REQUEST)])
         streams = (inbox.stream("api_requests"), inbox.stream("raw_files"))
         options = {"params": BoostingParams(max_trees=10), "score_every": None, "retrain_every": None, "replay": True}
-        for stream in serving.serve_and_retrain(*streams, small, workspace, **options):
-            stream.awaitTermination()
+        await_all(serving.serve_and_retrain(*streams, small, workspace, **options))
 
     old = workspace.models.publish(constant_model(1.0), {}, trained_at=april(1))
     add_file(tmp_path, "raw_files", [(1, "train_labels", april(5), "msno,is_churn\nnew,1\n")])
