@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from keepwell.functions.probability import is_flagged, row_loss, score_band, surprise
 from keepwell.operators.ranking import SLICE, range_slices, sum_before, with_row_number
 from keepwell.runtime import materialize
-from keepwell.schemas import KEY, LABEL, PROBABILITY
+from keepwell.schemas import AGE_GROUP, KEY, LABEL, PROBABILITY, UNKNOWN
+
+SEGMENTS = (AGE_GROUP, "gender", "city", "registered_via", "last_is_auto_renew")
 
 
 def _churned() -> Column:
@@ -118,9 +120,9 @@ def calibration_table(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def segment_metrics(scored: DataFrame, dimensions: Sequence[str], missing: str) -> DataFrame:
+def segment_metrics(scored: DataFrame, dimensions: Sequence[str] = SEGMENTS) -> DataFrame:
     """Churn rate, predicted risk and model quality for every value of each of the ``dimensions``."""
-    as_text = {name: F.coalesce(F.col(name).cast("string"), F.lit(missing)) for name in dimensions}
+    as_text = {name: F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN)) for name in dimensions}
     segments = scored.withColumns(as_text).unpivot([LABEL, PROBABILITY], list(dimensions), "dimension", "segment")
     return score_metrics(segments, ["dimension", "segment"]).select(
         "dimension",

@@ -7,11 +7,8 @@ from keepwell.models.scoring import score
 from keepwell.operators import metrics, model_records
 from keepwell.queries.features import feature_rows
 from keepwell.queries.scoring import features_and_model
-from keepwell.schemas import UNKNOWN
 from keepwell.sources.raw import RawTables
 
-SEGMENTS = ("age_group", "gender", "city", "registered_via", "last_is_auto_renew")
-
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(*features_and_model(spark, data_dir))
@@ -29,7 +26,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate, predicted risk and model quality by age, gender, city, channel and auto-renewal."""
-    return metrics.segment_metrics(_scored(spark, data_dir), SEGMENTS, UNKNOWN)
+    return metrics.segment_metrics(_scored(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepwell.operators import features, members, payments, profiles, quality, usage
 from keepwell.plans import features as jobs
-from keepwell.schemas import FEATURE_SOURCES
 from keepwell.settings import FeatureDates, UsageSample
 from keepwell.sources.raw import RawTables
 from keepwell.sources.workspace import Workspace
@@ -68,7 +67,7 @@ def store_usage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the five raw inputs."""
-    return jobs.input_shapes(RawTables(spark, data_dir), (*FEATURE_SOURCES, "sample_submission"))
+    return jobs.input_shapes(RawTables(spark, data_dir))
 
 
 def raw_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,13 @@ def apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(*features_and_model(spark, data_dir)).select(KEY, LABEL, PROBABILITY, PREDICTION)
 
 
+def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the current model to another model store, and score every labelled subscriber with that copy."""
+    (features, model), store = features_and_model(spark, data_dir), Workspace.scratch(spark).models
+    store.publish(model, metrics={})
+    return score(features, store.saved().current()).select(KEY, PROBABILITY, PREDICTION)
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everybody's score under the current and the previous model, and whose class changes."""
     return evaluation.compare_models(feature_rows(spark, data_dir), *RawTables(spark, data_dir).models().newest(2))

@@ -64,3 +64,8 @@ def test_profile_of_constants_and_of_one_class(spark):
 def test_approximate_auc_of_the_batch_runs_is_close_to_the_exact_one(spark, medium_dir):
     exact = rows_of(evaluate_batch_runs(spark, medium_dir).drop("log_loss"))
     assert rows_of(approx_roc_auc(spark, medium_dir)) == [(*run, pytest.approx(auc, abs=0.0024)) for *run, auc in exact]
+
+
+def test_a_constant_has_no_spread_however_many_tasks_hold_it(spark):
+    rows = spark.range(0, 1000, 1, 21).selectExpr("int(id % 3 = 0) AS is_churn", "0.1D AS tenth", "0.7D AS most")
+    assert rows_of(feature_profile(rows), "std_value", "label_correlation") == [(0, None)] * 2

@@ -23,6 +23,7 @@ from keepwell.queries import (
     streams_sql,
 )
 from tests.compare import assert_same, run_sql
+from tests.running import selected, side_by_side
 
 STATEMENTS = {
     features.build_features: features_sql.FEATURE_TABLE,
@@ -77,6 +78,7 @@ STATEMENTS = {
     scoring.score_batch: scoring_sql.BATCH_SCORES,
     scoring.score_submission: scoring_sql.SUBMISSION_SCORES,
     scoring.apply_threshold: scoring_sql.LABELLED_SCORES,
+    scoring.persist_model: scoring_sql.BATCH_SCORES,
     scoring.compare_models: scoring_sql.MODEL_COMPARISON,
     scoring.cutoff_leakage_audit: scoring_sql.CUTOFF_LEAKAGE,
     requests.validate_requests: requests_sql.REQUEST_VERDICTS,
@@ -108,6 +110,12 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, medium_dir, request):
+    with side_by_side(spark, medium_dir, selected(request, "query")) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, medium_dir, query):
-    assert_same(query(spark, medium_dir), run_sql(STATEMENTS[query], medium_dir))
+def test_query_equals_its_sql(results, medium_dir, query):
+    assert_same(results[query].result(), run_sql(STATEMENTS[query], medium_dir))
