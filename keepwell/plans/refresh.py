@@ -138,7 +138,8 @@ class Refresher:
     def _feature_rows(self, subscribers: DataFrame | None = None) -> DataFrame:
         """Feature rows from the current tables, for ``subscribers`` or for everybody with a label."""
         current = self.current
-        tables = [table.read() for table in (current.labels, current.members, current.payment_features, current.usage_features)]
+        sources = (current.labels, current.members, current.payment_features, current.usage_features)
+        tables = [source.read() for source in sources]
         if subscribers is not None:
             tables = [restrict_to_users(table, subscribers) for table in tables]
         labels, members, payments, usage = (table.drop(*ARRIVAL_ORDER) for table in tables)

@@ -50,7 +50,8 @@ def upsert_members(spark: SparkSession, data_dir: str) -> DataFrame:
     refresher.merge_members()
     record = F.struct(*MEMBERS.names)
     exported = refresher.raw.read("members").select(KEY, record.alias("exported"))
-    outcome = F.when(F.isnull("exported"), "inserted").when(record == F.col("exported"), "unchanged").otherwise("updated")
+    unchanged = record == F.col("exported")
+    outcome = F.when(F.isnull("exported"), "inserted").when(unchanged, "unchanged").otherwise("updated")
     return refresher.current.members.read().join(exported, KEY, "left").select(*MEMBERS.names, outcome.alias("outcome"))
 
 

@@ -65,7 +65,8 @@ def upserted(table: str, usable: str = "true") -> str:
 
 DELIVERED_MEMBERS = f"SELECT * EXCLUDE (arrival_no) FROM ({delivered('members')})"
 DELIVERED_PAYMENTS = delivered("payments")
-DELIVERED_USAGE = f"SELECT * EXCLUDE (arrival_no) REPLACE ({day('log_date')} AS log_date) FROM ({delivered('user_logs')})"
+DELIVERED_USAGE = f"""
+SELECT * EXCLUDE (arrival_no) REPLACE ({day("log_date")} AS log_date) FROM ({delivered("user_logs")})"""
 
 MERGED_MEMBERS = f"""
 SELECT merged.*, CASE WHEN members.msno IS NULL THEN 'inserted'

@@ -47,7 +47,8 @@ SELECT request_id, received_at, endpoint,
             WHEN endpoint = 'explain' AND t.name IS NOT NULL AND (TRY_CAST(t.number AS INT) = t.number) IS NOT TRUE
             THEN 'bad_top_n' END AS reject_reason,
        CASE WHEN reject_reason IS NULL THEN CAST(coalesce(names, 0) AS INT) END AS feature_count,
-       CASE WHEN reject_reason IS NULL AND endpoint = 'explain' THEN coalesce(TRY_CAST(t.number AS INT), 10) END AS top_n
+       CASE WHEN reject_reason IS NULL AND endpoint = 'explain'
+            THEN coalesce(TRY_CAST(t.number AS INT), 10) END AS top_n
 FROM ({BODIES}) b LEFT JOIN ({SENT_OBJECTS}) f USING (request_id)
      LEFT JOIN (FROM ({BODY_MEMBERS}) WHERE name = 'top_n') t USING (request_id)
      LEFT JOIN (SELECT request_id, count(*) AS names, count(number) AS numbers FROM ({SENT}) GROUP BY request_id)
@@ -61,7 +62,8 @@ CURRENT_INPUTS = f"(SELECT feature_names FROM {newest_model()})"
 REQUEST_INPUTS = f"""
 WITH sent AS ({SENT})
 SELECT r.request_id, list_position({CURRENT_INPUTS}, feature) AS input_no, feature,
-       CASE WHEN feature = 'age_group' THEN list_position({AGE_LEVELS}, coalesce({age_level("age.number")}, 'unknown')) - 1
+       CASE WHEN feature = 'age_group'
+            THEN list_position({AGE_LEVELS}, coalesce({age_level("age.number")}, 'unknown')) - 1
             ELSE coalesce(own.number, 0) END AS feature_value,
        own.name IS NOT NULL AS was_sent
 FROM (SELECT request_id, unnest({CURRENT_INPUTS}) AS feature FROM ({ACCEPTED})) r
@@ -91,4 +93,5 @@ WHERE object IS NOT NULL AND log_id NOT IN (SELECT log_id FROM ({LOGGED_MEMBERS}
 REPLAYED_REQUESTS = f"""
 SELECT log_id, probability AS logged_probability, churn_probability AS new_probability,
        churn_prediction AS new_prediction, churn_prediction <> prediction AS class_changed
-FROM prediction_log JOIN ({newest_scores(aligned(READABLE_LOG_ROWS, LOGGED_MEMBERS, "log_id"), "log_id")}) USING (log_id)"""
+FROM prediction_log
+     JOIN ({newest_scores(aligned(READABLE_LOG_ROWS, LOGGED_MEMBERS, "log_id"), "log_id")}) USING (log_id)"""

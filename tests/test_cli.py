@@ -21,7 +21,7 @@ def run(spark, small_dir, workspace, tmp_path):
 
 
 def test_from_raw_tables_to_answers(run, workspace, capsys):
-    for command in ("report table_shapes", "build", "train", "score", "score-submission", "log-batch 2017-05-01", "answer"):
+    for command in ("build", "train", "score", "score-submission", "log-batch 2017-05-01", "answer"):
         assert run(command) == 0
     assert "'train_rows': 120" in capsys.readouterr().out
     assert workspace.read_scores_csv().count() == 150

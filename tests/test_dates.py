@@ -43,4 +43,5 @@ def test_utc_day_and_hour_ignore_the_session_time_zone(spark, configure):
 
 def test_feature_dates_follow_from_a_cutoff():
     assert FeatureDates.ending_on(date(2017, 3, 31)) == FeatureDates()
-    assert FeatureDates.ending_on(date(2017, 4, 15)) == FeatureDates(date(2017, 4, 15), date(2017, 1, 1), date(2017, 4, 1))
+    cutoff = date(2017, 4, 15)
+    assert FeatureDates.ending_on(cutoff) == FeatureDates(cutoff, date(2017, 1, 1), date(2017, 4, 1))

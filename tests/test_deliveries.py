@@ -71,7 +71,8 @@ def test_audit_covers_empty_and_keyless_files(files):
 
 
 def test_only_plain_decimals_are_seconds(files):
-    seconds = {"1.5": 1.5, "-2E3": -2000, ".5": 0.5, "+7.": 7, **dict.fromkeys(["NaN", "Infinity", "1d", " 1", "0x1p3", "."])}
+    unreadable = ["NaN", "Infinity", "1d", " 1", "0x1p3", "."]
+    seconds = {"1.5": 1.5, "-2E3": -2000, ".5": 0.5, "+7.": 7, **dict.fromkeys(unreadable)}
     content = "msno,total_secs,log_date\n" + "".join(f"{text},{text},20170228\n" for text in seconds)
     rows = typed_rows(split_deliveries(files((1, "user_logs", april(1), content))), "user_logs")
     assert dict(rows_of(rows, "msno", "total_secs")) == seconds
@@ -80,18 +81,22 @@ def test_only_plain_decimals_are_seconds(files):
 
 def test_a_late_file_takes_its_place_in_the_arrival_order(files, workspace):
     load_deliveries(files((1, "payments", april(5), "msno\nc\n"), (3, "payments", april(5), "msno\nd\n")), workspace)
-    load_deliveries(files((2, "payments", april(4), "msno\na\n,\nb\n"), (3, "payments", april(5), "msno\nd\n")), workspace)
+    on_time = files((2, "payments", april(4), "msno\na\n,\nb\n"), (3, "payments", april(5), "msno\nd\n"))
+    load_deliveries(on_time, workspace)
     numbered = number_arrivals(workspace.delivered.rows["payments"].read())
     assert rows_of(numbered, "arrival_no", "msno") == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
     assert rows_of(workspace.delivered.refused_lines.read(), "file_id", "reason") == [(2, "malformed")]
 
 
 def test_labels_are_merged_by_arrival_not_by_loading_order(files, workspace, refresher):
-    for file in [(2, "train_labels", april(2), "msno,is_churn\na,0\na,1\nb,2\nc,\n"), (3, "train_labels", april(1), "msno,is_churn\na,0\nd,1\n")]:
+    later = (2, "train_labels", april(2), "msno,is_churn\na,0\na,1\nb,2\nc,\n")
+    earlier = (3, "train_labels", april(1), "msno,is_churn\na,0\nd,1\n")
+    for file in (later, earlier):
         load_deliveries(files(file), workspace)
         refresher.merge_labels()
     assert rows_of(workspace.current.labels.read(), "msno", "is_churn") == [("a", 1), ("b", 1), ("d", 1)]
-    assert rows_of(workspace.delivered.refused_labels.read(), "file_id", "msno", "reason") == [(2, "b", "bad_label"), (2, "c", "bad_label")]
+    refused = rows_of(workspace.delivered.refused_labels.read(), "file_id", "msno", "reason")
+    assert refused == [(2, "b", "bad_label"), (2, "c", "bad_label")]
 
 
 def test_a_valid_correction_replaces_a_payment_and_a_faulty_one_does_not(files, workspace, refresher):
@@ -154,4 +159,5 @@ def test_refreshing_in_instalments_equals_one_build_on_all_data(small, small_dir
         refresher.refresh_scores(model)
     merged = deliveries_sql.MERGED_FEATURE_TABLE
     assert_same(workspace.current.features.read(), run_sql(merged, small_dir))
-    assert_same(workspace.current.scores.read().drop("old_probability"), run_sql(scoring_sql.newest_scores(merged), small_dir))
+    scores = workspace.current.scores.read().drop("old_probability")
+    assert_same(scores, run_sql(scoring_sql.newest_scores(merged), small_dir))

@@ -102,7 +102,8 @@ def test_global_ranking(features, model, exact):
 def test_riskiest_subscribers_come_with_their_main_reason(features, model, exact, count):
     risk = {row.msno: brute_force.log_odds(model, row.asDict()) for row in features.collect()}
     found = rows_of(explain.top_risk_subscribers(features, model, count))
-    assert [row[:2] for row in found] == list(enumerate(sorted(risk, key=lambda key: (-risk[key], key))[:count], start=1))
+    riskiest = sorted(risk, key=lambda key: (-risk[key], key))[:count]
+    assert [row[:2] for row in found] == list(enumerate(riskiest, start=1))
     for _, key, _, reason, impact in found:
         name = max(exact[key], key=exact[key].get)
         positive = exact[key][name] > 1e-12
@@ -113,4 +114,5 @@ def test_no_reason_is_given_when_nothing_raises_the_risk(spark):
     model = Ensemble(("bd", "city"), (split("bd", 0.5, leaf(-1.0, 1), leaf(1.0, 1)),))
     rows = frame(spark, "msno string, bd int, city int", [("b", 0, 0), ("a", 0, 0)])
     chance = pytest.approx(1 / (1 + math.e))
-    assert rows_of(explain.top_risk_subscribers(rows, model)) == [(1, "a", chance, None, None), (2, "b", chance, None, None)]
+    found = rows_of(explain.top_risk_subscribers(rows, model))
+    assert found == [(1, "a", chance, None, None), (2, "b", chance, None, None)]

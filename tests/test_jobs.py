@@ -37,7 +37,8 @@ def test_a_build_replaces_the_table_and_reports_its_counts(raw, workspace, caplo
     build_feature_table(raw, workspace)
     with caplog.at_level(logging.INFO, "keepwell"):
         build_feature_table(raw, workspace, FeatureDates.ending_on(date(2017, 1, 31)))
-    assert rows_of(workspace.read_features(), "msno", "tenure_days", "recent_total_secs") == [("a", 30, 30), ("b", 0, 0)]
+    stored = rows_of(workspace.read_features(), "msno", "tenure_days", "recent_total_secs")
+    assert stored == [("a", 30, 30), ("b", 0, 0)]
     assert {"members has 1 rows", "Stored a feature table of 2 rows and 29 columns"} <= set(caplog.messages)
 
 
@@ -61,7 +62,8 @@ def test_rewriting_one_month_of_usage_leaves_the_others(spark, workspace):
     def logs(*rows):
         return frame(spark, USER_LOGS, [{"msno": key, "log_date": day, "total_secs": secs} for key, day, secs in rows])
 
-    store_usage_by_month(logs(("a", 20170105, 1e9), ("a", 20170205, 1.0), (None, 20170205, 2.0), ("a", 0, None)), workspace)
+    export = logs(("a", 20170105, 1e9), ("a", 20170205, 1.0), (None, 20170205, 2.0), ("a", 0, None))
+    store_usage_by_month(export, workspace)
     volume = store_usage_by_month(logs(("b", 20170206, 4.0), ("b", 20170206, 4.0)), workspace, batch="february")
     assert rows_of(volume) == [("2017-01", 1, 1, 86400), ("2017-02", 2, 1, 8), ("rejected", 2, 1, 2)]
 
@@ -95,7 +97,7 @@ def test_ids_stay_unique_across_many_tasks(spark, workspace):
 
 def test_the_logged_batch_run_holds_the_batch_scores(spark, small, small_dir):
     run = scoring.log_batch_predictions(spark, small_dir)
-    scores = run.select("msno", F.col("probability").alias("churn_probability"), F.col("prediction").alias("churn_prediction"))
+    scores = run.selectExpr("msno", "probability AS churn_probability", "prediction AS churn_prediction")
     assert_same(scores, run_sql(scoring_sql.BATCH_SCORES, small_dir))
     assert set(rows_of(run, "logged_at", "features")) == {(scoring.RUN_TIME, None)}
     assert rows_of(run, "log_id")[0] > rows_of(small.read("prediction_log"), "log_id")[-1]
@@ -110,7 +112,8 @@ def test_requests_are_logged_or_set_aside_once(spark, workspace, saved):
     ]
     for delivered in (rows[:2], rows * 2):
         answer_score_requests(frame(spark, API_REQUESTS, delivered), workspace, saved)
-    assert [row[1:] for row in rows_of(workspace.predictions.read(), "log_id", "request_id", "logged_at", "features", "prediction")] == [
+    logged = rows_of(workspace.predictions.read(), "log_id", "request_id", "logged_at", "features", "prediction")
+    assert [row[1:] for row in logged] == [
         (1, april(1), '{"other":1.0,"tenure_days":1200.0}', 0),
         (3, april(3), None, 1),
     ]
@@ -118,7 +121,10 @@ def test_requests_are_logged_or_set_aside_once(spark, workspace, saved):
 
 
 def test_explanations_are_stored_once_and_never_logged(spark, workspace, saved):
-    rows = [(1, april(1), "explain", '{"features": {}, "top_n": 1}'), (2, april(1), "explain", '{"features": {}, "top_n": 0.5}')]
+    rows = [
+        (1, april(1), "explain", '{"features": {}, "top_n": 1}'),
+        (2, april(1), "explain", '{"features": {}, "top_n": 0.5}'),
+    ]
     for _ in range(2):
         answer_explain_requests(frame(spark, API_REQUESTS, rows), workspace, saved)
     assert rows_of(workspace.explanations.read()) == [(1, 0.5, 1, 1, "last_is_auto_renew", 1.2833)]

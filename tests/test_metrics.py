@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -42,10 +43,12 @@ def test_worked_example(spark):
 
 def test_grouped_metrics_equal_counting_all_pairs(spark):
     rows = scored(spark, GROUPS)
-    aucs, losses = ({name: measure(pairs) for name, pairs in GROUPS.items()} for measure in (brute_force.auc, brute_force.log_loss))
+    aucs = {name: brute_force.auc(pairs) for name, pairs in GROUPS.items()}
+    losses = {name: brute_force.log_loss(pairs) for name, pairs in GROUPS.items()}
     assert dict(rows_of(metrics.roc_auc(rows, ["group"]))) == pytest.approx(aucs, abs=1e-13)
     assert dict(rows_of(metrics.log_loss(rows, ["group"]))) == pytest.approx(losses, rel=1e-12)
-    assert dict(rows_of(metrics.score_metrics(rows, ["group"]), "group", "log_loss")) == pytest.approx(losses, rel=1e-12)
+    together = metrics.score_metrics(rows, ["group"])
+    assert dict(rows_of(together, "group", "log_loss")) == pytest.approx(losses, rel=1e-12)
 
 
 def test_auc_equals_that_of_mllib_without_binning(spark):
@@ -67,10 +70,10 @@ def test_approximate_auc_keeps_its_bound_wherever_scores_lie(spark, points):
 def test_sweep_is_exact_on_and_next_to_every_threshold(spark):
     chances = [math.nextafter(pct / 100, toward) for pct in range(101) for toward in (0, pct / 100, 1)]
     pairs = [(n % 2, chance) for n, chance in enumerate(chances)]
-    expected = [
-        (pct, *(sum(label == wanted and (chance >= pct / 100) == flagged for label, chance in pairs) for flagged in (True, False) for wanted in (1, 0)))
-        for pct in range(1, 100)
-    ]
+    expected = []
+    for pct in range(1, 100):
+        counts = Counter((chance >= pct / 100, label) for label, chance in pairs)
+        expected.append((pct, counts[True, 1], counts[True, 0], counts[False, 1], counts[False, 0]))
     assert rows_of(metrics.threshold_sweep(scored(spark, {"g": pairs})).drop("precision", "recall")) == expected
 
 

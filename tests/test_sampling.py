@@ -30,7 +30,8 @@ def test_sampling_nobody_or_everybody(spark, fraction):
 def test_holdout_places_go_by_largest_remainder(spark, stayers, churners):
     rows = stayers + churners
     places = math.ceil(rows / 5)
-    held = Counter(label for label, valid in rows_of(stratified_split(labelled(spark, stayers, churners)), "is_churn", "is_valid") if valid)
+    split = stratified_split(labelled(spark, stayers, churners))
+    held = Counter(label for label, valid in rows_of(split, "is_churn", "is_valid") if valid)
     assert held.total() == places
     assert abs(held[1] * rows - places * churners) <= rows / 2
 

@@ -15,7 +15,10 @@ from keepwell.sources.csv_files import csv_writer, read_csv
 from keepwell.sources.raw import RawTables
 from tests.builders import TWO_TREES, add_file, april, constant_model, frame, random_model, rows_of
 
-AWKWARD_KEYS = [" padded ", "com,ma", 'quo"te', "back\\slash\\", "two\nlines", "cr\r\nlf", "#hash", "größe", "msno", "null"]
+AWKWARD_KEYS = [
+    *(" padded ", "com,ma", 'quo"te', "back\\slash\\", "two\nlines", "cr\r\nlf"),
+    *("#hash", "größe", "msno", "null"),
+]
 
 
 def test_each_csv_file_binds_by_its_own_header(spark, tmp_path):
@@ -133,7 +136,8 @@ def test_settings_come_from_a_file(tmp_path):
     }
     (tmp_path / "settings.json").write_text(json.dumps(values))
     settings = Settings.from_file(tmp_path / "settings.json")
-    assert (settings.raw.path("members"), settings.raw.path("payments")) == ("exports/people-*.csv", "exports/payments.csv")
+    assert settings.raw.path("members") == "exports/people-*.csv"
+    assert settings.raw.path("payments") == "exports/payments.csv"
     assert (settings.dates.cutoff, settings.dates.recent_start) == (date(2018, 1, 31), date(2017, 3, 1))
     assert (settings.boosting, settings.usage_sample) == (BoostingParams(max_depth=3), UsageSample(0.5))
 

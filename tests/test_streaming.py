@@ -96,7 +96,8 @@ def test_a_running_stream_switches_to_a_new_model(inbox, tmp_path, workspace):
         add_file(tmp_path, "api_requests", [(3, april(2), "single", EMPTY_REQUEST)])
         stream.processAllAvailable()
         second = workspace.models.publish(constant_model(1.0), {}, trained_at=april(4))
-        add_file(tmp_path, "api_requests", [(n, april(day), "single", EMPTY_REQUEST) for n, day in [(3, 2), (4, 3), (5, 5)]])
+        redelivered_late_and_new = [(n, april(day), "single", EMPTY_REQUEST) for n, day in [(3, 2), (4, 3), (5, 5)]]
+        add_file(tmp_path, "api_requests", redelivered_late_and_new)
         stream.processAllAvailable()
     finally:
         stream.stop()
