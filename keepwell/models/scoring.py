@@ -1,6 +1,7 @@
 """Scores of feature rows and of requests. Scoring is a map over the rows: nothing is shuffled or collected."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,14 @@ from keepwell.operators.inputs import input_array
 from keepwell.operators.requests import align_features, is_accepted, logged_requests
 from keepwell.schemas import PREDICTION, PROBABILITY
 
-SCORED, REJECTED, NO_MODEL = "scored", "rejected", "no_model"
+NO_MODEL = "no_model"
+
+
+class Answers(NamedTuple):
+    """Requests divided into the ``scored``, with their ``model_id``, and the ``unserved``, with a ``reject_reason``."""
+
+    scored: DataFrame
+    unserved: DataFrame
 
 
 def log_odds(features: DataFrame, model: Ensemble, names: Sequence[str] | None = None) -> Column:
@@ -91,21 +99,20 @@ def _score_with_own_model(requests: DataFrame, models: Sequence[Ensemble]) -> Da
     return aligned.select(*requests.columns, sigmoid(scores).alias(PROBABILITY))
 
 
-def score_as_received(requests: DataFrame, saved: SavedModels) -> DataFrame:
+def score_as_received(requests: DataFrame, saved: SavedModels) -> Answers:
     """Score each validated request with the model that was in force when it was received.
 
-    Adds ``model_id``, ``status`` (scored, rejected or no_model) and the scores. A late or replayed request thus
-    gets the answer it would have got on time. ``requests`` is read more than once, so materialize it first.
+    A late or replayed request thus gets the answer it would have got on time. ``requests`` is read more than
+    once, so materialize it first.
     """
     model_id = F.col("model_id")
-    status = F.when(~is_accepted(), REJECTED).when(model_id.isNull(), NO_MODEL).otherwise(SCORED)
-    in_force = F.when(is_accepted(), _model_in_force(saved.meta, "received_at"))
-    routed = evaluate_once(requests, model_id=in_force).withColumn("status", status)
-
-    answers = [routed.where(model_id.isNull()).withColumn(PROBABILITY, F.lit(None).cast("double"))]
-    if needed := [row.model_id for row in routed.select(model_id).dropna().distinct().collect()]:
-        answers += [_score_with_own_model(routed, models) for models in saved.groups(needed)]
-    return apply_threshold(union_all(answers))
+    routed = evaluate_once(requests, model_id=F.when(is_accepted(), _model_in_force(saved.meta, "received_at")))
+    needed = [row.model_id for row in routed.select(model_id).dropna().distinct().collect()]
+    groups = saved.groups(needed) if needed else [[]]
+    return Answers(
+        apply_threshold(union_all(_score_with_own_model(routed, models) for models in groups)),
+        routed.where(model_id.isNull()).fillna(NO_MODEL, "reject_reason"),
+    )
 
 
 def replay_logged_requests(log: DataFrame, model: Ensemble) -> DataFrame:

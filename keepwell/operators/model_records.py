@@ -22,6 +22,11 @@ def as_reported(frame: DataFrame, *names: str) -> DataFrame:
     return frame.withColumns({name: F.bround(name, REPORTED_PLACES) for name in names})
 
 
+def comparable(loss: str) -> Column:
+    """A mean without its last digits, which depend on the order of summing, so that equal losses tie."""
+    return F.round(loss, 12)
+
+
 def model_info(meta: DataFrame) -> DataFrame:
     """The newest model of each name; ``is_current`` marks the newest of all. Fails if there is none."""
     if meta.isEmpty():
@@ -88,7 +93,7 @@ def apply_patience(curves: DataFrame, by: Sequence[str], patience: int) -> DataF
     ``patience`` trees back.
     """
     curve = Window.partitionBy(*by)
-    best = F.min(F.struct("log_loss", "round_no")).over(curve.orderBy("round_no"))
+    best = F.min(F.struct(comparable("log_loss"), "round_no")).over(curve.orderBy("round_no"))
     first_stop = F.min(F.when(F.col("stopped"), F.col("round_no"))).over(curve)
     return (
         curves.withColumn("best_round", best["round_no"])

@@ -101,9 +101,13 @@ def accepted_requests(requests: DataFrame, endpoint: str | None = None) -> DataF
 
 def logged_requests(log: DataFrame) -> DataFrame:
     """The single requests of a prediction log with ``features`` as a map; unreadable ones are skipped."""
-    members = json_text.parse_object(F.coalesce("features", F.lit("{}")))
-    singles = evaluate_once(
-        log.where(F.col(KEY).isNull()), _sent=json_text.number_map(members, json_text.as_number)
+    text, plain = F.coalesce("features", F.lit("{}")), F.col("_plain")
+    directly = F.when(text.rlike(rf"\A{PLAIN_OBJECT}\z"), F.from_json(text, "map<string, double>"))
+    carefully = json_text.number_map(json_text.parse_object(text), json_text.as_number)
+    singles = (
+        log.where(F.col(KEY).isNull())
+        .transform(evaluate_once, _plain=directly)
+        .transform(evaluate_once, _sent=F.when(json_text.names_are_distinct(plain), plain).otherwise(carefully))
     )
     readable = singles.where(json_text.all_present(F.col("_sent")))
     return readable.withColumn("features", F.col("_sent")).drop("_sent")

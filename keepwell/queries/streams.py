@@ -16,6 +16,14 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.request_outcomes(workspace)
 
 
+def explain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer streamed explanation requests with the current model, each once."""
+    raw, workspace = RawTables(spark, data_dir), Workspace.scratch(spark)
+    workspace.models.start_from(raw.models())
+    serving.explain_stream(raw.stream("api_requests"), workspace).awaitTermination()
+    return workspace.explanations.read()
+
+
 def stream_usage_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-subscriber usage totals, kept current from streamed usage rows."""
     raw, workspace = RawTables(spark, data_dir), Workspace.scratch(spark)

@@ -36,10 +36,9 @@ class PredictionLog(AppendTable):
             self._append(scored.select(KEY, PROBABILITY, PREDICTION).withColumns(run))
 
     def log_request_predictions(self, scored: DataFrame) -> None:
-        """Append those distinct scored requests that are not logged yet, with the features sent as JSON."""
+        """Append scored requests under the time they were received, with the features sent as JSON."""
         sent = F.when(F.size("features") > 0, F.to_json("features"))
-        rows = self.unseen(scored, "request_id")
-        self._append(rows.withColumns({"logged_at": F.col("received_at"), "features": sent}))
+        self._append(scored.withColumns({"logged_at": F.col("received_at"), "features": sent}))
 
     def _last_id(self) -> int:
         for commit in reversed(self.commits()):

@@ -9,6 +9,7 @@ from keepwell.queries.features import feature_rows
 from keepwell.runtime import build_session
 from keepwell.sources.raw import RawTables
 from keepwell.sources.workspace import Workspace
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,13 @@ def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def small(spark, small_dir) -> RawTables:
     return RawTables(spark, small_dir)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from keepwell.operators.deliveries import daily_deliveries
-from keepwell.queries import features_sql, streams_sql
+from keepwell.queries import features_sql, requests, streams, streams_sql
 from keepwell.settings import BoostingParams
 from keepwell.sources.raw import RawTables
 from keepwell.streaming import features, monitoring, serving
@@ -110,12 +110,26 @@ def test_a_running_stream_switches_to_a_new_model(inbox, tmp_path, workspace):
     ]
 
 
+def test_streamed_explanations_equal_those_of_the_batch_job(spark, odd_dir):
+    assert_same(streams.explain_stream(spark, odd_dir), requests.explain_requests(spark, odd_dir))
+
+
+def test_a_replayed_explanation_keeps_its_answer_and_a_new_one_gets_the_new_model(inbox, tmp_path, workspace):
+    for request_id, log_odds in [(1, -1.0), (2, 1.0)]:
+        workspace.models.publish(constant_model(log_odds), {})
+        add_file(tmp_path, "api_requests", [(request_id, april(1), "explain", EMPTY_REQUEST)])
+        serving.explain_stream(inbox.stream("api_requests"), workspace).awaitTermination()
+        forget_last_batch(workspace)
+    serving.explain_stream(inbox.stream("api_requests"), workspace).awaitTermination()
+    assert rows_of(workspace.explanations.read(), "request_id", "churn_prediction") == [(1, 0), (2, 1)]
+
+
 def test_scoring_outlives_a_failed_retraining_and_then_uses_its_model(small, inbox, tmp_path, workspace, monkeypatch):
     def serve(request_id: int, day: int) -> None:
         add_file(tmp_path, "api_requests", [(request_id, april(day), "single", EMPTY_REQUEST)])
-        streams = (inbox.stream("api_requests"), inbox.stream("raw_files"))
+        sources = (inbox.stream("api_requests"), inbox.stream("raw_files"))
         options = {"params": BoostingParams(max_trees=10), "score_every": None, "retrain_every": None, "replay": True}
-        await_all(serving.serve_and_retrain(*streams, small, workspace, **options))
+        await_all(serving.serve_and_retrain(*sources, small, workspace, **options))
 
     old = workspace.models.publish(constant_model(1.0), {}, trained_at=april(1))
     add_file(tmp_path, "raw_files", [(1, "train_labels", april(5), "msno,is_churn\nnew,1\n")])
