@@ -1,7 +1,6 @@
 """The feature table: one row per subscriber, with member, payment and usage features side by side."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
 from datetime import date
 from typing import NamedTuple
 
@@ -9,22 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepwell.errors import RowCountError
-from keepwell.operators.frames import fill_numeric
-from keepwell.operators.members import member_features
+from keepwell.operators.frames import fill_numeric, only_where
+from keepwell.operators.members import member_features, member_tenure
 from keepwell.operators.payments import (
     PAID_ON,
     clean_transactions,
+    payment_aggregates,
     transaction_features,
-    transaction_summary,
     transaction_tenure,
 )
 from keepwell.operators.sampling import IN_SAMPLE, sample_membership
 from keepwell.operators.usage import (
     cap_usage_seconds,
     recent_usage_ratio,
+    usage_aggregates,
     usage_features,
     usage_since,
-    usage_summary,
 )
 from keepwell.schemas import KEY
 from keepwell.settings import FeatureDates, UsageSample
@@ -80,31 +79,35 @@ def build_features(
 def features_as_of(subscribers: DataFrame, activity: Activity, views: Mapping[date, FeatureDates]) -> DataFrame:
     """Point-in-time features: one row per ``as_of`` day and subscriber, ignoring activity after that day.
 
-    ``views`` gives the feature dates for each such day. All views come from one scan of each input.
+    ``views`` gives the feature dates for each such day. Each input is scanned once, and a subscriber's views
+    travel through the shuffles and joins side by side in one row; they become rows of their own only at the end.
     """
-    settings = [{AS_OF: as_of, **asdict(dates)} for as_of, dates in views.items()]
-    each_view = F.inline(
-        F.array(*(F.struct(*(F.lit(day).alias(name) for name, day in view.items())) for view in settings))
+    paid, heard, days = [], [], []
+    for as_of, dates in views.items():
+        paid.append(F.struct(*payment_aggregates(only_where(F.col(PAID_ON) <= as_of))))
+        in_window = only_where(F.col("log_date").between(dates.usage_start, as_of))
+        heard.append(F.struct(*usage_aggregates(dates.recent_start, in_window)))
+        days.append(F.struct(F.lit(as_of).alias(AS_OF), F.lit(dates.cutoff).alias("cutoff")))
+
+    logs = cap_usage_seconds(usage_since(activity.user_logs, min(dates.usage_start for dates in views.values())))
+    cutoff, place = F.col("_view.cutoff"), F.col("_place")
+    return (
+        join_feature_blocks(
+            subscribers,
+            member_features(activity.members, min(views)),
+            clean_transactions(activity.payments).groupBy(KEY).agg(F.array(*paid).alias("_paid")),
+            logs.groupBy(KEY).agg(F.array(*heard).alias("_heard")),
+        )
+        .select("*", F.posexplode(F.array(*days)).alias("_place", "_view"))
+        .withColumns({"_paid": F.get("_paid", place), "_heard": F.get("_heard", place)})
+        .transform(member_tenure, cutoff)
+        .select(f"_view.{AS_OF}", "*", "_paid.*")
+        .transform(transaction_tenure, cutoff)
+        .select("*", "_heard.*")
+        .transform(recent_usage_ratio)
+        .drop("_place", "_view", "_paid", "_heard")
+        .transform(fill_numeric)
     )
-    keys = [AS_OF, KEY]
-
-    members = member_features(activity.members.select("*", each_view), F.col("cutoff"))
-    ledger = clean_transactions(activity.payments).select("*", each_view).where(F.col(PAID_ON) <= F.col(AS_OF))
-    cutoff = F.coalesce(*(F.when(F.col(AS_OF) == as_of, dates.cutoff) for as_of, dates in views.items()))
-    logs = (
-        activity.user_logs.transform(usage_since, min(dates.usage_start for dates in views.values()))
-        .transform(cap_usage_seconds)
-        .select("*", each_view)
-        .where(F.col("log_date").between(F.col("usage_start"), F.col(AS_OF)))
-    )
-    joined = join_feature_blocks(
-        subscribers.select(F.explode(F.lit(list(views))).alias(AS_OF), "*"),
-        members.drop("cutoff", "usage_start", "recent_start"),
-        transaction_tenure(transaction_summary(ledger, keys), cutoff),
-        recent_usage_ratio(usage_summary(logs, F.col("recent_start"), keys)),
-        on=keys,
-    )
-    return fill_numeric(joined)
 
 
 def check_row_count(labels: DataFrame, features: DataFrame) -> int:

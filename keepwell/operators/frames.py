@@ -1,6 +1,6 @@
 """Small, general steps that the other operators are made of."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from keepwell.functions.dates import as_day
 from keepwell.schemas import KEY, UNKNOWN
 
+# Gives a column by name, as ``F.col`` does.
+Reader = Callable[[str], Column]
+
+
+def only_where(condition: Column) -> Reader:
+    """Reads columns as null in the rows that fail ``condition``, so that aggregates skip those rows."""
+    return lambda name: F.when(condition, F.col(name))
+
 
 def parse_dates(frame: DataFrame, *names: str) -> DataFrame:
     """Turn ``yyyyMMdd`` columns into dates; invalid days become null."""

@@ -4,7 +4,6 @@ Both steps are aggregates with a map-side part, so an account with a large share
 one row per day before the first shuffle.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from keepwell.functions.dates import is_day
-from keepwell.operators.frames import latest_per, parse_dates
+from keepwell.operators.frames import Reader, latest_per, parse_dates
 from keepwell.operators.ranking import with_row_number
 from keepwell.schemas import KEY
 
@@ -71,21 +70,27 @@ def clean_transactions(payments: DataFrame) -> DataFrame:
     return payments.transform(valid_transactions).transform(dedup_transactions).transform(discounts)
 
 
-def _last_payment() -> list[Column]:
-    return [F.max_by(name, PAID_ON).alias(f"last_{name}") for name in LAST_PAYMENT_COLUMNS]
+def _last_payment(column: Reader = F.col) -> list[Column]:
+    return [F.max_by(name, column(PAID_ON)).alias(f"last_{name}") for name in LAST_PAYMENT_COLUMNS]
 
 
-def _totals() -> list[Column]:
+def _totals(column: Reader = F.col) -> list[Column]:
+    paid = column("actual_amount_paid")
     return [
-        F.coalesce(F.sum("is_cancel"), F.lit(0)).alias("cancel_count"),
-        F.avg("is_auto_renew").alias("avg_auto_renew_rate"),
-        F.avg("actual_amount_paid").alias("avg_paid"),
-        F.coalesce(F.sum("actual_amount_paid"), F.lit(0)).alias("total_paid"),
-        F.count("*").alias("trans_count"),
-        F.min(PAID_ON).alias("first_trans_date"),
+        F.coalesce(F.sum(column("is_cancel")), F.lit(0)).alias("cancel_count"),
+        F.avg(column("is_auto_renew")).alias("avg_auto_renew_rate"),
+        F.avg(paid).alias("avg_paid"),
+        F.coalesce(F.sum(paid), F.lit(0)).alias("total_paid"),
+        F.count(column(PAID_ON)).alias("trans_count"),
+        F.min(column(PAID_ON)).alias("first_trans_date"),
     ]
 
 
+def payment_aggregates(column: Reader = F.col) -> list[Column]:
+    """The last payment and the totals of a subscriber's ledger rows, as ``column`` shows them."""
+    return [*_last_payment(column), *_totals(column)]
+
+
 def last_transaction(ledger: DataFrame) -> DataFrame:
     """The ``last_`` columns: each subscriber's newest payment, nulls included."""
     return ledger.groupBy(KEY).agg(*_last_payment())
@@ -96,9 +101,9 @@ def transaction_totals(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(KEY).agg(*_totals())
 
 
-def transaction_summary(ledger: DataFrame, by: Sequence[str] = (KEY,)) -> DataFrame:
+def transaction_summary(ledger: DataFrame) -> DataFrame:
     """The last payment and the totals side by side, from one aggregate instead of two and a join."""
-    return ledger.groupBy(*by).agg(*_last_payment(), *_totals())
+    return ledger.groupBy(KEY).agg(*payment_aggregates())
 
 
 def transaction_tenure(totals: DataFrame, cutoff: date | Column) -> DataFrame:

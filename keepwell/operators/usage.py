@@ -4,7 +4,6 @@ The usage log is by far the largest input. It is scanned once and summed inside
 subscriber and task is shuffled, however much a single account listens.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keepwell.functions.cleaning import clipped_seconds
 from keepwell.functions.dates import on_or_after
-from keepwell.operators.frames import parse_dates, union_all
+from keepwell.operators.frames import Reader, parse_dates, union_all
 from keepwell.schemas import KEY, PLAY_COUNTS
 from keepwell.settings import FeatureDates
 
@@ -36,8 +35,14 @@ def _sum(value: str | Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def _totals() -> list[Column]:
-    return [_sum(name).alias(f"{name}_sum") for name in SUMMED]
+def _totals(column: Reader = F.col) -> list[Column]:
+    return [_sum(column(name)).alias(f"{name}_sum") for name in SUMMED]
+
+
+def usage_aggregates(recent_start: date, column: Reader = F.col) -> list[Column]:
+    """The totals and recent seconds of a subscriber's dated rows, as ``column`` shows them."""
+    recent = F.when(F.col("log_date") >= recent_start, column("total_secs"))
+    return [*_totals(column), _sum(recent).alias("recent_total_secs")]
 
 
 def usage_totals(logs: DataFrame) -> DataFrame:
@@ -50,10 +55,9 @@ def recent_usage(logs: DataFrame, recent_start: date) -> DataFrame:
     return usage_since(logs, recent_start).groupBy(KEY).agg(_sum("total_secs").alias("recent_total_secs"))
 
 
-def usage_summary(logs: DataFrame, recent_start: date | Column, by: Sequence[str] = (KEY,)) -> DataFrame:
+def usage_summary(logs: DataFrame, recent_start: date) -> DataFrame:
     """Totals and recent seconds of dated rows side by side, from one aggregate instead of two and a join."""
-    recent = F.when(F.col("log_date") >= F.lit(recent_start), F.col("total_secs"))
-    return logs.groupBy(*by).agg(*_totals(), _sum(recent).alias("recent_total_secs"))
+    return logs.groupBy(KEY).agg(*usage_aggregates(recent_start))
 
 
 def recent_usage_ratio(summary: DataFrame) -> DataFrame:

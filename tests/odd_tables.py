@@ -10,7 +10,11 @@ from keepwell.schemas import FEATURE_SOURCES, TABLES, file_schema
 from tests.builders import add_file, april
 
 LEAST, GREATEST = -(2**31), 2**31 - 1
-KEYS = ["a", "A", " a", "a ", " ", "com,ma", 'quo"te', '""', "back\\", "#hash", "msno", "null", "\U0001f3b5", "\N{FULLWIDTH TILDE}"]
+# The first two sort differently as UTF-8 and as UTF-16.
+KEYS = [
+    *("\N{MUSICAL NOTE}", "\N{FULLWIDTH TILDE}", "a", "A", " a", "a ", " "),
+    *("com,ma", 'quo"te', '""', "back\\", "#hash", "msno", "null"),
+]
 KEYS_WITH_BREAKS = ["two\nlines", "cr\r\nlf", "ends\r"]
 DAYS = [20170331, 20170401, 20170301, 20170228, 20161201, 20161130, 20160229, 16770922, 22620411]
 NO_DAYS = [20170229, 16770921, 22620412, 99991231, 0, -20170301, LEAST, GREATEST, None]
@@ -53,7 +57,8 @@ def _delivery(chance: random.Random, table: str) -> str:
     )
     writer.writeheader()
     writer.writerows(_rows(chance, table, chance.randint(0, 3)))
-    return chance.choice(["", "\N{BYTE ORDER MARK}"]) + text.getvalue() + chance.choice(["", "\n", "cut off", ",,,,,,,,,,,,"])
+    start, end = chance.choice(["", "\N{BYTE ORDER MARK}"]), chance.choice(["", "\n", "cut off", "," * 12])
+    return start + text.getvalue() + end
 
 
 def write_models(folder: Path) -> None:

@@ -17,7 +17,7 @@ from tests.builders import add_file, april, frame, rows_of
 from tests.compare import assert_same, run_sql
 
 MEMBER_FILE = (
-    '﻿"gender",bd,remark,msno\r\n'
+    '\ufeff"gender",bd,remark,msno\r\n'
     ' não diz ,+031,"checked, then ""resent""",a\r\n'
     "\r\n"
     "male,31,too few\n"
@@ -57,7 +57,7 @@ def test_lines_are_sorted_into_accepted_and_refused(files):
 
 
 def test_audit_covers_empty_and_keyless_files(files):
-    contents = [MEMBER_FILE, "", "﻿", "msno,city\n", "MSNO,bd\na,1\n", "\na\nb,c\n", 'msno,""\n']
+    contents = [MEMBER_FILE, "", "\ufeff", "msno,city\n", "MSNO,bd\na,1\n", "\na\nb,c\n", 'msno,""\n']
     audit = audit_lines(split_deliveries(files(*((n, "members", april(1), text) for n, text in enumerate(contents)))))
     assert rows_of(audit.drop("dataset", "arrived_at")) == [
         (0, 6, 2, 1, 3, 3, 1),

@@ -23,6 +23,7 @@ from keepwell.queries import (
     streams_sql,
 )
 from tests.compare import assert_same, run_sql
+from tests.odd_tables import write_empty_tables
 from tests.running import selected, side_by_side
 
 STATEMENTS = {
