@@ -7,9 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
 from keepwell.errors import MissingInputError
 from keepwell.functions.csv_text import BYTE_ORDER_MARK
@@ -42,6 +42,13 @@ def csv_columns(spark: SparkSession, path: str) -> list[str]:
     return list(dict.fromkeys(name for header in _files_by_header(spark, path) for name in header))
 
 
+def _as_type(text: Column, kind: DataType) -> Column:
+    """A field as ``kind``. An integer may end in ``.0``, as pandas writes all those of a column that has gaps."""
+    if not isinstance(kind, IntegralType):
+        return text.try_cast(kind)
+    return F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text).try_cast(kind)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, order_column: str | None = None, multiline: bool = False
 ) -> DataFrame:
@@ -54,9 +61,10 @@ def read_csv(
     def read_group(header: Sequence[str], paths: list[str]) -> DataFrame:
         if absent := [name for name in schema.names if name not in header]:
             raise MissingInputError(f"{paths[0]} lacks the columns {absent}")
-        as_text = StructType([StructField(f"field_{place}", STRING) for place in range(len(header))])
+        names = (name if name in schema.names else f"_unused_{place}" for place, name in enumerate(header))
+        as_text = StructType([StructField(name, STRING) for name in names])
         lines = spark.read.options(**DIALECT, multiLine=multiline).csv(list(map(files.literal_path, paths)), as_text)
-        columns = [F.col(f"field_{header.index(f.name)}").try_cast(f.dataType).alias(f.name) for f in schema]
+        columns = [_as_type(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema]
         if order_column:
             position = F.struct(
                 "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")

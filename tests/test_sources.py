@@ -28,6 +28,12 @@ def test_each_csv_file_binds_by_its_own_header(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path), LABELS)) == [(None, None), (" a ", 1), ("b", None), ("c", 0)]
 
 
+def test_whole_numbers_may_be_written_as_decimals(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("msno,is_churn\n1.0,1.0\nb,-20.0\nc,1.5\nd,.0\ne,100\n")
+    expected = [("1.0", 1), ("b", -20), ("c", None), ("d", None), ("e", 100)]
+    assert rows_of(read_csv(spark, str(tmp_path), LABELS)) == expected
+
+
 def test_csv_order_survives_splitting_and_packing(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 700)
     configure("spark.sql.files.openCostInBytes", 0)
