@@ -41,9 +41,10 @@ def running_log_odds(trees: Sequence[Node], columns: Columns, start: np.ndarray)
 
 
 def losses(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The log loss of each row, given its log-odds."""
-    against_truth = np.where(labels == 1, -1.0, 1.0) * scores
-    return np.log1p(np.exp(np.minimum(against_truth, -np.log(LIKELIHOOD_FLOOR))))
+    """The log loss of each row, given its log-odds. It takes the same steps as ``row_loss``, so the two agree."""
+    with np.errstate(over="ignore"):
+        probabilities = 1 / (1 + np.exp(-scores))
+    return -np.log(np.maximum(np.where(labels == 1, probabilities, 1 - probabilities), LIKELIHOOD_FLOOR))
 
 
 def shapley_values(model: Ensemble, columns: Columns, rows: int) -> np.ndarray:
@@ -91,12 +92,13 @@ def swapped_log_odds(
     steps = {name: np.zeros((len(values), rows)) for name, values in probes.items()}
     for tree in model.trees:
         for (leaf, conditions), (_, probed) in zip(tree.paths(columns), tree.paths(probes)):
-            unmet = sum((~met).view(np.uint8) for _, met in conditions.values())
-            for name, (_, met) in conditions.items():
-                earned = leaf.value * (unmet == ~met)
-                changes = np.diff(probed[name].met.astype(np.int8), prepend=0)
-                for at in np.flatnonzero(changes):
-                    steps[name][at] += changes[at] * earned
+            missed = {name: (~met).view(np.uint8) for name, (_, met) in conditions.items()}
+            misses = sum(missed.values())
+            for name, (_, allowed) in probed.items():
+                (earners,) = (misses == missed[name]).nonzero()
+                (ends,) = (allowed[1:] != allowed[:-1]).nonzero()
+                for at in ends + 1:
+                    steps[name][at][earners] += leaf.value if allowed[at] else -leaf.value
     actual = log_odds(model.trees, columns, rows)
     for name, values in probes.items():
         own = np.searchsorted(values, columns[name])

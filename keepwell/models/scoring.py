@@ -87,15 +87,15 @@ def _score_with_own_model(requests: DataFrame, models: Sequence[Ensemble]) -> Da
 
     def own_log_odds(columns: Columns, rows: int) -> np.ndarray:
         scores = np.zeros(rows)
-        for place in np.unique(columns["place"]):
-            own = np.flatnonzero(columns["place"] == place)
+        for place in np.unique(columns["_model"]):
+            own = np.flatnonzero(columns["_model"] == place)
             inputs = {name: columns[name][own] for name in names}
             scores[own] = kernels.log_odds(models[int(place) - 1].trees, inputs, len(own))
         return scores
 
     place = F.array_position(F.lit([model.model_id for model in models]).cast("array<bigint>"), F.col("model_id"))
     aligned = align_features(requests.where(place > 0), names)
-    scores = number_per_row(F.array_append(input_array(aligned, names), place), (*names, "place"), own_log_odds)
+    scores = number_per_row(F.array_append(input_array(aligned, names), place), (*names, "_model"), own_log_odds)
     return aligned.select(*requests.columns, sigmoid(scores).alias(PROBABILITY))
 
 

@@ -68,8 +68,8 @@ def write_models(folder: Path) -> None:
         (0, 0, "age_group", 0.0, ["unknown", "51+"], 1, 2, 0.0, 10),
         (0, 1, "total_paid", 149.0, [], 3, 4, 0.0, 6),
         (0, 2, "", 0.0, [], -1, -1, -0.5, 4),
-        (0, 3, "", 0.0, [], -1, -1, -800.0, 5),
-        (0, 4, "", 0.0, [], -1, -1, 800.0, 1),
+        (0, 3, "", 0.0, [], -1, -1, -30.0, 5),
+        (0, 4, "", 0.0, [], -1, -1, 30.0, 1),
         (1, 0, "", 0.0, [], -1, -1, 0.5, 10),
     ]
     add_file(folder, "model_nodes", [(7, *node) for node in nodes])
