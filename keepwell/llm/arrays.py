@@ -24,6 +24,9 @@ def row_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) ->
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of Arrow strings or binaries, without copying the bytes."""
+    # Spark sends an array without rows without any offsets.
+    if not len(strings):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     large = pa.types.is_large_string(strings.type) or pa.types.is_large_binary(strings.type)
     _, offsets, data = strings.buffers()
     bounds = np.frombuffer(offsets, np.int64 if large else np.int32)[strings.offset :][: len(strings) + 1]
@@ -32,6 +35,8 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def flat_values(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The values and bounds of Arrow lists. A null list has no values."""
+    if not len(lists):
+        return pa.array([], lists.type.value_type), np.zeros(1, np.int64)
     return lists.flatten(), bounds_from(lists.value_lengths().fill_null(0).to_numpy())
 
 
