@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType
 from keepwell.llm.arrays import bounds_from, flat_values, to_lists
 from keepwell.llm.batches import TextKernel, map_texts, quoted, with_fields
 from keepwell.llm.chunks import SLICE_BYTES, ChunkMemo
-from keepwell.llm.vocabulary import TokenizerSpec
+from keepwell.llm.vocabulary import TokenizerSpec, byte_alphabet
 from keepwell.schemas import INT, STRING, schema
 
 TOKEN_IDS = "token_ids"
@@ -63,7 +63,7 @@ def bpe_decode(encoded: DataFrame, tokenizer_path: str | Path, ids_column: str =
     config = json.loads(TokenizerSpec(tokenizer_path).source)
     if config["decoder"] and config["decoder"]["type"] != "ByteLevel":
         raise ValueError(f"The decoder {config['decoder']['type']} is not supported")
-    to_bytes, separator = (_byte_alphabet(), b"") if config["decoder"] else (None, b" ")
+    to_bytes, separator = (byte_alphabet(), b"") if config["decoder"] else (None, b" ")
     spelled = {
         token_id: bytes(map(to_bytes.get, token)) if to_bytes else token.encode()
         for token, token_id in config["model"]["vocab"].items()
@@ -86,13 +86,6 @@ def bpe_decode(encoded: DataFrame, tokenizer_path: str | Path, ids_column: str =
     return encoded.withColumn("decoded", F.arrow_udf(decode, STRING)(quoted(ids_column).cast("array<int>")))
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for: itself if it prints, else from U+0100 on."""
-    printing = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    others = sorted(set(range(256)) - set(printing))
-    return {chr(byte): byte for byte in printing} | {chr(256 + place): byte for place, byte in enumerate(others)}
-
-
 class MergeTable:
     """The merges of a byte-level BPE model as arrays, and the ids of single bytes within a word and at its end."""
 
@@ -105,7 +98,7 @@ class MergeTable:
             raise ValueError(f"Only byte-level BPE with verbatim added tokens and without {options} is supported")
         vocab = model["vocab"]
         self.inner, self.final = np.zeros((2, 512), np.int32)
-        for character in _byte_alphabet():
+        for character in byte_alphabet():
             self.inner[ord(character)] = vocab[character]
             self.final[ord(character)] = vocab[character + (model["end_of_word_suffix"] or "")]
 

@@ -4,18 +4,16 @@ Texts are cut where no token can reach across, mostly between words. Nearly all
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from keepwell.llm.arrays import flat_bytes, to_binaries
 from keepwell.llm.batches import MEGABYTE
 
 # Slices of this size find most of their repeats by themselves, and need little memory.
 SLICE_BYTES = 4 * MEGABYTE
-# What Python spends on an entry of the memo besides its characters and numbers.
-ENTRY_BYTES = 130
 
 
 class ChunkMemo:
@@ -29,13 +27,12 @@ class ChunkMemo:
         self,
         cuts: Callable[[np.ndarray], np.ndarray],
         compute: Callable[[Sequence[str]], Iterable[bytes]],
-        max_bytes: int = 112 * MEGABYTE,
+        max_bytes: int = 40 * MEGABYTE,
     ):
         self.cuts = cuts
         self.compute = compute
         self.max_bytes = max_bytes
-        self.known: dict[str, bytes] = {}
-        self.bytes = 0
+        self.chunks, self.numbers = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts, and their bounds."""
@@ -50,20 +47,14 @@ class ChunkMemo:
         return numbers.view(np.uint32), ends[np.searchsorted(starts, bounds)] // 4
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        while self.bytes > self.max_bytes:
-            self.known = dict(islice(self.known.items(), len(self.known) // 2))
-            self.bytes = _size(self.known)
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        numbers = list(map(self.known.get, chunks))
-        places = [place for place, found in enumerate(numbers) if found is None]
-        new = [chunks[place] for place in places]
-        computed = dict(zip(new, self.compute(new), strict=True))
-        for place, found in zip(places, computed.values()):
-            numbers[place] = found
-        self.known.update(computed)
-        self.bytes += _size(computed)
-        return pa.array(numbers, pa.large_binary())
-
-
-def _size(entries: dict[str, bytes]) -> int:
-    return ENTRY_BYTES * len(entries) + sum(map(len, entries)) + sum(map(len, entries.values()))
+        while len(self.chunks) and self.chunks.nbytes + self.numbers.nbytes > self.max_bytes:
+            self.chunks, self.numbers = (column[: len(column) // 2] for column in (self.chunks, self.numbers))
+        # The memo is looked up in the slice rather than the other way round, so only the slice is hashed anew.
+        places = pc.index_in(self.chunks, distinct)
+        entries = np.full(len(distinct), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self.chunks) + np.arange(len(new))
+        computed = pa.array(list(self.compute(new.to_numpy(zero_copy_only=False).tolist())), pa.large_binary())
+        self.chunks, self.numbers = pa.concat_arrays([self.chunks, new]), pa.concat_arrays([self.numbers, computed])
+        return self.numbers.take(entries)

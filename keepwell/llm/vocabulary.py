@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator, Sequence
 from pathlib import Path
@@ -20,7 +21,8 @@ SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 WORD_ENDINGS = b'!"#$%&()*,.:;?'
 # The split pattern of word-level BPE tokenizers: contractions, letters, single digits and other marks.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-CHUNKS_PER_CALL = 2048
+# Letters of Latin-1, which every version of Unicode agrees on, after at most one space.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -45,7 +47,10 @@ class TokenizerSpec:
         self.added_verbatim = not any(token[flag] for token in config["added_tokens"] for flag in flags)
         added_bytes = "".join(self.added).encode()
         self._opens_word, self._ends_word = np.zeros((2, 256), bool)
-        if self.added_verbatim and _splits_at_words(config) and not set(added_bytes) & set(b" \n"):
+        cuttable = self.added_verbatim and _splits_at_words(config) and not set(added_bytes) & set(b" \n")
+        only_byte_level = cuttable and config["pre_tokenizer"]["type"] == "ByteLevel"
+        self.keeps_plain_words = only_byte_level and not any(map(PLAIN_WORD.fullmatch, self.added))
+        if cuttable:
             self._opens_word[SPACE + 1 :] = True
             self._opens_word[[*SPACE_LEADS, *(token.encode()[0] for token in self.added)]] = False
             self._ends_word[list(set(WORD_ENDINGS) - set(added_bytes))] = True
@@ -89,16 +94,26 @@ def _splits_at_words(config: dict) -> bool:
     return False
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: itself if it prints, else from U+0100 on."""
+    printing = [byte for byte in range(256) if chr(byte).isprintable() and byte != SPACE]
+    others = sorted(set(range(256)) - set(printing))
+    return {chr(byte): byte for byte in printing} | {chr(256 + place): byte for place, byte in enumerate(others)}
+
+
 def library_encoder(spec: TokenizerSpec, match_special_tokens: bool = True) -> ChunkMemo:
     """Encodes texts with the library. Without ``match_special_tokens``, their spellings are ordinary text."""
     tokenizer = spec.load()
     tokenizer.encode_special_tokens = not match_special_tokens
+    merge, spelling = tokenizer.model.tokenize, "".join(sorted(byte_alphabet(), key=byte_alphabet().get))
 
     def encode(chunks: Sequence[str]) -> Iterator[bytes]:
-        for start in range(0, len(chunks), CHUNKS_PER_CALL):
-            for found in tokenizer.encode_batch_fast(chunks[start : start + CHUNKS_PER_CALL], add_special_tokens=False):
-                yield array("I", found.ids).tobytes()
+        for chunk in chunks:
+            # A plain word needs no splitting, which is most of the library's time, so it goes straight to the model.
+            if spec.keeps_plain_words and PLAIN_WORD.fullmatch(chunk):
+                ids = [token.id for token in merge(chunk.encode().decode("latin-1").translate(spelling))]
+            else:
+                ids = tokenizer.encode(chunk, add_special_tokens=False).ids
+            yield array("I", ids).tobytes()
 
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return ChunkMemo(spec.cuts, encode)
