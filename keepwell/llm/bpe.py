@@ -18,40 +18,48 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from keepwell.llm.arrays import bounds_from, flat_values, to_lists
+from keepwell.llm.arrays import bounds_from, flat_values, to_binaries, to_lists
 from keepwell.llm.batches import TextKernel, map_texts, quoted, with_fields
 from keepwell.llm.chunks import SLICE_BYTES, ChunkMemo
 from keepwell.llm.vocabulary import TokenizerSpec, byte_alphabet
 from keepwell.schemas import INT, STRING, schema
 
 TOKEN_IDS = "token_ids"
+OUTPUTS = schema(token_ids=ArrayType(INT), packed_ids=BinaryType(), decoded=STRING)
 NO_RANK = -1
 # Symbols that are no tokens: what stands between two words, and what a merge leaves of its right half.
 GAP, MERGED = -1, -2
 TEXTS_PER_STEP = 256
 
 
-def bpe_encode(docs: DataFrame, tokenizer_path: str | Path, text_column: str = "text") -> DataFrame:
-    """Add ``token_ids``: what the ``tokenizers`` library gives for a byte-level BPE file, adding no special tokens.
+def bpe_encode(
+    docs: DataFrame, tokenizer_path: str | Path, outputs: Sequence[str] = (TOKEN_IDS,), text_column: str = "text"
+) -> DataFrame:
+    """Add the ids that the ``tokenizers`` library gives for a byte-level BPE file, adding no special tokens.
+
+    ``outputs`` chooses among ``token_ids``, ``packed_ids``, which holds them as little-endian unsigned 32-bit
+    integers, and ``decoded``, which is what ``bpe_decode`` would add but needs no second Python worker per task.
 
     A special token that is spelled out in a text becomes its id. A null or empty text has no ids. Where a pair
     overlaps itself, the leftmost merges first. Every row is encoded on its own, repeated ones too.
     """
     spec = TokenizerSpec(tokenizer_path)
-    merges = MergeTable(spec)
+    merges, decode = MergeTable(spec), Decoder(spec) if "decoded" in outputs else None
 
     def make_kernel() -> TextKernel:
         memo = ChunkMemo(spec.cuts, ChunkEncoder(spec, merges))
 
         def encode(texts: pa.Array) -> dict[str, pa.Array]:
             ids, bounds = memo(texts)
-            return {TOKEN_IDS: to_lists(ids.view(np.int32), bounds)}
+            lists, packed = to_lists(ids.view(np.int32), bounds), to_binaries(ids.astype("<u4", copy=False), bounds)
+            return {TOKEN_IDS: lists, "packed_ids": packed, "decoded": decode and decode(lists)}
 
         return encode
 
-    return with_fields(docs, map_texts(quoted(text_column), make_kernel, schema(token_ids=ArrayType(INT)), SLICE_BYTES))
+    columns = StructType([OUTPUTS[name] for name in outputs])
+    return with_fields(docs, map_texts(quoted(text_column), make_kernel, columns, SLICE_BYTES))
 
 
 def bpe_decode(encoded: DataFrame, tokenizer_path: str | Path, ids_column: str = TOKEN_IDS) -> DataFrame:
@@ -60,32 +68,42 @@ def bpe_decode(encoded: DataFrame, tokenizer_path: str | Path, ids_column: str =
     With a byte-level decoder that is the original text; a file without a decoder gives its tokens joined by spaces.
     Null and unknown ids are skipped, and a null or empty list gives the empty text.
     """
-    config = json.loads(TokenizerSpec(tokenizer_path).source)
-    if config["decoder"] and config["decoder"]["type"] != "ByteLevel":
-        raise ValueError(f"The decoder {config['decoder']['type']} is not supported")
-    to_bytes, separator = (byte_alphabet(), b"") if config["decoder"] else (None, b" ")
-    spelled = {
-        token_id: bytes(map(to_bytes.get, token)) if to_bytes else token.encode()
-        for token, token_id in config["model"]["vocab"].items()
-    } | {token["id"]: token["content"].encode() for token in config["added_tokens"]}
-    # The null at the end stands for every id that is out of range.
-    spellings = pa.array(map(spelled.get, range(max(spelled) + 2)), pa.binary())
-
-    def texts(lists: pa.Array) -> pa.Array:
-        ids, bounds = flat_values(lists)
-        tokens = spellings.take(np.minimum(ids.fill_null(-1).to_numpy().view(np.uint32), len(spellings) - 1))
-        if tokens.null_count:
-            tokens, bounds = tokens.drop_null(), bounds_from(tokens.is_valid().to_numpy(False))[bounds]
-        joined = pc.binary_join(to_lists(tokens, bounds), separator).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+    decoder = Decoder(TokenizerSpec(tokenizer_path))
 
     def decode(lists: pa.Array) -> pa.Array:
-        steps = range(0, max(len(lists), 1), TEXTS_PER_STEP)
-        return pa.concat_arrays([texts(lists.slice(start, TEXTS_PER_STEP)) for start in steps])
+        return decoder(lists)
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, STRING)(quoted(ids_column).cast("array<int>")))
 
 
+class Decoder:
+    """Turns lists of ids into texts."""
+
+    def __init__(self, spec: TokenizerSpec):
+        config = json.loads(spec.source)
+        if config["decoder"] and config["decoder"]["type"] != "ByteLevel":
+            raise ValueError(f"The decoder {config['decoder']['type']} is not supported")
+        to_bytes, self.separator = (byte_alphabet(), b"") if config["decoder"] else (None, b" ")
+        spelled = {
+            token_id: bytes(map(to_bytes.get, token)) if to_bytes else token.encode()
+            for token, token_id in config["model"]["vocab"].items()
+        } | {token_id: token.encode() for token, token_id in spec.added.items()}
+        # The null at the end stands for every id that is out of range.
+        self.spellings = pa.array(map(spelled.get, range(max(spelled) + 2)), pa.binary())
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        steps = range(0, max(len(lists), 1), TEXTS_PER_STEP)
+        return pa.concat_arrays([self._texts(lists.slice(start, TEXTS_PER_STEP)) for start in steps])
+
+    def _texts(self, lists: pa.Array) -> pa.Array:
+        ids, bounds = flat_values(lists)
+        tokens = self.spellings.take(np.minimum(ids.fill_null(-1).to_numpy().view(np.uint32), len(self.spellings) - 1))
+        if tokens.null_count:
+            tokens, bounds = tokens.drop_null(), bounds_from(tokens.is_valid().to_numpy(False))[bounds]
+        joined = pc.binary_join(to_lists(tokens, bounds), self.separator).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+
+
 class MergeTable:
     """The merges of a byte-level BPE model as arrays, and the ids of single bytes within a word and at its end."""
 

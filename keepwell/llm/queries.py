@@ -1,20 +1,15 @@
 """The corpus operators as ready-made questions. Each takes a session and a folder of Parquet tables."""
 
-import hashlib
 import logging
 import zlib
-from collections.abc import Callable
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from keepwell.llm.arrays import flat_values
-from keepwell.llm.bpe import bpe_decode, bpe_encode
+from keepwell.llm.bpe import bpe_encode
 from keepwell.llm.decontamination import find_contamination
 from keepwell.llm.jaccard import jaccard_join
 from keepwell.llm.language import identify_language, train_language_model
@@ -25,7 +20,7 @@ from keepwell.llm.token_store import write_token_store
 from keepwell.llm.unigram import count_tokens
 from keepwell.llm.vocabulary import tokenizer_file
 from keepwell.runtime import scratch_folder
-from keepwell.schemas import LONG, STRING
+from keepwell.schemas import LONG
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +85,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of word-level BPE tokens, with digests of their ids and of the text they decode to."""
     docs, tokenizer = read_table(spark, folder, "documents"), tokenizer_file(WORD_BPE)
-    return bpe_decode(bpe_encode(docs, tokenizer), tokenizer).select("doc_id", *round_trip_digests())
+    return bpe_encode(docs, tokenizer, ["packed_ids", "decoded"]).select("doc_id", *round_trip_digests())
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +93,8 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     metadata = [name for name in ("lang", "source") if name in docs.columns]
     store = write_token_store(docs, scratch_folder(spark), tokenizer_file(BYTE_BPE), end_id=0, metadata=metadata)
-    return store.documents().select("doc_id", "start", "n_tokens", _digest(zlib.crc32, LONG).alias("ids_crc32"))
+    checksum = F.arrow_udf(_checksums, LONG)("token_ids").alias("ids_crc32")
+    return store.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,21 +111,16 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def round_trip_digests() -> list[Column]:
-    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of rows that were encoded and decoded."""
+    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of rows with ``packed_ids`` and ``decoded``."""
     return [
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _digest(lambda ids: hashlib.sha256(ids).hexdigest(), STRING).alias("ids_sha256"),
+        F.expr("octet_length(packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
 
-def _digest(function: Callable[[np.ndarray], object], kind: DataType) -> Column:
-    """A digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
-    arrow_kind = to_arrow_type(kind)
-
-    def apply(lists: pa.Array) -> pa.Array:
-        values, bounds = flat_values(lists)
-        ids = values.to_numpy().astype("<i4", copy=False)
-        return pa.array([function(ids[start:stop]) for start, stop in pairwise(bounds.tolist())], arrow_kind)
-
-    return F.arrow_udf(apply, kind)("token_ids")
+def _checksums(lists: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
+    values, bounds = flat_values(lists)
+    ids = values.to_numpy().astype("<i4", copy=False)
+    return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds.tolist())], pa.int64())
