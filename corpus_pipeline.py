@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepwell.llm.bpe import bpe_decode, bpe_encode
+from keepwell.llm.bpe import bpe_encode
 from keepwell.llm.decontamination import find_contamination
 from keepwell.llm.jaccard import drop_near_duplicates
 from keepwell.llm.language import identify_language, train_language_model
@@ -46,8 +46,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's ``token_ids`` and their number, with digests of the ids and of the text they decode to."""
-    tokenizer = tokenizer_file(WORD_BPE)
-    return bpe_decode(bpe_encode(docs, tokenizer), tokenizer).select("doc_id", *round_trip_digests(), "token_ids")
+    encoded = bpe_encode(docs, tokenizer_file(WORD_BPE), ["token_ids", "packed_ids", "decoded"])
+    return encoded.select("doc_id", *round_trip_digests(), "token_ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
