@@ -2,6 +2,7 @@
 
 import logging
 import zlib
+from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from keepwell.llm.token_store import write_token_store
 from keepwell.llm.unigram import count_tokens
 from keepwell.llm.vocabulary import tokenizer_file
 from keepwell.runtime import scratch_folder
-from keepwell.schemas import LONG
+from keepwell.schemas import LONG, schema
 
 log = logging.getLogger(__name__)
 
@@ -93,8 +94,8 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     metadata = [name for name in ("lang", "source") if name in docs.columns]
     store = write_token_store(docs, scratch_folder(spark), tokenizer_file(BYTE_BPE), end_id=0, metadata=metadata)
-    checksum = F.arrow_udf(_checksums, LONG)("token_ids").alias("ids_crc32")
-    return store.documents().select("doc_id", "start", "n_tokens", checksum)
+    stored = store.documents().select("doc_id", "start", "n_tokens", "token_ids")
+    return stored.mapInArrow(_with_checksums, schema(stored.drop("token_ids").schema, ids_crc32=LONG))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +120,13 @@ def round_trip_digests() -> list[Column]:
     ]
 
 
-def _checksums(lists: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
-    values, bounds = flat_values(lists)
-    ids = values.to_numpy().astype("<i4", copy=False)
-    return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds.tolist())], pa.int64())
+def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``token_ids`` with their CRC-32 as little-endian unsigned 32-bit integers.
+
+    For a UDF, Spark would hold on to every row with its ids until the checksum is back.
+    """
+    for batch in batches:
+        values, bounds = flat_values(batch["token_ids"])
+        ids = values.to_numpy().astype("<i4", copy=False)
+        checksums = [zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds.tolist())]
+        yield batch.drop_columns("token_ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))
