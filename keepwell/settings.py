@@ -44,9 +44,9 @@ class UsageSample:
 class BoostingParams:
     """How the churn classifier is fitted. A boosting round adds one tree.
 
-    Fitting stops ``patience`` trees after the lowest holdout loss, or at ``max_trees``. The
-    ``trees_per_stage`` trees of a stage share their residuals and their passes over the data; with 1,
-    every tree sees the residuals left by the one before it.
+    Fitting stops ``patience`` trees after the lowest holdout loss, or at ``max_trees``. The rows are divided among
+    as many ``tasks`` as they and the cluster can keep busy. Row samples are drawn per task, so set that number to
+    get the very same trees on clusters of different sizes.
     """
 
     learning_rate: float = 0.05
@@ -57,14 +57,14 @@ class BoostingParams:
     patience: int = 50
     min_leaf_rows: int = 20
     max_bins: int = 255
-    trees_per_stage: int = 10
+    tasks: int | None = None
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if min(self.max_trees, self.patience, self.trees_per_stage) < 1:
-            raise ValueError("max_trees, patience and trees_per_stage must be at least 1")
-        if not 0 < self.learning_rate * self.trees_per_stage <= 1:
-            raise ValueError("learning_rate * trees_per_stage must lie in (0, 1], or a stage overshoots")
+        if min(self.max_trees, self.patience) < 1:
+            raise ValueError("max_trees and patience must be at least 1")
+        if not 0 < self.learning_rate <= 1:
+            raise ValueError("learning_rate must lie in (0, 1], or a round overshoots")
 
 
 @dataclass(frozen=True)
