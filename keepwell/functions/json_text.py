@@ -22,6 +22,9 @@ PLAIN_MEMBER = rf'{SPACE}"[^"\\\x00-\x1f]*+"{SPACE}:{SPACE}{NUMBER}{SPACE}'
 PLAIN_OBJECT = rf"{SPACE}\{{(?:{PLAIN_MEMBER}(?:,{PLAIN_MEMBER})*+|{SPACE})\}}{SPACE}"
 
 MEMBERS = "map<string, string>"
+# By default the parser refuses numbers of over 1,000 digits. Spark cannot lift its other two limits: a text that
+# nests over 1,000 deep, or has a name of over 50,000 characters, counts as unreadable.
+UNLIMITED = dict.fromkeys(["maxNumLen", "maxStringLen"], str(2**31 - 1))
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
@@ -40,12 +43,12 @@ def parse_object(text: Column) -> Column:
         whole = parsed["error"].isNull() & (F.size(items) == 2) & F.map_contains_key(F.get(items, 1), "end")
         return F.when(whole, F.get(items, 0))
 
-    return _bind(F.from_json(wrapped, f"items array<{MEMBERS}>, error string", STRICT), only_item)
+    return _bind(F.from_json(wrapped, f"items array<{MEMBERS}>, error string", STRICT | UNLIMITED), only_item)
 
 
 def nested_object(value: Column) -> Column:
     """The marked members of a member's value, null unless that is an object."""
-    return F.when(value.startswith("{"), F.from_json(value, MEMBERS))
+    return F.when(value.startswith("{"), F.from_json(value, MEMBERS, UNLIMITED))
 
 
 def has_member(members: Column, name: str) -> Column:
@@ -60,8 +63,8 @@ def member(members: Column, name: str) -> Column:
 
 
 def as_number(value: Column) -> Column:
-    """A marked value as a double, null unless it is a JSON number."""
-    return value.try_cast("double")
+    """A marked value as a double, null unless it is a JSON number. The parser puts quotes around an infinite one."""
+    return F.btrim(value, F.lit('"')).try_cast("double")
 
 
 def coerce_number(value: Column) -> Column:
@@ -97,3 +100,11 @@ def names_are_distinct(members: Column) -> Column:
 def all_present(numbers: Column) -> Column:
     """Whether every value of a ``number_map`` could be converted."""
     return F.forall(F.map_values(numbers), lambda number: number.isNotNull())
+
+
+def number_object(numbers: Column) -> Column:
+    """A map of doubles as JSON text. Infinities become numerals too large for a double, where Spark writes strings."""
+    text = F.to_json(numbers)
+    for sign in ("", "-"):
+        text = F.replace(text, F.lit(f':"{sign}Infinity"'), F.lit(f":{sign}1e999"))
+    return text

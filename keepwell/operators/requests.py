@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keepwell.functions import json_text
 from keepwell.functions.cleaning import age_level
 from keepwell.functions.dates import utc_hour
-from keepwell.functions.json_text import NUMBER, PLAIN_OBJECT, SPACE
+from keepwell.functions.json_text import NUMBER, PLAIN_OBJECT, SPACE, UNLIMITED
 from keepwell.operators.frames import evaluate_once
 from keepwell.operators.inputs import input_array, numeric_input_names
 from keepwell.operators.profiles import feature_profile
@@ -25,6 +25,7 @@ DEFAULT_TOP_N = 10
 TOP_N_MEMBER = rf'{SPACE}"top_n"{SPACE}:{SPACE}{NUMBER}{SPACE}'
 FEATURES_MEMBER = rf'{SPACE}"features"{SPACE}:{PLAIN_OBJECT}'
 PLAIN_BODY = rf"\A{SPACE}\{{(?:{TOP_N_MEMBER},)?+{FEATURES_MEMBER}(?:,{TOP_N_MEMBER})?+\}}{SPACE}\z"
+PLAIN_COLUMNS = "features map<string, double>, top_n double"
 
 
 def distinct_requests(requests: DataFrame, endpoint: str | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ def _read_bodies(requests: DataFrame) -> DataFrame:
     A plain body is read directly. Only the others take the several times slower way of ``json_text``.
     """
     body, plain, is_plain, members = map(F.col, ("body", "_plain", "_is_plain", "_members"))
-    directly = F.when(body.rlike(PLAIN_BODY), F.from_json(body, "features map<string, double>, top_n double"))
+    directly = F.when(body.rlike(PLAIN_BODY), F.from_json(body, PLAIN_COLUMNS, UNLIMITED))
     sent = json_text.nested_object(json_text.member(members, "features"))
     top_n = json_text.coerce_number(json_text.member(members, "top_n"))
     return (
@@ -102,7 +103,7 @@ def accepted_requests(requests: DataFrame, endpoint: str | None = None) -> DataF
 def logged_requests(log: DataFrame) -> DataFrame:
     """The single requests of a prediction log with ``features`` as a map; unreadable ones are skipped."""
     text, plain = F.coalesce("features", F.lit("{}")), F.col("_plain")
-    directly = F.when(text.rlike(rf"\A{PLAIN_OBJECT}\z"), F.from_json(text, "map<string, double>"))
+    directly = F.when(text.rlike(rf"\A{PLAIN_OBJECT}\z"), F.from_json(text, "map<string, double>", UNLIMITED))
     carefully = json_text.number_map(json_text.parse_object(text), json_text.as_number)
     singles = (
         log.where(F.col(KEY).isNull())
