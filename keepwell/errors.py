@@ -13,6 +13,10 @@ class MissingInputError(KeepwellError):
     """A table, file or column that a job needs does not exist."""
 
 
+class UnreadableInputError(KeepwellError):
+    """No field of an input column can be read as its type."""
+
+
 class NoModelError(MissingInputError):
     """No complete model has been saved."""
 
@@ -26,4 +30,4 @@ class ModelTooLargeError(KeepwellError):
 
 
 class ConcurrentWriteError(KeepwellError):
-    """Two writers committed the same version of a stored table."""
+    """Another writer got ahead of this one. The table is intact, and holds what the other wrote."""

@@ -56,6 +56,11 @@ def as_day(frame: DataFrame, name: str) -> Column:
     return F.when(is_day(frame, name), day)
 
 
+def as_day_number(frame: DataFrame, name: str) -> Column:
+    """The column as a ``yyyyMMdd`` integer."""
+    return F.year(name) * 10000 + F.month(name) * 100 + F.day(name) if _is_typed(frame, name) else F.col(name)
+
+
 def on_or_after(frame: DataFrame, name: str, day: date) -> Column:
     """Whether the column holds a real day from ``day`` on. The bound is pushed down to the scan."""
     bound = day if _is_typed(frame, name) else day_number(day)

@@ -15,9 +15,8 @@ from keepwell.models.trees import Ensemble, Node
 from keepwell.operators.model_records import MODEL_AGE
 from keepwell.runtime import local_frame
 from keepwell.schemas import AGE_GROUP, AGE_LEVELS, TREE_NODES
+from keepwell.settings import MAX_MODEL_NODES
 
-# About 25 MB in a task's closure. A model of 1,000 trees of depth five has at most 63,000 nodes.
-MAX_NODES = 500_000
 NO_CHILD = -1
 
 
@@ -36,7 +35,7 @@ def newest_entries(meta: DataFrame, count: int | None = None) -> list[Row]:
 class SavedModels:
     """The models that a metadata table and a node table describe."""
 
-    def __init__(self, meta: DataFrame, nodes: DataFrame, max_nodes: int = MAX_NODES):
+    def __init__(self, meta: DataFrame, nodes: DataFrame, max_nodes: int = MAX_MODEL_NODES):
         self.meta = meta
         self.nodes = nodes
         self.max_nodes = max_nodes
@@ -67,7 +66,7 @@ class SavedModels:
         model_ids = [entry.model_id for entry in entries]
         rows = self.nodes.where(F.col("model_id").isin(model_ids)).take(self.max_nodes + 1)
         if len(rows) > self.max_nodes:
-            raise ModelTooLargeError(f"Models {model_ids} have more than {self.max_nodes} nodes")
+            raise ModelTooLargeError(f"Models {model_ids} have more than {self.max_nodes} nodes; see max_model_nodes")
         trees = {model_id: defaultdict(dict) for model_id in model_ids}
         for row in map(Row.asDict, rows):
             trees[row["model_id"]][row["tree_no"]][row["node_no"]] = row

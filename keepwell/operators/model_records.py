@@ -61,6 +61,35 @@ def fold_statistics() -> list[Column]:
     ]
 
 
+def _latest_finite(run_metrics: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Per run, step and one of ``metrics``, the finite value that was recorded last; on a tie, the greatest."""
+    recorded = run_metrics.where(F.col("metric").isin(*metrics) & (F.abs("metric_value") < float("inf")))
+    return latest_per(recorded, ["run_id", "run_name", "metric", "step"], ["logged_at", "metric_value"])
+
+
+def compare_run_settings(run_metrics: DataFrame, run_params: DataFrame) -> DataFrame:
+    """Per kind of run and text of its ``settings``: the runs, their mean loss and AUC, and the rank by that loss.
+
+    A run's figure is the mean of its holdout or fold values, and runs without a loss are left out.
+    """
+    figures = {name: (f"val_{name}", f"fold_{name}") for name in ("logloss", "auc")}
+    pairs = F.sort_array(F.collect_set(F.struct("param", "param_value")))
+    text = F.array_join(F.transform(pairs, lambda pair: F.concat_ws("=", pair["param"], pair["param_value"])), ";")
+    means = (F.avg(F.when(F.col("metric").isin(*own), F.col("metric_value"))).alias(n) for n, own in figures.items())
+    best_first = Window.partitionBy("run_name").orderBy(comparable("mean_logloss"), "settings")
+    return (
+        _latest_finite(run_metrics, [metric for own in figures.values() for metric in own])
+        .groupBy("run_id", "run_name")
+        .agg(*means)
+        .where(F.isnotnull("logloss"))
+        .join(run_params.groupBy("run_id").agg(text.alias("settings")), "run_id", "left")
+        .fillna("", "settings")
+        .groupBy("run_name", "settings")
+        .agg(F.count("*").alias("runs"), *(F.avg(name).alias(f"mean_{name}") for name in figures))
+        .withColumn("loss_rank", F.row_number().over(best_first))
+    )
+
+
 def cv_summary(run_metrics: DataFrame, folds: int = 5) -> DataFrame:
     """One row per recorded cross-validation run, with the change in mean AUC since the last complete one.
 
@@ -68,11 +97,8 @@ def cv_summary(run_metrics: DataFrame, folds: int = 5) -> DataFrame:
     """
     value = F.col("metric_value")
     metrics = ("fold_logloss", "fold_auc")
-    recorded = run_metrics.where(
-        (F.col("run_name") == "cv") & F.col("metric").isin(*metrics) & (F.abs(value) < float("inf"))
-    )
     runs = (
-        latest_per(recorded, ["run_id", "metric", "step"], ["logged_at", "metric_value"])
+        _latest_finite(run_metrics.where(F.col("run_name") == "cv"), metrics)
         .withColumns({metric: F.when(F.col("metric") == metric, value) for metric in metrics})
         .groupBy("run_id")
         .agg(

@@ -4,16 +4,16 @@ Both steps are aggregates with a map-side part, so an account with a large share
 one row per day before the first shuffle.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from keepwell.functions.dates import is_day
-from keepwell.operators.frames import Reader, latest_per, parse_dates
+from keepwell.operators.frames import Reader, parse_dates
 from keepwell.operators.ranking import with_row_number
-from keepwell.schemas import KEY
+from keepwell.schemas import DATE, KEY, LONG, schema
 
 PAID_ON = "transaction_date"
 EXPIRES_ON = "membership_expire_date"
@@ -25,6 +25,9 @@ LAST_PAYMENT_COLUMNS = (
     "actual_amount_paid",
     "has_discount",
 )
+SUMMED_COLUMNS = ("is_cancel", "is_auto_renew", "actual_amount_paid")
+# What must be stored beside the payment features to update them without the ledger.
+CARRIED = schema(_renewals=LONG, _renewal_flags=LONG, _amounts=LONG, _first_day=DATE, _last_day=DATE)
 
 
 def payment_faults(payments: DataFrame) -> dict[str, Column]:
@@ -50,8 +53,6 @@ def valid_transactions(payments: DataFrame) -> DataFrame:
 
 def dedup_transactions(payments: DataFrame) -> DataFrame:
     """The payment filed last, by its unique ``src_seq``, for each subscriber and day: it corrects the others."""
-    if not isinstance(payments.schema["src_seq"].dataType, NumericType):
-        return latest_per(payments, LEDGER_KEY, ["src_seq"])
     # Picking column by column keeps the buffers fixed-width, so Spark hashes the rows instead of sorting them.
     last = (F.max_by(name, "src_seq").alias(name) for name in payments.columns if name not in LEDGER_KEY)
     return payments.groupBy(*LEDGER_KEY).agg(*last).select(*payments.columns)
@@ -117,6 +118,46 @@ def ledger_features(ledger: DataFrame, cutoff: date) -> DataFrame:
     return transaction_tenure(transaction_summary(ledger), cutoff)
 
 
+def updated_features(stored: DataFrame, changed: DataFrame, replaced: Column, cutoff: date) -> DataFrame:
+    """The ``stored`` payment features and their ``CARRIED`` columns after some ledger rows have ``changed``.
+
+    ``replaced`` is a struct of the ``SUMMED_COLUMNS`` that a changed row had before, and null for a new row.
+    """
+
+    def gain(name: str, value: Callable[[Column], Column]) -> Column:
+        return value(F.col(name)).cast("bigint") - value(replaced[name]).cast("bigint")
+
+    gains = {
+        "cancel_count": gain("is_cancel", F.zeroifnull),
+        "total_paid": gain("actual_amount_paid", F.zeroifnull),
+        "trans_count": replaced.isNull().cast("bigint"),
+        "_renewals": gain("is_auto_renew", F.zeroifnull),
+        "_renewal_flags": gain("is_auto_renew", F.isnotnull),
+        "_amounts": gain("actual_amount_paid", F.isnotnull),
+    }
+    lasts = {f"last_{name}": F.col(name) for name in LAST_PAYMENT_COLUMNS}
+    own = {**gains, **lasts, "_first_day": F.col(PAID_ON), "_last_day": F.col(PAID_ON), "_is_new": F.lit(1)}
+    rows = changed.withColumns(own).select(KEY, *own)
+    recency = 2 * F.unix_date("_last_day") + F.col("_is_new")
+    return (
+        rows.union(stored.withColumn("_is_new", F.lit(0)).select(*rows.columns))
+        .groupBy(KEY)
+        .agg(
+            *(F.sum(name).alias(name) for name in gains),
+            *(F.max_by(name, recency).alias(name) for name in lasts),
+            F.min("_first_day").alias("_first_day"),
+            F.max("_last_day").alias("_last_day"),
+        )
+        .withColumns(
+            {
+                "avg_auto_renew_rate": F.try_divide("_renewals", "_renewal_flags"),
+                "avg_paid": F.try_divide("total_paid", "_amounts"),
+                "trans_tenure_days": F.datediff(F.lit(cutoff), "_first_day"),
+            }
+        )
+    )
+
+
 def transaction_features(payments: DataFrame, cutoff: date) -> DataFrame:
     """The eleven payment features of every subscriber with a valid raw payment."""
     return ledger_features(clean_transactions(payments), cutoff)

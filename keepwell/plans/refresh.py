@@ -1,7 +1,7 @@
 """Jobs that merge loaded deliveries into the current tables, touching only the subscribers they name.
 
-Each table starts once from the raw export. From then on it follows the table before it and applies only the
-versions that it lacks, so any job here can be stopped and rerun without counting a file twice::
+Each table starts once per build from the raw export. From then on it follows the table before it and applies only
+the versions that it lacks, so any job here can be stopped and rerun without counting a file twice::
 
     delivered labels   -> labels ----------------------+
     delivered members  -> members ---------------------+-> features -> scores
@@ -12,18 +12,24 @@ versions that it lacks, so any job here can be stopped and rerun without countin
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepwell.errors import KeepwellError
+from keepwell.functions.dates import as_day_number
+from keepwell.models.node_table import SavedModels
 from keepwell.models.scoring import score
 from keepwell.models.trees import Ensemble
 from keepwell.operators.deliveries import ARRIVAL_ORDER
 from keepwell.operators.features import check_row_count, join_feature_blocks
 from keepwell.operators.frames import fill_numeric, restrict_to_users, union_all
 from keepwell.operators.members import member_features
-from keepwell.operators.payments import clean_transactions, discounts, ledger_features, valid_transactions
+from keepwell.operators.payments import clean_transactions
+from keepwell.operators.sampling import IN_SAMPLE
 from keepwell.operators.usage import merge_usage_partials, usage_features
-from keepwell.plans.ingest import distribute_lines
+from keepwell.plans.ingest import distribute_lines, load_deliveries
+from keepwell.plans.ledger import PaymentBook
+from keepwell.plans.scoring import export_scores
 from keepwell.runtime import concurrently, materialize
 from keepwell.schemas import KEY, LABEL, PROBABILITY
-from keepwell.settings import FeatureDates
+from keepwell.settings import FeatureDates, utc_instant
 from keepwell.sources.raw import RawTables
 from keepwell.sources.tables import ABSENT
 from keepwell.sources.workspace import Workspace
@@ -38,6 +44,7 @@ class Refresher:
         self.spark = workspace.spark
         self.delivered = workspace.delivered
         self.current = workspace.current
+        self.book = PaymentBook(self.current.ledger, self.current.payment_features, dates.cutoff)
 
     def merge_labels(self) -> None:
         """Upsert delivered labels; the one that arrived last wins, and any other than 0 or 1 is set aside."""
@@ -46,25 +53,20 @@ class Refresher:
         self.delivered.refused_labels.follow(
             rows, lambda new: new.where(~_is_label()).withColumn("reason", F.lit("bad_label"))
         )
-        labels.follow(rows, lambda new: labels.latest_with(new.where(_is_label()), ARRIVAL_ORDER))
+        labels.follow(rows, lambda new: labels.latest_with(self._unexported(new).where(_is_label()), ARRIVAL_ORDER))
 
     def merge_members(self) -> None:
         """Upsert delivered member records; the one that arrived last replaces the stored row whole."""
-        members = self.current.members
+        members, rows = self.current.members, self.delivered.rows["members"]
         self._start_members()
-        members.follow(self.delivered.rows["members"], lambda new: members.latest_with(new, ARRIVAL_ORDER))
+        members.follow(rows, lambda new: members.latest_with(self._unexported(new), ARRIVAL_ORDER))
 
     def merge_payments(self) -> None:
-        """Upsert valid delivered payments by subscriber and day, and recompute those subscribers' features."""
-        ledger = self.current.ledger
+        """Upsert valid delivered payments by subscriber and day, and update those subscribers' features."""
+        book, rows = self.book, self.delivered.rows["payments"]
         self._start_payments()
-        ledger.follow(
-            self.delivered.rows["payments"],
-            lambda new: ledger.latest_with(discounts(valid_transactions(new)), ARRIVAL_ORDER),
-        )
-        self.current.payment_features.follow(
-            ledger, lambda changed: ledger_features(restrict_to_users(ledger.read(), changed), self.dates.cutoff)
-        )
+        book.ledger.follow(rows, lambda new: book.changes(self._unexported(new), ARRIVAL_ORDER))
+        book.catch_up()
 
     def merge_usage(self) -> None:
         """Add delivered usage to the stored totals, without reading the old log again."""
@@ -72,7 +74,7 @@ class Refresher:
         self._start_usage()
 
         def with_stored_totals(new: DataFrame) -> DataFrame:
-            added = usage_features(new, self.dates)
+            added = usage_features(self._unexported(new), self.dates)
             return merge_usage_partials(added, restrict_to_users(totals.read(), added))
 
         totals.follow(self.delivered.rows["user_logs"], with_stored_totals)
@@ -91,45 +93,60 @@ class Refresher:
         """
         features = self.current.features
         self.start_features()
+        if IN_SAMPLE in features.schema.names:
+            raise KeepwellError("Features that were built with a usage sample cannot be refreshed; build them whole")
         distribute_lines(self.delivered)
         concurrently(self.spark, [self.merge_labels, self.merge_members, self.merge_payments, self.merge_usage])
 
         sources = self.delivered.rows.values()
         reached, target = features.version, self.delivered.lines.version
         if reached < target:
-            touched = materialize(union_all(table.read(after=reached).select(KEY) for table in sources).distinct())
+            named = union_all(self._unexported(table.read(after=reached)).select(KEY) for table in sources)
+            touched = materialize(named.distinct())
             rows = materialize(self._feature_rows(touched))
             untouched = features.read().select(KEY).join(touched, KEY, "left_anti")
             check_row_count(self.current.labels.read(), untouched.unionByName(rows.select(KEY)))
             features.commit(rows, target)
 
     def refresh_scores(self, model: Ensemble) -> None:
-        """Refresh the features, and rescore the rows that were rebuilt. Each keeps its ``old_probability``."""
+        """Refresh the features, and rescore the rows that were rebuilt. Each names its model.
+
+        A rescored row keeps its ``old_probability``.
+        """
         features, scores = self.current.features, self.current.scores
+
+        def scored(rows: DataFrame) -> DataFrame:
+            return score(rows, model).withColumn("model_id", F.lit(model.model_id).cast("bigint"))
+
         self.start_features()
         if scores.version == ABSENT:
-            scores.commit(score(features.read(), model), features.version)
+            scores.commit(scored(features.read()), features.version)
         self.refresh_features()
 
         def rescored(changed: DataFrame) -> DataFrame:
             before = restrict_to_users(scores.read(), changed).select(KEY, F.col(PROBABILITY).alias("old_probability"))
-            return score(changed, model).join(before, KEY, "left")
+            return scored(changed).join(before, KEY, "left")
 
         scores.follow(features, rescored)
 
+    def _unexported(self, delivered: DataFrame) -> DataFrame:
+        """The delivered rows that the raw export does not hold already."""
+        exported_at = self.raw.layout.exported_at
+        return delivered.where(F.col("arrived_at") > F.lit(utc_instant(exported_at))) if exported_at else delivered
+
     def _start_labels(self) -> None:
         if self.current.labels.version == ABSENT:
             self.current.labels.start_from(self.raw.read("train_labels"))
 
     def _start_members(self) -> None:
         if self.current.members.version == ABSENT:
-            self.current.members.start_from(self.raw.read("members"))
+            members, day = self.raw.read("members"), "registration_init_time"
+            self.current.members.start_from(members.withColumn(day, as_day_number(members, day)))
 
     def _start_payments(self) -> None:
-        ledger, features = self.current.ledger, self.current.payment_features
-        if features.version == ABSENT:
-            ledger.start_from(clean_transactions(self.raw.read("payments")).drop("src_seq"))
-            features.start_from(ledger_features(ledger.read(), self.dates.cutoff))
+        if self.book.ledger.version == ABSENT:
+            self.book.ledger.start_from(clean_transactions(self.raw.read("payments")).drop("src_seq"))
+        self.book.catch_up()
 
     def _start_usage(self) -> None:
         if self.current.usage_features.version == ABSENT:
@@ -146,5 +163,15 @@ class Refresher:
         return fill_numeric(join_feature_blocks(labels, member_features(members, self.dates.cutoff), payments, usage))
 
 
+def refresh_score_publish(
+    raw: RawTables, workspace: Workspace, saved: SavedModels, dates: FeatureDates = FeatureDates()
+) -> None:
+    """Apply all new deliveries to the feature table, score everybody from it, and publish both at their paths."""
+    load_deliveries(raw.read("raw_files"), workspace)
+    Refresher(raw, workspace, dates).refresh_features()
+    export_scores(workspace, saved)
+    workspace.publish_features()
+
+
 def _is_label() -> Column:
     return F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False))

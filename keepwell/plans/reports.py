@@ -80,7 +80,12 @@ class Reports:
 
     def cv_summary(self) -> DataFrame:
         """Each cross-validation run, and the drift of its mean AUC."""
-        return model_records.cv_summary(self.workspace.runs.read())
+        return model_records.cv_summary(self.workspace.runs.metrics.read())
+
+    def run_settings(self) -> DataFrame:
+        """The settings of the recorded runs, ranked by their mean loss."""
+        runs = self.workspace.runs
+        return model_records.compare_run_settings(runs.metrics.read(), runs.params.read())
 
     def model_info(self) -> DataFrame:
         """The metadata of the newest model of each name."""

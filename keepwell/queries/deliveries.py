@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from keepwell.functions.probability import is_flagged
 from keepwell.operators.deliveries import audit_lines, number_arrivals, split_deliveries
+from keepwell.plans import refresh
+from keepwell.plans.features import build_feature_table
 from keepwell.plans.ingest import load_deliveries
 from keepwell.plans.refresh import Refresher
+from keepwell.plans.scoring import export_scores
 from keepwell.schemas import FEATURE_SOURCES, KEY, LABEL, MEMBERS, PREDICTION, PROBABILITY, file_schema
 from keepwell.sources.raw import RawTables
 from keepwell.sources.tables import INITIAL, VERSION
@@ -96,3 +99,14 @@ def rescore_touched_subscribers(spark: SparkSession, data_dir: str) -> DataFrame
         F.col(PREDICTION).alias("new_prediction"),
         ((F.col(PREDICTION) == 1) & ~flagged_before).alias("newly_flagged"),
     )
+
+
+def refresh_score_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish features and scores, apply all deliveries, publish again, and pair what then lies at the two paths."""
+    raw, workspace = RawTables(spark, data_dir), Workspace.scratch(spark)
+    saved = raw.models()
+    build_feature_table(raw, workspace)
+    export_scores(workspace, saved)
+    refresh.refresh_score_publish(raw, workspace, saved)
+    paired = spark.read.parquet(workspace.table("features").location()).join(workspace.read_scores_csv(), KEY, "full")
+    return paired.select(KEY, LABEL, "bd", "trans_count", "total_secs_sum", "model_id", PROBABILITY, PREDICTION)

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of ``deliveries``."""
 
 from keepwell.queries.features_sql import day, feature_table, member_block, payment_block, usage_block
-from keepwell.queries.scoring_sql import BATCH_SCORES, newest_scores
+from keepwell.queries.scoring_sql import BATCH_SCORES, newest_model, newest_scores
 from keepwell.schemas import DOUBLE, FEATURE_SOURCES, INT, file_schema
 
 
@@ -101,3 +101,8 @@ SELECT msno, earlier.churn_probability AS old_probability, later.churn_probabili
        later.churn_prediction > coalesce(earlier.churn_prediction, 0) AS newly_flagged
 FROM ({newest_scores(f"FROM ({REFRESHED_FEATURES}) WHERE touched")}) later
      LEFT JOIN ({BATCH_SCORES}) earlier USING (msno)"""
+
+PUBLISHED_SCORES = f"""
+SELECT msno, is_churn, bd, trans_count, total_secs_sum, (SELECT model_id FROM {newest_model()}) AS model_id,
+       churn_probability, churn_prediction
+FROM ({MERGED_FEATURE_TABLE}) JOIN ({newest_scores(MERGED_FEATURE_TABLE)}) USING (msno)"""

@@ -1,13 +1,17 @@
 """How well the saved models do on today's labels, and what their training recorded."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepwell.models import evaluation
 from keepwell.models.scoring import score
 from keepwell.operators import metrics, model_records
 from keepwell.queries.features import feature_rows
-from keepwell.queries.scoring import features_and_model
+from keepwell.queries.scoring import RUN_TIME, features_and_model
 from keepwell.sources.raw import RawTables
+from keepwell.sources.workspace import Workspace
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +72,23 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded cross-validation run, and the drift of its mean AUC since the run before."""
     return model_records.cv_summary(RawTables(spark, data_dir).read("run_metrics"))
+
+
+def compare_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settings of the recorded training and cross-validation runs, ranked by their mean loss."""
+    return model_records.compare_run_settings(*RawTables(spark, data_dir).read_all("run_metrics", "run_params"))
+
+
+def log_run_metrics(
+    spark: SparkSession, data_dir: str, run_id: str = "run-20170501", logged_at: datetime = RUN_TIME
+) -> DataFrame:
+    """Record the current model's quality on today's labels, and its parameters, in copies of the run tables."""
+    raw, runs = RawTables(spark, data_dir), Workspace.scratch(spark).runs
+    runs.start_from(*raw.read_all("run_metrics", "run_params"))
+    features, model = features_and_model(spark, data_dir)
+    figures = metrics.score_metrics(score(features, model)).select("log_loss", "auc").first().asDict()
+    own_run = raw.read("model_meta").where(F.col("model_id") == model.model_id)
+    params = runs.params.read().join(own_run, "run_id", "left_semi").select("param", "param_value").distinct()
+    steps = [(0, {**figures, "num_trees": len(model.trees)})]
+    runs.log_run_metrics(run_id, "evaluate", dict(params.collect()), steps, logged_at)
+    return runs.read()

@@ -109,3 +109,34 @@ changes AS (
               END AS auc_change
     FROM runs)
 SELECT run_id, finished_at, complete, round_even(COLUMNS(* EXCLUDE (run_id, finished_at, complete)), 4) FROM changes"""
+
+RANKED_SETTINGS = """
+WITH latest AS (
+    FROM run_metrics WHERE isfinite(metric_value)
+    QUALIFY row_number() OVER (PARTITION BY run_id, run_name, metric, step
+                               ORDER BY logged_at DESC, metric_value DESC) = 1),
+runs AS (
+    SELECT run_id, run_name, avg(metric_value) FILTER (metric IN ('val_logloss', 'fold_logloss')) AS loss,
+           avg(metric_value) FILTER (metric IN ('val_auc', 'fold_auc')) AS auc
+    FROM latest GROUP BY ALL),
+texts AS (
+    SELECT run_id, string_agg(param || '=' || param_value, ';' ORDER BY param) AS text
+    FROM (SELECT DISTINCT * FROM run_params) GROUP BY run_id)
+SELECT *, CAST(row_number() OVER (PARTITION BY run_name ORDER BY round(mean_logloss, 12), settings) AS INT) AS loss_rank
+FROM (SELECT run_name, coalesce(text, '') AS settings, count(*) AS runs, avg(loss) AS mean_logloss, avg(auc) AS mean_auc
+      FROM runs LEFT JOIN texts USING (run_id) WHERE loss IS NOT NULL GROUP BY ALL)"""
+
+RECORDED_RUNS = f"""
+WITH figures AS (
+    SELECT unnest(['log_loss', 'auc', 'num_trees']) AS name, unnest([({LOG_LOSS}), ({ROC_AUC}), num_trees]) AS figure
+    FROM {newest_model()})
+SELECT 'metric' AS kind, run_id, run_name, metric AS name, step, metric_value, NULL::VARCHAR AS param_value, logged_at
+FROM run_metrics
+UNION ALL
+SELECT 'metric', 'run-20170501', 'evaluate', name, 0, figure, NULL, TIMESTAMPTZ '2017-05-01 00:00:00+00'
+FROM figures WHERE figure IS NOT NULL
+UNION ALL
+SELECT 'param', run_id, NULL, param, NULL, NULL, param_value, NULL FROM run_params
+UNION ALL
+SELECT DISTINCT 'param', 'run-20170501', NULL, param, NULL, NULL, param_value, NULL
+FROM run_params SEMI JOIN {newest_model()} USING (run_id)"""

@@ -30,13 +30,13 @@ def features_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, E
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored feature table with the current model and export the scores as CSV."""
-    return export_scores(workspace_with_features(spark, data_dir), RawTables(spark, data_dir).models())
+    return export_scores(workspace_with_features(spark, data_dir), RawTables(spark, data_dir).models()).drop("model_id")
 
 
 def score_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the list of subscribers to be scored, labelled or not, and export the scores as CSV."""
     raw = RawTables(spark, data_dir)
-    return export_submission(raw, Workspace.scratch(spark), raw.models())
+    return export_submission(raw, Workspace.scratch(spark), raw.models()).drop("model_id")
 
 
 def log_batch_predictions(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

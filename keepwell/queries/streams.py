@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keepwell.operators.deliveries import daily_deliveries
+from keepwell.plans.scoring import log_batch_run
+from keepwell.queries.scoring import RUN_TIME, workspace_with_features
 from keepwell.sources.raw import RawTables
 from keepwell.sources.workspace import Workspace
 from keepwell.streaming import features, monitoring, serving
@@ -16,6 +18,19 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.request_outcomes(workspace)
 
 
+def log_batch_while_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a batch run to a copy of the prediction log while streamed requests are logged there; returns the log."""
+    raw, workspace = RawTables(spark, data_dir), workspace_with_features(spark, data_dir)
+    workspace.models.start_from(raw.models())
+    workspace.predictions.start_from(raw.read("prediction_log"))
+    stream = serving.score_stream(raw.stream("api_requests"), workspace)
+    try:
+        log_batch_run(workspace, workspace.models.saved(), RUN_TIME)
+    finally:
+        stream.awaitTermination()
+    return workspace.predictions.with_origins()
+
+
 def explain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer streamed explanation requests with the current model, each once."""
     raw, workspace = RawTables(spark, data_dir), Workspace.scratch(spark)

@@ -87,6 +87,7 @@ MODEL_NODES = schema(schema(model_id=LONG), TREE_NODES)
 RUN_METRICS = schema(
     run_id=STRING, run_name=STRING, metric=STRING, step=INT, metric_value=DOUBLE, logged_at=TIMESTAMP
 )
+RUN_PARAMS = schema(run_id=STRING, param=STRING, param_value=STRING)
 
 TABLES = {
     "train_labels": LABELS,
@@ -100,10 +101,13 @@ TABLES = {
     "model_meta": MODEL_META,
     "model_nodes": MODEL_NODES,
     "run_metrics": RUN_METRICS,
+    "run_params": RUN_PARAMS,
 }
 
 # The four tables that features are built from, and that delivered files add to.
 FEATURE_SOURCES = ("train_labels", "members", "payments", "user_logs")
+EXPORTS = (*FEATURE_SOURCES, "sample_submission")
+DAY_COLUMNS = ("registration_init_time", "transaction_date", "membership_expire_date", "log_date")
 
 LEDGER = schema(
     PAYMENTS, transaction_date=DATE, membership_expire_date=DATE, discount_amount=LONG, has_discount=INT
@@ -132,6 +136,7 @@ USAGE_FEATURES = schema(
 )
 FEATURES = schema(LABELS, MEMBER_FEATURES, PAYMENT_FEATURES, USAGE_FEATURES)
 SCORES = schema(msno=STRING, churn_probability=DOUBLE, churn_prediction=INT)
+STORED_SCORES = schema(SCORES, model_id=LONG)
 
 
 def file_schema(table: str) -> StructType:

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from keepwell.errors import MissingInputError, SettingsError
 
 DEFAULT_SEED = 42
+# About 25 MB in a task's closure. A model of 1,000 trees of depth five has at most 63,000 nodes.
+MAX_MODEL_NODES = 500_000
+
+
+def utc_instant(text: str) -> datetime:
+    """An ISO 8601 instant; one without an offset is taken as UTC."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
 @dataclass(frozen=True)
@@ -75,7 +83,8 @@ class RawLayout:
     ``stored_names`` gives the name that a column has in the files where that differs, as in
     ``{"log_date": "date"}``. ``extra_columns`` declares further member or label columns, as in
     ``{"members": "devices int"}``; a build passes them through, and the numeric ones become model inputs.
-    Set ``multiline`` only if quoted CSV fields hold line breaks: such files cannot be split among tasks.
+    Name a table in ``multiline`` only if its quoted CSV fields hold line breaks: its files cannot then be split among
+    tasks. Files delivered up to the instant ``exported_at`` are part of these tables and are not merged again.
     """
 
     folder: str
@@ -83,11 +92,16 @@ class RawLayout:
     files: Mapping[str, str] = field(default_factory=dict)
     stored_names: Mapping[str, str] = field(default_factory=dict)
     extra_columns: Mapping[str, str] = field(default_factory=dict)
-    multiline: bool = False
+    multiline: Collection[str] = ()
+    exported_at: str | None = None
 
     def __post_init__(self) -> None:
         if self.format not in ("parquet", "csv"):
             raise ValueError(f"format must be 'parquet' or 'csv', not {self.format!r}")
+        if isinstance(self.multiline, bool | str):
+            raise ValueError("multiline must be a list of table names")
+        if self.exported_at is not None:
+            utc_instant(self.exported_at)
 
     def path(self, table: str) -> str:
         """The location of one raw table."""
@@ -97,13 +111,19 @@ class RawLayout:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything a job needs: its inputs, the folder for its outputs, its parameters and ``spark`` properties."""
+    """Everything a job needs: its inputs, the folder for its outputs, its parameters and ``spark`` properties.
+
+    ``published`` moves outputs such as ``features`` or ``scores`` out of the workspace, each to a path of its own.
+    Models of more than ``max_model_nodes`` nodes, which every executor would have to hold, are not saved or loaded.
+    """
 
     raw: RawLayout
     workspace: str
     dates: FeatureDates = FeatureDates()
     boosting: BoostingParams = BoostingParams()
     usage_sample: UsageSample | None = None
+    published: Mapping[str, str] = field(default_factory=dict)
+    max_model_nodes: int = MAX_MODEL_NODES
     spark: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod

@@ -2,34 +2,37 @@
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
-from keepwell.errors import MissingInputError
+from keepwell.errors import KeepwellError, MissingInputError
 from keepwell.functions.csv_text import BYTE_ORDER_MARK
+from keepwell.operators.exports import FILLED
 from keepwell.operators.frames import union_all
-from keepwell.schemas import STRING
+from keepwell.operators.ranking import row_in_task
+from keepwell.runtime import local_frame
+from keepwell.schemas import LONG, STRING, schema
 from keepwell.sources import files
 
 # RFC 4180: a quote inside a field is doubled, and padding belongs to the field.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-HEADER_READERS = 16
+ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# A row's position is one number, with so many bits for its file, its split of the file and its row in the task.
+FILE_BITS, SPLIT_BITS, ROW_BITS = 19, 16, 28
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The non-empty files under ``path``, grouped by their column names. Only first lines are read."""
-    paths = [unquote(uri) for uri in spark.read.text(path).inputFiles()]
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        lines = pool.map(partial(files.first_line, spark), paths)
+    """The URIs of the non-empty files under ``path``, grouped by their column names. Only first lines are read."""
+    listed = spark.read.format("binaryFile").load(path).where("length > 0").select("_metadata.file_path")
+    uris = sorted(uri for (uri,) in listed.collect())
+    lines = files.first_lines(spark, list(map(unquote, uris))) if uris else []
     groups = defaultdict(list)
-    for file, line in zip(paths, lines):
-        if line is not None:
+    for file, line in zip(uris, lines, strict=True):
+        if line:
             header = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
             groups[tuple(header)].append(file)
     if not groups:
@@ -42,37 +45,68 @@ def csv_columns(spark: SparkSession, path: str) -> list[str]:
     return list(dict.fromkeys(name for header in _files_by_header(spark, path) for name in header))
 
 
-def _as_type(text: Column, kind: DataType) -> Column:
+def _as_type(text: Column, kind: DataType, iso_day: bool) -> Column:
     """A field as ``kind``. An integer may end in ``.0``, as pandas writes all those of a column that has gaps."""
     if not isinstance(kind, IntegralType):
         return text.try_cast(kind)
-    return F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text).try_cast(kind)
+    digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2))
+    if iso_day:
+        digits = digits.when(text.contains("-") & text.rlike(ISO_DAY), F.replace(text, F.lit("-")))
+    return digits.otherwise(text).try_cast(kind)
+
+
+def _with_position(lines: DataFrame, name: str, all_uris: Sequence[str]) -> DataFrame:
+    """Add a number that sorts rows by file name and line, however the files are split into tasks."""
+    if len(all_uris) > 1 << FILE_BITS:
+        raise KeepwellError(f"The order of more than {1 << FILE_BITS} CSV files cannot be kept")
+    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
+    last_split = (1 << SPLIT_BITS) - 1
+    # All splits of a file but the last are equally long.
+    split = F.when(start + length == F.col("_metadata.file_size"), last_split).when(
+        start / length < last_split, F.floor(start / length)
+    )
+    placed = lines.withColumns({"_file": F.col("_metadata.file_path"), "_split": split, "_row": row_in_task()})
+    ranks = ({"_file": uri, "_rank": rank} for rank, uri in enumerate(sorted(all_uris)))
+    known = F.broadcast(local_frame(lines.sparkSession, ranks, schema(_file=STRING, _rank=LONG)))
+    position = F.expr(f"if(_row < {1 << ROW_BITS}, ((_rank << {SPLIT_BITS}) + _split << {ROW_BITS}) + _row, NULL)")
+    failure = F.raise_error("A CSV row cannot be placed; keep spark.sql.files.maxPartitionBytes between 16m and 1g")
+    return placed.join(known, "_file", "left").withColumn(name, F.coalesce(position, failure))
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, order_column: str | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: StructType,
+    order_column: str | None = None,
+    multiline: bool = False,
+    iso_days: Collection[str] = (),
+    with_filled: bool = False,
 ) -> DataFrame:
-    """The ``schema`` columns of the CSV files under ``path``; empty and unreadable fields are null.
+    """The ``columns`` of the CSV files under ``path``; empty and unreadable fields are null.
 
     Spark binds a CSV schema by position, so files are grouped by header and each group is bound by name.
-    ``order_column`` adds a value that sorts rows by file name and line, however the files are split into tasks.
+    ``order_column`` adds a number that sorts rows by file name and line. The columns ``iso_days`` read
+    ``yyyy-MM-dd`` as ``yyyyMMdd``. ``with_filled`` adds ``FILLED``, which tells empty fields from unreadable ones.
     """
+    groups = _files_by_header(spark, path)
 
-    def read_group(header: Sequence[str], paths: list[str]) -> DataFrame:
-        if absent := [name for name in schema.names if name not in header]:
+    def read_group(header: Sequence[str], uris: list[str]) -> DataFrame:
+        paths = list(map(unquote, uris))
+        if absent := [name for name in columns.names if name not in header]:
             raise MissingInputError(f"{paths[0]} lacks the columns {absent}")
-        names = (name if name in schema.names else f"_unused_{place}" for place, name in enumerate(header))
+        names = (name if name in columns.names else f"_unused_{place}" for place, name in enumerate(header))
         as_text = StructType([StructField(name, STRING) for name in names])
         lines = spark.read.options(**DIALECT, multiLine=multiline).csv(list(map(files.literal_path, paths)), as_text)
-        columns = [_as_type(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema]
-        if order_column:
-            position = F.struct(
-                "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
-            )
-            columns.insert(0, position.alias(order_column))
-        return lines.select(*columns)
-
-    return union_all(read_group(header, paths) for header, paths in _files_by_header(spark, path).items())
+        fields = {name: F.col(f"`{name}`") for name in columns.names}
+        chosen = [_as_type(fields[f.name], f.dataType, f.name in iso_days).alias(f.name) for f in columns]
+        if with_filled:
+            chosen.append(F.struct(*(field.isNotNull().alias(name) for name, field in fields.items())).alias(FILLED))
+        if order_column is None:
+            return lines.select(*chosen)
+        everything = [file for group in groups.values() for file in group]
+        return _with_position(lines, order_column, everything).select(order_column, *chosen)
+
+    return union_all(read_group(header, uris) for header, uris in groups.items())
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

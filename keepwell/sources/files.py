@@ -1,9 +1,14 @@
-"""Read-only access to whatever file system Spark is configured for: local, HDFS or an object store."""
+"""Whatever file system Spark is configured for: local, HDFS or an object store. Nothing here deletes."""
 
 import re
+from itertools import islice
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from keepwell.errors import ConcurrentWriteError
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -16,9 +21,13 @@ def literal_path(path: str) -> str:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob."""
+    """The paths that match a glob. They cross from the JVM as one text, however many they are."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    hadoop, found = spark._jvm.org.apache.hadoop, file_system.globStatus(location)
+    if not found:
+        return []
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(hadoop.fs.FileUtil.stat2Paths(found))
+    return paths.mkString("\0").split("\0")
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -27,15 +36,48 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a UTF-8 file, which may be compressed; None if it is empty."""
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was written, in milliseconds; None if there is none."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else None
+
+
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists. Of several callers at once, one is told that it did.
+
+    That holds on local disks, on HDFS, and on object stores with conditional writes.
+    """
     file_system, location = _locate(spark, path)
-    jvm = spark._jvm
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
-    stream = file_system.open(location)
     try:
-        if codec:
-            stream = codec.createInputStream(stream)
-        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-    finally:
-        stream.close()
+        if file_system.getUri().getScheme() == "file":
+            # Hadoop's local file system looks first and creates afterwards, which lets two callers through.
+            file_system.mkdirs(location.getParent())
+            Path(file_system.makeQualified(location).toUri().getPath()).touch(exist_ok=False)
+        else:
+            file_system.create(location, False).close()
+    except (FileExistsError, Py4JJavaError):
+        if file_system.exists(location):
+            return False
+        raise
+    return True
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not in use."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise ConcurrentWriteError(f"{path} could not become {new_path}; is another job writing there?")
+
+
+def first_lines(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The first line of each UTF-8 file, which may be compressed but not of zero bytes. Each is read by a task."""
+    escaped = (re.sub(r"[\\,]", r"\\\g<0>", literal_path(path)) for path in paths)
+    whole_files = {
+        "mapreduce.input.fileinputformat.inputdir": ",".join(escaped),
+        "mapreduce.input.fileinputformat.split.minsize": str(1 << 62),
+        # Listing with several threads would lose the order of the paths.
+        "mapreduce.input.fileinputformat.list-status.num-threads": "1",
+    }
+    classes = (f"org.apache.hadoop.{name}" for name in ("mapred.TextInputFormat", "io.LongWritable", "io.Text"))
+    lines = spark.sparkContext.hadoopRDD(*classes, conf=whole_files, batchSize=1)
+    return lines.mapPartitions(lambda numbered: [line for _, line in islice(numbered, 1)] or [""]).collect()

@@ -1,39 +1,44 @@
 """Saved models, and the record of the runs that made them."""
 
-import json
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepwell.errors import ModelTooLargeError
 from keepwell.models.node_table import SavedModels, to_node_table
 from keepwell.models.trees import Ensemble
 from keepwell.operators.model_records import as_reported, feature_importance
-from keepwell.runtime import local_frame
-from keepwell.schemas import INT, LONG, MODEL_META, MODEL_NODES, RUN_METRICS, STRING, schema
-from keepwell.settings import BoostingParams
+from keepwell.runtime import local_frame, materialize
+from keepwell.schemas import INT, LONG, MODEL_META, MODEL_NODES, RUN_METRICS, RUN_PARAMS, STRING, schema
+from keepwell.settings import MAX_MODEL_NODES
 from keepwell.sources.tables import AppendTable
 
 IMPORTANCE = schema(model_id=LONG, importance_rank=INT, feature=STRING, split_count=LONG)
 
 
 class ModelStore:
-    """Every model ever published: its ``nodes``, its most used inputs and its ``meta`` row."""
+    """Every model ever published: its ``nodes``, its most used inputs and its ``meta`` row.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A model of more than ``max_nodes`` could not be loaded for scoring, so it is refused before anything is written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_nodes: int = MAX_MODEL_NODES):
         self.spark = spark
+        self.max_nodes = max_nodes
         self.meta = AppendTable(spark, f"{path}/meta", MODEL_META)
         self.nodes = AppendTable(spark, f"{path}/nodes", MODEL_NODES)
         self.importance = AppendTable(spark, f"{path}/importance", IMPORTANCE)
 
     def saved(self) -> SavedModels:
         """The models published up to now. Ask again to see later ones."""
-        return SavedModels(self.meta.read(), self.nodes.read())
+        return SavedModels(self.meta.read(), self.nodes.read(), self.max_nodes)
 
     def start_from(self, saved: SavedModels) -> None:
         """Fill an empty store with models that were saved elsewhere."""
+        (largest,) = saved.nodes.groupBy("model_id").count().agg(F.max("count")).first()
+        self._check_size(largest or 0)
         self.nodes.start_from(saved.nodes)
         self.meta.start_from(saved.meta)
 
@@ -51,6 +56,7 @@ class ModelStore:
         The metadata is written last, so a failure on the way leaves the previous model current. A ``trained_at``
         before that of the previous model is moved up to it, so that publishing always takes effect.
         """
+        self._check_size(sum(1 for tree in model.trees for _ in tree.walk()))
         (last_id,) = self.nodes.read().agg(F.max("model_id")).first()
         (last_trained,) = self.meta.read().agg(F.max(F.unix_micros("trained_at"))).first()
         model_id = (last_id or 0) + 1
@@ -76,27 +82,57 @@ class ModelStore:
         self.meta.commit(meta)
         return model_id
 
+    def _check_size(self, nodes: int) -> None:
+        if nodes > self.max_nodes:
+            raise ModelTooLargeError(f"A model of {nodes} nodes is more than max_model_nodes, {self.max_nodes}, allows")
 
-class RunLog(AppendTable):
-    """The metrics of training and cross-validation runs, each with its parameters as JSON."""
+
+class RunLog:
+    """The ``metrics`` and ``params`` of training, validation and evaluation runs. Recording one creates the tables."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schema(RUN_METRICS, params=STRING))
+        self.metrics = AppendTable(spark, f"{path}/metrics", RUN_METRICS)
+        self.params = AppendTable(spark, f"{path}/params", RUN_PARAMS)
+
+    def start_from(self, metrics: DataFrame, params: DataFrame) -> None:
+        """Fill an empty log with runs that were recorded elsewhere."""
+        self.params.start_from(params)
+        self.metrics.start_from(metrics)
 
     def log_run_metrics(
-        self, run_id: str, run_name: str, params: BoostingParams, steps: Iterable[tuple[int, Mapping[str, float]]]
+        self,
+        run_id: str,
+        run_name: str,
+        params: Mapping[str, object],
+        steps: Iterable[tuple[int, Mapping[str, float | None]]],
+        logged_at: datetime | None = None,
     ) -> None:
-        """Record a run's metrics by step: the fold from 1, or 0 for the run as a whole. Nulls are left out."""
-        run = {
-            "run_id": run_id,
-            "run_name": run_name,
-            "logged_at": datetime.now(UTC),
-            "params": json.dumps(asdict(params)),
-        }
-        rows = (
+        """Record a run's parameters as text, and its metrics by step: the fold from 1, or 0 for the whole run.
+
+        Nulls are left out, and so is what the run has recorded already, so a rerun after a stop doubles nothing.
+        """
+        run = {"run_id": run_id, "run_name": run_name, "logged_at": logged_at or datetime.now(UTC)}
+        settings = [{**run, "param": k, "param_value": str(value)} for k, value in params.items() if value is not None]
+        figures = [
             {**run, "metric": metric, "step": step, "metric_value": float(value)}
             for step, metrics in steps
             for metric, value in metrics.items()
             if value is not None
+        ]
+        _append_new(self.params, settings, ["run_id", "param"])
+        _append_new(self.metrics, figures, [*run, "metric", "step"])
+
+    def read(self) -> DataFrame:
+        """Both tables as one, whose ``kind`` says if a row's ``name`` is that of a metric or of a param."""
+        metrics, params = (
+            table.read().withColumnRenamed(kind, "name").withColumn("kind", F.lit(kind))
+            for kind, table in (("metric", self.metrics), ("param", self.params))
         )
-        self.commit(local_frame(self.spark, rows, self.schema).coalesce(1))
+        return metrics.unionByName(params, allowMissingColumns=True).select(
+            "kind", "run_id", "run_name", "name", "step", "metric_value", "param_value", "logged_at"
+        )
+
+
+def _append_new(table: AppendTable, rows: Sequence[Mapping], keys: list[str]) -> None:
+    offered = local_frame(table.spark, rows, table.schema)
+    table.commit_unless_empty(materialize(offered.join(table.read(), keys, "left_anti").coalesce(1)))

@@ -1,55 +1,73 @@
 """The append-only record of every prediction that was given out."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepwell.functions.json_text import number_object
 from keepwell.operators.ranking import row_in_task
-from keepwell.runtime import shuffle_partitions
+from keepwell.runtime import materialize
 from keepwell.schemas import KEY, LONG, PREDICTION, PREDICTION_LOG, PROBABILITY, schema
-from keepwell.sources.tables import AppendTable
+from keepwell.sources.tables import ABSENT, AppendTable, by_day
+
+# Every version owns so many ids, so writers need not know of each other. That allows eight million versions.
+IDS_PER_VERSION = 1 << 40
 
 
 class PredictionLog(AppendTable):
-    """Log rows with ids that rise from commit to commit. The log is created by its first append.
+    """Log rows by day, with ids that rise from version to version. The log is created by its first append.
 
     New rows also name their model and, for a single request, that request; this is what makes appends repeatable.
+    Any number of batch runs may be logged while one job is logging requests.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schema(PREDICTION_LOG, model_id=LONG, request_id=LONG))
+        super().__init__(spark, path, schema(PREDICTION_LOG, model_id=LONG, request_id=LONG), by_day("logged_at"))
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Give an absent log its earlier rows, as the version that owns the greatest of their ids."""
+        if self.version == ABSENT:
+            (greatest,) = rows.agg(F.greatest(F.max("log_id"), F.lit(0))).first()
+            self.commit(rows, greatest // IDS_PER_VERSION)
 
     def batch_run(self, logged_at: datetime) -> DataFrame:
         """The rows that ``log_batch_predictions`` appended for that run time."""
         appended = F.col(KEY).isNotNull() & F.col("model_id").isNotNull()
-        return self.read().where(appended & (F.col("logged_at") == F.lit(logged_at)))
+        that_day = self.read(periods=[logged_at.astimezone(UTC).date().isoformat()])
+        return that_day.where(appended & (F.col("logged_at") == F.lit(logged_at)))
 
     def requests(self) -> DataFrame:
         """The rows that ``log_request_predictions`` appended."""
         return self.read().where(F.col("request_id").isNotNull())
 
+    def with_origins(self) -> DataFrame:
+        """Every row with its ``origin``, earlier, batch or request, and the ``source_key`` that it has there."""
+        earlier, request = F.col("model_id").isNull(), F.col("request_id").isNotNull()
+        origin = F.when(earlier, "earlier").when(request, "request").otherwise("batch")
+        key = F.coalesce(F.when(earlier, F.col("log_id")).otherwise(F.col("request_id")).cast("string"), F.col(KEY))
+        return self.read().select(origin.alias("origin"), key.alias("source_key"), *PREDICTION_LOG.names)
+
     def log_batch_predictions(self, scored: DataFrame, model_id: int, logged_at: datetime) -> None:
-        """Append subscribers' scores as one run with a shared time, unless that run is logged already."""
+        """Append subscribers' scores as one run with a shared time, unless that run is or is being logged already."""
         if self.batch_run(logged_at).isEmpty():
             run = {"logged_at": F.lit(logged_at), "model_id": F.lit(model_id)}
-            self._append(scored.select(KEY, PROBABILITY, PREDICTION).withColumns(run))
+            token = f"run{logged_at.astimezone(UTC):%Y%m%dT%H%M%S%f}"
+            self._append(scored.select(KEY, PROBABILITY, PREDICTION).withColumns(run), token)
 
     def log_request_predictions(self, scored: DataFrame) -> None:
         """Append scored requests under the time they were received, with the features sent as JSON."""
-        sent = F.when(F.size("features") > 0, F.to_json("features"))
+        sent = F.when(F.size("features") > 0, number_object(F.col("features")))
         self._append(scored.withColumns({"logged_at": F.col("received_at"), "features": sent}))
 
-    def _last_id(self) -> int:
-        for commit in reversed(self.commits()):
-            (greatest,) = self._scan([commit], self.schema).agg(F.max("log_id")).first()
-            if greatest is not None:
-                return greatest
-        return 0
-
-    def _append(self, scored: DataFrame) -> None:
-        # Each task takes every n-th id, which needs neither a count nor a sort and leaves only small gaps.
-        tasks = shuffle_partitions(self.spark)
-        offset = row_in_task() * tasks + F.spark_partition_id()
-        rows = scored.withColumnsRenamed({PROBABILITY: "probability", PREDICTION: "prediction"})
-        self.commit(rows.coalesce(tasks).withColumn("log_id", offset + (self._last_id() + 1)))
+    def _append(self, scored: DataFrame, token: str = "") -> None:
+        renamed = scored.withColumnsRenamed({PROBABILITY: "probability", PREDICTION: "prediction"})
+        rows = materialize(self._conform(renamed))
+        if rows.isEmpty():
+            return
+        # Each task takes every n-th id, which needs neither a count nor a sort.
+        offset = row_in_task() * rows.rdd.getNumPartitions() + F.spark_partition_id()
+        owned = F.when(F.col("log_id") < IDS_PER_VERSION, F.col("log_id")).otherwise(F.raise_error("Too many log rows"))
+        version = self._claim()
+        numbered = rows.withColumn("log_id", offset).withColumn("log_id", owned + version * IDS_PER_VERSION)
+        self._store(numbered, version, token)

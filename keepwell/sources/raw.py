@@ -1,12 +1,18 @@
 """The raw input tables, as Parquet or as CSV exports."""
 
+from functools import partial
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keepwell.errors import MissingInputError, NoModelError
 from keepwell.models.node_table import SavedModels
+from keepwell.operators.exports import FILLED
 from keepwell.operators.features import Activity
-from keepwell.schemas import TABLES, file_schema, schema
+from keepwell.runtime import concurrently
+from keepwell.schemas import DATE, DAY_COLUMNS, TABLES, file_schema, schema
 from keepwell.settings import RawLayout
 from keepwell.sources import files
 from keepwell.sources.csv_files import csv_columns, read_csv
@@ -34,23 +40,52 @@ class RawTables:
             declared = schema(declared, StructType.fromDDL(extra))
         return schema(**{self.layout.stored_names.get(field.name, field.name): field.dataType for field in declared})
 
+    def _declared_name(self, stored: str) -> str:
+        return {stored: name for name, stored in self.layout.stored_names.items()}.get(stored, stored)
+
     def _as_declared(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumnsRenamed({stored: name for name, stored in self.layout.stored_names.items()})
+        return rows.toDF(*map(self._declared_name, rows.columns))
+
+    def _parquet_columns(self, table: str) -> StructType:
+        """The columns to read. Spark would give nulls for one that the files lack, so that fails here instead."""
+        wanted = self._as_stored(table, TABLES[table])
+        try:
+            stored = self.spark.read.parquet(self._path(table)).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return wanted
+        if absent := sorted(set(wanted.names) - set(stored.names)):
+            raise MissingInputError(f"{self.layout.path(table)} lacks the columns {absent}")
+        days = (name for name in wanted.names if self._declared_name(name) in DAY_COLUMNS)
+        return schema(wanted, **{name: DATE for name in days if stored[name].dataType == DATE})
 
     def read(self, table: str) -> DataFrame:
-        """One table. In CSV, the order of the lines provides the ``src_seq`` of payments."""
-        path = self._path(table)
-        if self.layout.format == "parquet":
-            return self._as_declared(self.spark.read.schema(self._as_stored(table, TABLES[table])).parquet(path))
+        """One table; fails if it or one of its columns is missing. Parquet may hold days as dates."""
+        if self.layout.format == "csv":
+            return self.read_csv(table).drop(FILLED)
+        return self._as_declared(self.spark.read.schema(self._parquet_columns(table)).parquet(self._path(table)))
+
+    def read_csv(self, table: str) -> DataFrame:
+        """One CSV table with ``FILLED``. The order of the lines provides the ``src_seq`` of payments."""
         columns = self._as_stored(table, file_schema(table))
-        order_column = "src_seq" if "src_seq" in TABLES[table].names else None
-        return self._as_declared(read_csv(self.spark, path, columns, order_column, self.layout.multiline))
+        rows = read_csv(
+            self.spark,
+            self._path(table),
+            columns,
+            order_column="src_seq" if "src_seq" in TABLES[table].names else None,
+            multiline=table in self.layout.multiline,
+            iso_days=[self.layout.stored_names.get("log_date", "log_date")],
+            with_filled=True,
+        )
+        filled = F.struct(*(F.col(FILLED)[name].alias(self._declared_name(name)) for name in columns.names))
+        return self._as_declared(rows).withColumn(FILLED, filled)
 
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """One Parquet table as a stream: its present files, then those that appear later."""
+        """One Parquet table as a stream: its present files, which must have its columns, then those that follow."""
         if self.layout.format != "parquet":
             raise ValueError("Only Parquet tables can be read as streams")
-        reader = self.spark.readStream.schema(self._as_stored(table, TABLES[table]))
+        reader = self.spark.readStream.schema(self._parquet_columns(table))
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # The file source refuses the path of a single file, but accepts a glob that matches just that path.
@@ -63,20 +98,17 @@ class RawTables:
             return self.spark.read.parquet(self._path(table)).columns
         return csv_columns(self.spark, self._path(table))
 
-    def read_checked(self, table: str) -> DataFrame:
-        """Like ``read``, but a Parquet table that lacks a column fails as a CSV does, instead of giving nulls."""
-        if self.layout.format == "parquet":
-            if absent := sorted(set(self._as_stored(table, TABLES[table]).names) - set(self.stored_columns(table))):
-                raise MissingInputError(f"{self.layout.path(table)} lacks the columns {absent}")
-        return self.read(table)
+    def read_all(self, *tables: str) -> list[DataFrame]:
+        """Several tables, whose columns are checked side by side."""
+        return concurrently(self.spark, (partial(self.read, table) for table in tables))
 
     def activity(self) -> Activity:
         """Members, payments and usage."""
-        return Activity(*map(self.read, Activity._fields))
+        return Activity(*self.read_all(*Activity._fields))
 
     def models(self) -> SavedModels:
         """The models in ``model_meta`` and ``model_nodes``."""
         try:
-            return SavedModels(self.read("model_meta"), self.read("model_nodes"))
+            return SavedModels(*self.read_all("model_meta", "model_nodes"))
         except MissingInputError as error:
             raise NoModelError(f"No model is saved. {error}") from error

@@ -1,7 +1,8 @@
-"""Tables that are replaced, appended to or upserted, and that a stopped job cannot leave half changed.
+"""Tables that are appended to or upserted, and that a stopped job cannot leave half changed.
 
 Each change is one ordinary Spark write into a new, numbered subfolder, and counts once Spark has marked that
-with ``_SUCCESS``. Nothing is overwritten or deleted. A table has one writer at a time and any number of readers.
+with ``_SUCCESS``. Nothing is overwritten or deleted. A writer claims its number before it writes, so several jobs
+may append to a table at once. A table that another follows, or that is upserted, takes one writer at a time.
 
 Version 0 is a table's starting content. A table that is derived from another takes over its version numbers,
 so it always knows which changes it has yet to apply.
@@ -9,120 +10,205 @@ so it always knows which changes it has yet to apply.
 
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keepwell.errors import ConcurrentWriteError, MissingInputError
-from keepwell.operators.frames import latest_per, union_all
+from keepwell.errors import ConcurrentWriteError
+from keepwell.functions.dates import month_name, utc_day
+from keepwell.operators.frames import latest_per
 from keepwell.runtime import local_frame
-from keepwell.schemas import LONG, schema
+from keepwell.schemas import LONG, STRING, schema
 from keepwell.sources import files
 
 ABSENT, INITIAL = -1, 0
-CHANGE, WHOLE = "change", "whole"
-VERSION = "_version"
+VERSION, REPLACED = "_version", "replaced"
 
 
 class Commit(NamedTuple):
-    """A finished write: a ``CHANGE`` to what came before it, or the ``WHOLE`` table."""
+    """A finished write of the versions from ``first`` to ``version``, which have been merged ``level`` times.
 
+    Of several commits with one ``token``, only the first to finish counts.
+    """
+
+    first: int
     version: int
-    kind: str
+    level: int
+    token: str
     path: str
 
 
+class Periods(NamedTuple):
+    """Divides a table into folders called ``name``, by the day or month of its column ``source``."""
+
+    name: str
+    source: str
+    of: Callable[[str], Column]
+
+    def column(self, source: str | None = None) -> Column:
+        """The period of each row, as text."""
+        return F.coalesce(self.of(source or self.source).cast("string"), F.lit("none"))
+
+    def held_by(self, rows: DataFrame, source: str | None = None) -> list[str]:
+        """The periods in which ``rows`` fall. The calendar bounds their number."""
+        return sorted(period for (period,) in rows.select(self.column(source)).distinct().collect())
+
+
+def by_day(instant: str) -> Periods:
+    """Folders by the UTC day of a timestamp."""
+    return Periods("day", instant, utc_day)
+
+
+def by_month(day: str) -> Periods:
+    """Folders by the month of a date."""
+    return Periods("month", day, month_name)
+
+
 class StoredTable:
-    """A folder of numbered writes."""
+    """A folder of numbered Parquet writes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._finished_at: dict[str, int | None] = {}
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        found = {}
-        for marker in files.glob(self.spark, f"{files.literal_path(self.path)}/*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            if int(number) in found:
-                raise ConcurrentWriteError(f"{self.path} has two commits of version {int(number)}")
-            found[int(number)] = Commit(int(number), kind, folder)
-        return sorted(found.values())
+        """The writes that count, oldest first. A merged one stands for all that it covers."""
+        firsts = {commit.token or commit.path: commit for commit in reversed(self._finished())}
+        order = {commit: (commit.first, -commit.version, self._finished_at[commit.path]) for commit in firsts.values()}
+        live = []
+        for commit in sorted(order, key=lambda commit: (order[commit], commit.path)):
+            if not live or commit.first > live[-1].version:
+                live.append(commit)
+        return live
 
     @property
     def version(self) -> int:
         """The number of the last commit, or ``ABSENT``."""
         return max((commit.version for commit in self.commits()), default=ABSENT)
 
-    def _write(self, writer: DataFrameWriter, version: int, kind: str) -> None:
-        folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-
-
-class ReplacedTable(StoredTable):
-    """A table that is written whole. Unlike with ``mode("overwrite")``, the old one serves until the new is done."""
-
-    def replace(self, writer: DataFrameWriter) -> str:
-        """Make what ``writer`` saves the content of the table, and return its ``location``."""
-        self._write(writer, self.version + 1, WHOLE)
-        return self.location()
-
-    def location(self) -> str:
-        """The folder of the current content, in the form that Spark's readers take. Fails if there is none."""
-        if not (commits := self.commits()):
-            raise MissingInputError(f"There is no complete table at {self.path}")
-        return files.literal_path(commits[-1].path)
-
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for the storage's own retention rules to expire."""
-        return [commit.path for commit in self.commits()[:-1]]
+        return sorted(commit.path for commit in set(self._finished()) - set(self.commits()))
+
+    def _finished(self) -> list[Commit]:
+        """All finished writes in the order in which they finished, from one listing and a look into new folders."""
+        found = []
+        for folder in files.glob(self.spark, f"{files.literal_path(self.path)}/commit=*"):
+            if self._finished_at.get(folder) is None:
+                if (finished_at := files.modified_at(self.spark, f"{folder}/_SUCCESS")) is None:
+                    continue
+                self._finished_at[folder] = finished_at
+            *numbers, token, _ = folder.rpartition("commit=")[2].split("_")
+            found.append((self._finished_at[folder], Commit(*map(int, numbers), token, folder)))
+        return [commit for _, commit in sorted(found)]
+
+    def _claim(self) -> int:
+        """A new version that no other writer has, or will get."""
+        version = max(self.version, INITIAL) + 1
+        while not files.create_new(self.spark, self._claim_path(version)):
+            version += 1
+        return version
+
+    def _claim_path(self, version: int) -> str:
+        return f"{self.path}/_claims/{version:010d}"
+
+    def _write(self, writer: DataFrameWriter, first: int, version: int, level: int = 0, token: str = "") -> bool:
+        """Save a commit, and tell whether it counts. It does not if another writer has finished the same one."""
+        name = f"commit={first:010d}_{version:010d}_{level}_{token}_{uuid.uuid4().hex[:12]}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
+        rivals = (c for c in self._finished() if (c.first, c.version) == (first, version) or token and c.token == token)
+        return next(rivals).path.endswith(name)
+
+    def _scan(self, folders: Sequence[str], columns: StructType) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], columns)
+        reader = self.spark.read.schema(columns).option("basePath", self.path)
+        return reader.parquet(*map(files.literal_path, folders)).drop("commit")
 
 
 class PartitionedTable(StoredTable):
-    """A Parquet table divided by one column, in which a partition is what the last write to hold it put there."""
+    """A table divided by one column, in which a partition is what the last write to hold it put there.
+
+    Each partition may be divided further, by the columns ``within``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType, partition_by: str):
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, partition_by: str, *within: str):
         super().__init__(spark, path)
         self.schema = columns
         self.partition_by = partition_by
+        self.within = within
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has, all at once, and leave the others."""
-        self._write(rows.write.format("parquet").partitionBy(self.partition_by), self.version + 1, CHANGE)
+        version = self._claim()
+        self._write(rows.write.partitionBy(self.partition_by, *self.within), version, version)
 
     def read(self) -> DataFrame:
         """The whole table. A filter on the partition column skips the other partitions' files."""
-        parts, taken = [], set()
-        for commit in reversed(self.commits()):
-            held = files.glob(self.spark, f"{files.literal_path(commit.path)}/{self.partition_by}=*")
-            if live := {name: path for path in held if (name := path.rpartition("/")[2]) not in taken}:
-                reader = self.spark.read.schema(self.schema).option("basePath", commit.path)
-                parts.append(reader.parquet(*map(files.literal_path, live.values())))
-                taken.update(live)
-        return union_all(parts or [local_frame(self.spark, [], self.schema)]).select(*self.schema.names)
+        newest = {
+            folder.rpartition("/")[2]: folder
+            for commit in self.commits()
+            for folder in files.glob(self.spark, f"{files.literal_path(commit.path)}/{self.partition_by}=*")
+        }
+        return self._scan(list(newest.values()), self.schema).select(*self.schema.names)
 
 
 class AppendTable(StoredTable):
-    """A Parquet table whose content is everything that was ever committed to it."""
+    """A table whose content is everything that was ever committed to it.
+
+    With ``periods``, readers can ask for some days or months and open no others. Whenever the last ``fan_in``
+    commits are equally often merged, they are merged into one. So the number of folders to read, and the number of
+    times that a row is rewritten, grow only with the logarithm of the history. The first commit is never rewritten.
+
+    An ``open_ended`` table also keeps the further columns of its starting content.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        periods: Periods | None = None,
+        fan_in: int = 16,
+        open_ended: bool = False,
+    ):
         super().__init__(spark, path)
-        self.schema = columns
+        self.periods = periods
+        self.fan_in = fan_in
+        self._schema = columns
+        self._schema_is_open = open_ended
+
+    @property
+    def schema(self) -> StructType:
+        """The stored columns. Those that begin with an underscore are bookkeeping, which ``read`` leaves out."""
+        if self._schema_is_open and (commits := self.commits()):
+            self._schema = self.spark.read.parquet(files.literal_path(commits[0].path)).drop(VERSION).schema
+            self._schema_is_open = False
+        return self._schema
 
-    def read(self, after: int = ABSENT) -> DataFrame:
-        """The rows committed after a version, by default all. An absent table has none."""
-        return self._scan([commit for commit in self.commits() if commit.version > after], self.schema)
+    def read(self, after: int = ABSENT, periods: Sequence[str] | None = None) -> DataFrame:
+        """The rows written after a version and in some periods, by default all. An absent table has none."""
+        return self.read_versioned(after, periods).drop(VERSION, *(n for n in self.schema.names if n.startswith("_")))
+
+    def read_versioned(self, after: int = ABSENT, periods: Sequence[str] | None = None) -> DataFrame:
+        """Like ``read``, with the bookkeeping and the ``VERSION`` that wrote each row."""
+        return self._rows(self.commits(), after, periods)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store ``rows`` as the next version, or as ``version`` unless the table has already reached it."""
-        reached = self.version
+        """Store ``rows`` as a new version, or as ``version`` unless the table has already reached it."""
         if version is None:
-            version = max(reached, INITIAL) + 1
-        if version > reached:
-            self._store(self._conform(rows), version)
+            self._store(rows, self._claim())
+        elif version > self.version:
+            self._store(rows, version)
+
+    def commit_unless_empty(self, rows: DataFrame) -> None:
+        """Like ``commit``, but no rows add no folder. They are looked at twice, so they should be materialized."""
+        if not rows.isEmpty():
+            self.commit(rows)
 
     def start_from(self, rows: DataFrame) -> None:
         """Give an absent table its starting content. An existing table is left as it is."""
@@ -134,83 +220,87 @@ class AppendTable(StoredTable):
         if reached < target:
             self.commit(derive(source.read(after=reached)), target)
 
-    def unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """Those ``rows`` whose id is not stored yet. Only the stored ids within their range are read."""
-        if self.version == ABSENT:
-            return rows
-        least, greatest = rows.agg(F.min(id_column), F.max(id_column)).first()
-        stored = self.read().select(id_column).where(F.col(id_column).between(F.lit(least), F.lit(greatest)))
-        return rows.join(stored, id_column, "left_anti")
+    def unseen(self, rows: DataFrame, id_column: str, periods: Sequence[str] | None = None) -> DataFrame:
+        """Those ``rows`` whose id is not stored yet, given the only ``periods`` in which it could be."""
+        return rows.join(self.read(periods=periods).select(id_column), id_column, "left_anti")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``; those that it lacks are null."""
-        lacking = {f.name: F.lit(None).cast(f.dataType) for f in self.schema if f.name not in rows.columns}
-        return (rows.withColumns(lacking) if lacking else rows).to(self.schema)
+        columns = self.schema
+        if self._schema_is_open:
+            columns = schema(rows.schema, columns)
+        lacking = {f.name: F.lit(None).cast(f.dataType) for f in columns if f.name not in rows.columns}
+        return (rows.withColumns(lacking) if lacking else rows).to(columns)
 
-    def _scan(self, commits: Sequence[Commit], columns: StructType) -> DataFrame:
-        if not commits:
-            return local_frame(self.spark, [], columns)
-        return self.spark.read.schema(columns).parquet(*(files.literal_path(commit.path) for commit in commits))
-
-    def _store(self, rows: DataFrame, version: int) -> None:
-        self._write(rows.write.format("parquet"), version, CHANGE)
+    def _rows(self, commits: Sequence[Commit], after: int = ABSENT, periods: Sequence[str] | None = None) -> DataFrame:
+        columns = schema(self.schema, **{VERSION: LONG})
+        folders = [commit.path for commit in commits if commit.version > after]
+        if self.periods is None:
+            rows = self._scan(folders, columns)
+        else:
+            name, wanted = self.periods.name, "*" if periods is None else f"{{{','.join(periods)}}}"
+            patterns = (f"{files.literal_path(folder)}/{name}={wanted}" for folder in folders)
+            chosen = folders if periods is None else [part for one in patterns for part in files.glob(self.spark, one)]
+            rows = self._scan(chosen, schema(columns, **{name: STRING}))
+            rows = (rows if periods is None else rows.where(F.col(name).isin(list(periods)))).drop(name)
+        return rows.where(F.col(VERSION) > after) if after > ABSENT else rows
+
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._rows(commits)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.periods is None:
+            return rows.write
+        return rows.withColumn(self.periods.name, self.periods.column()).write.partitionBy(self.periods.name)
+
+    def _store(self, rows: DataFrame, version: int, token: str = "") -> None:
+        stamped = self._conform(rows).withColumn(VERSION, F.lit(version).cast("bigint"))
+        if not self._write(self._writer(stamped), version, version, token=token) and not token:
+            raise ConcurrentWriteError(f"Another job wrote version {version} of {self.path} first, and that stands")
+        while run := self._due_for_merging():
+            self._write(self._writer(self._merged(run)), run[0].first, run[-1].version, run[0].level + 1)
+
+    def _due_for_merging(self) -> list[Commit]:
+        """The last ``fan_in`` commits, if they are of one level and no writer may still be at work between them."""
+        run = self.commits()[1:][-self.fan_in :]
+        if len(run) < self.fan_in or len({commit.level for commit in run}) > 1:
+            return []
+        gaps = (before.version + 1 for before, after in pairwise(run) if after.first > before.version + 1)
+        return [] if any(files.modified_at(self.spark, self._claim_path(gap)) for gap in gaps) else run
 
 
 class KeyedTable(AppendTable):
     """A table with one row per key, in which a committed row replaces the stored one.
 
     A commit holds each key at most once, and costs only as much as the rows it changes. Readers lay the changes
-    over the last whole copy; after ``max_changes`` of them, the next commit writes a new whole copy.
+    over the first commit. The ``periods`` of such a table must follow from its keys.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str], max_changes: int = 32
-    ):
-        super().__init__(spark, path, columns)
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str], **options):
+        super().__init__(spark, path, columns, **options)
         self.keys = list(keys)
-        self.max_changes = max_changes
-
-    def read(self, after: int = ABSENT) -> DataFrame:
-        """The current rows; with ``after``, only those that were written after that version."""
-        return self.read_versioned(after).drop(VERSION)
 
-    def read_versioned(self, after: int = ABSENT) -> DataFrame:
-        """Like ``read``, with the ``VERSION`` that last wrote each row."""
-        columns = schema(self.schema, **{VERSION: LONG})
-        live = [commit for commit in self._live_commits() if commit.version > after]
-        changes = [commit for commit in live if commit.kind == CHANGE]
-        rows = self._scan([commit for commit in live if commit.kind == WHOLE], columns).where(F.col(VERSION) > after)
+    def read_versioned(self, after: int = ABSENT, periods: Sequence[str] | None = None) -> DataFrame:
+        commits = self.commits()
+        changes = [commit for commit in commits[1:] if commit.version > after]
+        rows = self._rows(commits[:1], after, periods)
         if not changes:
             return rows
-        changed = self._scan(changes, columns)
-        return self._overlay(rows, latest_per(changed, self.keys, [VERSION]) if len(changes) > 1 else changed)
+        changed = self._rows(changes, after, periods)
+        changed = latest_per(changed, self.keys, [VERSION]) if len(changes) > 1 else changed
+        return changed.unionByName(rows.join(changed.select(*self.keys), self.keys, "left_anti"))
 
     def latest_with(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """For each key in ``rows``, the row that is last by ``order`` among them and the stored one.
+        """Each key's last row by ``order`` if that is later than the stored one, which comes along as ``REPLACED``.
 
-        Committing these gives the same table in whatever order, and however often, the rows come.
+        Committing these gives the same table in whatever order, and however often, the rows come. Only the
+        periods that the rows fall in are read.
         """
-        offered = latest_per(self._conform(rows), self.keys, order)
-        stored = self.read().join(offered.select(*self.keys), self.keys, "left_semi")
-        return latest_per(offered.unionByName(stored), self.keys, order)
-
-    def superseded(self) -> list[str]:
-        """The folders that no new reader needs, for the storage's own retention rules to expire."""
-        live = self._live_commits()
-        return [commit.path for commit in self.commits() if live and commit.version < live[0].version]
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        start = max((commit.version for commit in commits if commit.kind == WHOLE), default=ABSENT)
-        return [commit for commit in commits if commit.version >= start]
-
-    def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.unionByName(rows.join(changed.select(*self.keys), self.keys, "left_anti"))
-
-    def _store(self, rows: DataFrame, version: int) -> None:
-        rows = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
-        live = self._live_commits()
-        kind = CHANGE if live else WHOLE
-        if len(live) > self.max_changes:
-            rows, kind = self._overlay(self.read_versioned(), rows), WHOLE
-        self._write(rows.write.format("parquet"), version, kind)
+        offered = latest_per(self._conform(rows).drop(REPLACED), self.keys, order)
+        stored = self.read(periods=self.periods and self.periods.held_by(rows)).drop(REPLACED)
+        beside = offered.join(stored.select(*self.keys, F.struct("*").alias(REPLACED)), self.keys, "left")
+        before = F.struct(*(F.col(REPLACED)[name].alias(name) for name in order))
+        return beside.where(F.isnull(REPLACED) | (F.struct(*order) > before))
+
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        return latest_per(self._rows(commits), self.keys, [VERSION])

@@ -1,15 +1,19 @@
 """The folder in which the jobs keep everything that they store."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from keepwell.errors import MissingInputError
 from keepwell.operators import deliveries
-from keepwell.operators.payments import LEDGER_KEY
+from keepwell.operators.payments import CARRIED, LEDGER_KEY, PAID_ON, SUMMED_COLUMNS
 from keepwell.runtime import scratch_folder
 from keepwell.schemas import (
+    DATE,
     DOUBLE,
     FEATURE_SOURCES,
-    FEATURES,
     INT,
     KEY,
     LABELS,
@@ -18,20 +22,32 @@ from keepwell.schemas import (
     MEMBERS,
     PAYMENT_FEATURES,
     SCORES,
+    STORED_SCORES,
     STRING,
     TIMESTAMP,
     USAGE_FEATURES,
+    USER_LOGS,
     schema,
 )
+from keepwell.settings import MAX_MODEL_NODES, Settings
+from keepwell.sources import files
 from keepwell.sources.csv_files import DIALECT, csv_writer
 from keepwell.sources.model_store import ModelStore, RunLog
 from keepwell.sources.prediction_log import PredictionLog
-from keepwell.sources.tables import ABSENT, AppendTable, KeyedTable, PartitionedTable, ReplacedTable
+from keepwell.sources.publishing import PublishedTable
+from keepwell.sources.tables import ABSENT, REPLACED, AppendTable, KeyedTable, PartitionedTable, by_day, by_month
 
 REFUSED_REQUESTS = schema(request_id=LONG, received_at=TIMESTAMP, endpoint=STRING, reject_reason=STRING)
 EXPLANATIONS = schema(
-    request_id=LONG, probability=DOUBLE, churn_prediction=INT, impact_rank=INT, feature=STRING, impact=DOUBLE
+    request_id=LONG,
+    probability=DOUBLE,
+    churn_prediction=INT,
+    impact_rank=INT,
+    feature=STRING,
+    impact=DOUBLE,
+    _received_at=TIMESTAMP,
 )
+MONTHLY_USAGE = schema(USER_LOGS, log_date=DATE, unreadable_day=INT, log_month=STRING, rejected=BooleanType())
 LATEST_SCORES = schema(
     msno=STRING,
     logged_at=TIMESTAMP,
@@ -46,12 +62,17 @@ REQUEST_HEALTH = schema(
 )
 
 
+def _ledger(spark: SparkSession, path: str, columns: StructType) -> KeyedTable:
+    replaced = schema(**dict.fromkeys(SUMMED_COLUMNS, INT))
+    return KeyedTable(spark, path, schema(columns, **{REPLACED: replaced}), LEDGER_KEY, periods=by_month(PAID_ON))
+
+
 class DeliveryTables:
     """What was delivered: all ``lines``, and derived from them the typed ``rows``, the refusals and the ``audit``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.lines = AppendTable(spark, f"{path}/lines", deliveries.LINES)
-        self.audit = AppendTable(spark, f"{path}/audit", deliveries.AUDIT)
+        self.audit = AppendTable(spark, f"{path}/audit", deliveries.AUDIT, by_day("arrived_at"))
         self.refused_lines = AppendTable(spark, f"{path}/refused_lines", deliveries.REFUSED_LINES)
         self.refused_labels = AppendTable(
             spark, f"{path}/refused_labels", schema(deliveries.delivered_schema("train_labels"), reason=STRING)
@@ -63,44 +84,62 @@ class DeliveryTables:
 
 
 class CurrentTables:
-    """The raw exports with all deliveries merged in, and the features and scores that follow from that."""
+    """One build: its ``features``, their ``scores``, and the exports with all deliveries merged in."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.labels = KeyedTable(spark, f"{path}/labels", schema(LABELS, deliveries.ARRIVAL), [KEY])
-        self.members = KeyedTable(spark, f"{path}/members", schema(MEMBERS, deliveries.ARRIVAL), [KEY])
-        self.ledger = KeyedTable(spark, f"{path}/ledger", schema(LEDGER, deliveries.ARRIVAL), LEDGER_KEY)
-        self.payment_features = KeyedTable(spark, f"{path}/payment_features", PAYMENT_FEATURES, [KEY])
+        self.labels = KeyedTable(spark, f"{path}/labels", schema(LABELS, deliveries.ARRIVAL), [KEY], open_ended=True)
+        self.members = KeyedTable(spark, f"{path}/members", schema(MEMBERS, deliveries.ARRIVAL), [KEY], open_ended=True)
+        self.ledger = _ledger(spark, f"{path}/ledger", schema(LEDGER, deliveries.ARRIVAL))
+        self.payment_features = KeyedTable(spark, f"{path}/payment_features", schema(PAYMENT_FEATURES, CARRIED), [KEY])
         self.usage_features = KeyedTable(spark, f"{path}/usage_features", USAGE_FEATURES, [KEY])
-        self.features = KeyedTable(spark, f"{path}/features", FEATURES, [KEY])
-        self.scores = KeyedTable(spark, f"{path}/scores", schema(SCORES, old_probability=DOUBLE), [KEY])
+        self.features = KeyedTable(spark, f"{path}/features", schema(msno=STRING), [KEY], open_ended=True)
+        self.scores = KeyedTable(spark, f"{path}/scores", schema(STORED_SCORES, old_probability=DOUBLE), [KEY])
+        # Carries the version of the features that was last trained on.
+        self.retrainings = AppendTable(spark, f"{path}/retrainings", schema(run_id=STRING))
 
 
 class StreamTables:
     """The tables that streaming jobs keep up to date."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ledger = KeyedTable(spark, f"{path}/ledger", LEDGER, LEDGER_KEY)
-        self.payment_features = KeyedTable(spark, f"{path}/payment_features", PAYMENT_FEATURES, [KEY])
+        self.ledger = _ledger(spark, f"{path}/ledger", LEDGER)
+        self.payment_features = KeyedTable(spark, f"{path}/payment_features", schema(PAYMENT_FEATURES, CARRIED), [KEY])
         self.usage_features = KeyedTable(spark, f"{path}/usage_features", USAGE_FEATURES, [KEY])
         self.latest_scores = KeyedTable(spark, f"{path}/latest_scores", LATEST_SCORES, [KEY])
-        self.request_tallies = AppendTable(spark, f"{path}/request_tallies", REQUEST_TALLIES)
+        self.request_tallies = AppendTable(spark, f"{path}/request_tallies", REQUEST_TALLIES, by_day("hour_start"))
         self.request_health = KeyedTable(spark, f"{path}/request_health", REQUEST_HEALTH, ["hour_start", "endpoint"])
 
 
 class Workspace:
-    """Names every stored table under one ``root``. Nothing is created until it is written."""
-
-    def __init__(self, spark: SparkSession, root: str):
+    """Names every stored table under one ``root``. Nothing is created until it is written.
+
+    Outputs for other tools lie at ``<root>/<name>``, unless ``published`` gives that name another path.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        published: Mapping[str, str] | None = None,
+        max_model_nodes: int = MAX_MODEL_NODES,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.features = self.table("features")
-        self.models = ModelStore(spark, self.path("models"))
+        self.published = published or {}
+        self.models = ModelStore(spark, self.path("models"), max_model_nodes)
         self.runs = RunLog(spark, self.path("runs"))
         self.predictions = PredictionLog(spark, self.path("prediction_log"))
-        self.explanations = AppendTable(spark, self.path("explanations"), EXPLANATIONS)
+        self.explanations = AppendTable(spark, self.path("explanations"), EXPLANATIONS, by_day("_received_at"))
+        self.monthly_usage = PartitionedTable(spark, self.path("monthly_usage"), MONTHLY_USAGE, "log_month", "rejected")
         self.delivered = DeliveryTables(spark, self.path("delivered"))
-        self.current = CurrentTables(spark, self.path("current"))
         self.streamed = StreamTables(spark, self.path("streamed"))
+        self._builds: dict[int, CurrentTables] = {}
+        self._refusals: dict[str, AppendTable] = {}
+
+    @classmethod
+    def from_settings(cls, spark: SparkSession, settings: Settings) -> "Workspace":
+        """The workspace that ``settings`` describes."""
+        return cls(spark, settings.workspace, settings.published, settings.max_model_nodes)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
@@ -111,13 +150,20 @@ class Workspace:
         """The location of ``name`` in the workspace."""
         return f"{self.root}/{name}"
 
+    @property
+    def current(self) -> CurrentTables:
+        """The tables of the last finished build, which every job reads and which a refresh updates."""
+        return self._build(self._last_build())
+
     def refused_requests(self, endpoint: str) -> AppendTable:
         """The requests to one endpoint that were not answered, each with the reason."""
-        return AppendTable(self.spark, self.path(f"refused_requests/{endpoint}"), REFUSED_REQUESTS)
+        path = self.path(f"refused_requests/{endpoint}")
+        table = AppendTable(self.spark, path, REFUSED_REQUESTS, by_day("received_at"))
+        return self._refusals.setdefault(endpoint, table)
 
-    def table(self, name: str) -> ReplacedTable:
-        """The table of that name, which each write replaces whole."""
-        return ReplacedTable(self.spark, self.path(name))
+    def table(self, name: str) -> PublishedTable:
+        """The output of that name, which each write replaces whole and at the same path."""
+        return PublishedTable(self.spark, self.published.get(name, self.path(name)))
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table, and return it as stored."""
@@ -130,20 +176,39 @@ class Workspace:
         return table.read()
 
     def write_features(self, features: DataFrame) -> DataFrame:
-        """Replace the feature table, and return it as stored."""
-        return self.write_table("features", features)
+        """Replace the feature table by starting a new build from it, and return it as stored."""
+        table = self._build(self._last_build() + 1).features
+        table.start_from(features)
+        return table.read()
 
     def read_features(self) -> DataFrame:
-        """The feature table; fails if no build has finished yet."""
-        if self.features.version == ABSENT:
-            raise MissingInputError(f"There is no feature table at {self.features.path}; build the features first")
-        return self.spark.read.parquet(self.features.location())
+        """The feature table with every refresh since its build; fails if no build has finished yet."""
+        table = self.current.features
+        if table.version == ABSENT:
+            raise MissingInputError(f"There is no feature table in {self.root}; build the features first")
+        return table.read()
+
+    def publish_features(self) -> DataFrame:
+        """Replace the plain Parquet copy of the feature table, the output ``features``, and return it."""
+        return self.write_table("features", self.read_features())
 
-    def write_scores_csv(self, scored: DataFrame, name: str = "scores") -> str:
-        """Replace the headered CSV files of each subscriber's key, probability and class; returns their folder."""
-        return self.table(name).replace(csv_writer(scored.select(*SCORES.names)))
+    def write_scores_csv(self, scored: DataFrame, model_id: int, name: str = "scores") -> str:
+        """Replace the headered CSV files of each subscriber's key, probability, class and model; returns their path."""
+        rows = scored.select(*SCORES.names, F.lit(model_id).cast("bigint").alias("model_id"))
+        return self.table(name).replace(csv_writer(rows))
 
     def read_scores_csv(self, name: str = "scores") -> DataFrame:
-        """Exported scores. Keys are never null, so an empty field stands for the empty key."""
+        """Exported scores. Keys are never null, so an empty field stands for the empty key.
+
+        Keys may hold line breaks, so each file is read whole. It is what one task wrote, and no larger.
+        """
         reader = self.spark.read.options(**DIALECT, multiLine=True, lineSep="\n")
-        return reader.csv(self.table(name).location(), SCORES).fillna("", KEY)
+        return reader.csv(self.table(name).location(), STORED_SCORES).fillna("", KEY)
+
+    def _last_build(self) -> int:
+        folders = files.glob(self.spark, f"{files.literal_path(self.root)}/builds/*")
+        numbers = sorted((int(folder.rpartition("/")[2]) for folder in folders), reverse=True)
+        return next((number for number in numbers if self._build(number).features.version != ABSENT), 0)
+
+    def _build(self, number: int) -> CurrentTables:
+        return self._builds.setdefault(number, CurrentTables(self.spark, self.path(f"builds/{number:06d}")))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from keepwell.operators.frames import restrict_to_users
-from keepwell.operators.payments import discounts, ledger_features, valid_transactions
 from keepwell.operators.usage import usage_features
+from keepwell.plans.ledger import PaymentBook
+from keepwell.runtime import materialize
 from keepwell.settings import FeatureDates
 from keepwell.sources.workspace import Workspace
 from keepwell.streaming.runner import start_stream, upsert_into
@@ -25,15 +25,13 @@ def stream_transaction_features(
     """Keep ``streamed.ledger`` and ``streamed.payment_features`` current.
 
     A correction takes an earlier payment back, which running sums cannot do. So each batch is merged into the
-    ledger, where the greatest ``src_seq`` of a day wins, and its subscribers are recomputed from there.
+    ledger, where the greatest ``src_seq`` of a day wins, and the features follow what that changes.
     """
-    ledger, features = workspace.streamed.ledger, workspace.streamed.payment_features
-
-    def recomputed(changed: DataFrame) -> DataFrame:
-        return ledger_features(restrict_to_users(ledger.read(), changed), dates.cutoff)
+    book = PaymentBook(workspace.streamed.ledger, workspace.streamed.payment_features, dates.cutoff)
 
     def store(batch: DataFrame, _: int) -> None:
-        ledger.commit(ledger.latest_with(batch, ["src_seq"]))
-        features.follow(ledger, recomputed)
+        book.catch_up()
+        book.ledger.commit_unless_empty(materialize(book.changes(batch, ["src_seq"])))
+        book.catch_up()
 
-    return start_stream(discounts(valid_transactions(payments)), workspace, "payment_features", store, interval)
+    return start_stream(payments, workspace, "payment_features", store, interval)

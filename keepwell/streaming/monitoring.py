@@ -1,7 +1,6 @@
 """Streams that watch the scoring service."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keepwell.operators.monitoring import latest_scores
@@ -14,18 +13,18 @@ def stream_request_health(requests: DataFrame, workspace: Workspace, interval: s
     """Keep the hourly counts in ``streamed.request_health`` current.
 
     Recognising a redelivery however late it comes takes the id of every request, which would outgrow a state
-    store. So each batch's tallies are stored under its id, and the hours that it touches are recounted from those.
+    store. So each batch's tallies are stored under its id and by day, and only the days it touches are recounted.
     """
     tallies, counts = workspace.streamed.request_tallies, workspace.streamed.request_health
 
     def recounted(new: DataFrame) -> DataFrame:
-        (earliest,) = new.agg(F.min(F.unix_seconds("hour_start"))).first()
-        recent = tallies.read().where(F.col("hour_start") >= F.timestamp_seconds(F.lit(earliest).cast("bigint")))
+        those_days = tallies.read(periods=tallies.periods.held_by(new))
         # Counting comes first: a join of single requests by hour would send a busy hour to one task.
-        return hourly_health(recent).join(new.select(*counts.keys).distinct(), counts.keys, "left_semi")
+        return hourly_health(those_days).join(new.select(*counts.keys).distinct(), counts.keys, "left_semi")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        tallies.commit(request_tallies(batch), version=batch_id)
+        if not batch.isEmpty():
+            tallies.commit(request_tallies(batch), version=batch_id)
         counts.follow(tallies, recounted)
 
     return start_stream(requests, workspace, "request_health", store, interval)

@@ -7,17 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keepwell.schemas import TABLES
-
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the Parquet tables in a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(folder) / f"{table}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

@@ -27,6 +27,7 @@ BODIES = [
     '{"features": {"total_paid": 149}, "top_n": 2.5}',
 ]
 LOGGED_FEATURES = [None, "{}", '{"bd": 20}', '{"bd": 1, "bd": 60}', '{"bd": "20"}', "{"]
+SETTINGS = [("rate", "0.050"), ("rate-2", ""), ("\N{MUSICAL NOTE}", " a;b"), ("\N{FULLWIDTH TILDE}", "=")]
 
 
 def _value(chance: random.Random, column: str) -> object:
@@ -63,7 +64,7 @@ def _delivery(chance: random.Random, table: str) -> str:
 
 def write_models(folder: Path) -> None:
     """One model that takes the age group but not the age, with a tree of one leaf and log-odds of exactly 0."""
-    add_file(folder, "model_meta", [(7, "m", "1", april(2), 0.5, 0.5, 3, 2, None, ["total_paid", "age_group", "city"])])
+    add_file(folder, "model_meta", [(7, "m", "1", april(2), 0.5, 0.5, 3, 2, "x", ["total_paid", "age_group", "city"])])
     nodes = [
         (0, 0, "age_group", 0.0, ["unknown", "51+"], 1, 2, 0.0, 10),
         (0, 1, "total_paid", 149.0, [], 3, 4, 0.0, 6),
@@ -98,6 +99,7 @@ def write_odd_tables(folder: Path) -> None:
         "api_requests": requests + requests[::4],
         "prediction_log": [(n, *row, chance.choice(scores), n % 2) for n, row in enumerate(runs + singles)],
         "run_metrics": [(*row, chance.choice(figures), april(1)) for row in metrics * 2],
+        "run_params": [(run, param, value) for run in "xyw" for param, value in SETTINGS] * 2,
     }
     for table, rows in tables.items():
         add_file(folder, table, rows)

@@ -21,7 +21,8 @@ def run(spark, small_dir, workspace, tmp_path):
 
 
 def test_from_raw_tables_to_answers(run, workspace, capsys):
-    for command in ("build", "train", "score", "score-submission", "log-batch 2017-05-01", "answer"):
+    assert run("store-usage") == 0
+    for command in ("build --monthly-usage", "train", "score", "score-submission", "log-batch 2017-05-01", "answer"):
         assert run(command) == 0
     assert "'train_rows': 120" in capsys.readouterr().out
     assert workspace.read_scores_csv().count() == 150
@@ -32,10 +33,12 @@ def test_from_raw_tables_to_answers(run, workspace, capsys):
 
 
 def test_refreshing_and_validating(run, workspace):
-    for command in ("import-models", "refresh --rescore", "cross-validate --refreshed --folds 2"):
+    for command in ("import-models", "refresh --rescore", "cross-validate --folds 2"):
         assert run(command) == 0
-    assert run("tune --refreshed --rates 0.1 --depths 2") == 0
+    assert run("tune --rates 0.1 --depths 2") == 0
     assert workspace.current.scores.read().count() == workspace.current.labels.read().count()
+    assert run("publish") == 0
+    assert workspace.read_scores_csv().count() == workspace.current.labels.read().count()
     assert set(rows_of(workspace.runs.read(), "run_name")) == {("cv",), ("train",)}
 
 

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from keepwell.errors import RowCountError
 from keepwell.operators.deliveries import audit_lines, number_arrivals, refused_lines, split_deliveries, typed_rows
+from keepwell.plans.features import build_feature_table
 from keepwell.plans.ingest import load_deliveries
 from keepwell.plans.refresh import Refresher
-from keepwell.queries import deliveries_sql, scoring_sql
-from keepwell.schemas import RAW_FILES
+from keepwell.plans.scoring import export_scores, log_batch_run
+from keepwell.queries import deliveries_sql, features_sql, scoring_sql
+from keepwell.schemas import FEATURE_SOURCES, RAW_FILES, SCORES
+from keepwell.settings import RawLayout
 from keepwell.sources.raw import RawTables
 from keepwell.sources.tables import INITIAL
 from tests.builders import add_file, april, frame, rows_of
@@ -159,5 +162,32 @@ def test_refreshing_in_instalments_equals_one_build_on_all_data(small, small_dir
         refresher.refresh_scores(model)
     merged = deliveries_sql.MERGED_FEATURE_TABLE
     assert_same(workspace.current.features.read(), run_sql(merged, small_dir))
-    scores = workspace.current.scores.read().drop("old_probability")
-    assert_same(scores, run_sql(scoring_sql.newest_scores(merged), small_dir))
+    scores = workspace.current.scores.read().where(F.col("model_id") == model.model_id)
+    assert_same(scores.select(*SCORES.names), run_sql(scoring_sql.newest_scores(merged), small_dir))
+
+
+def test_scoring_and_logging_read_what_build_and_refresh_wrote(small, small_dir, workspace):
+    def assert_scores_are_those_of(features: str, day: int) -> None:
+        expected = run_sql(scoring_sql.newest_scores(features), small_dir)
+        assert_same(export_scores(workspace, small.models()).drop("model_id"), expected)
+        run = log_batch_run(workspace, small.models(), april(day))
+        assert_same(run.select("msno", "probability", "prediction").toDF(*SCORES.names), expected)
+
+    build_feature_table(small, workspace)
+    load_deliveries(small.read("raw_files"), workspace)
+    Refresher(small, workspace).refresh_features()
+    assert_scores_are_those_of(deliveries_sql.MERGED_FEATURE_TABLE, day=1)
+    build_feature_table(small, workspace)
+    assert_scores_are_those_of(features_sql.FEATURE_TABLE, day=2)
+
+
+def test_a_later_export_takes_only_later_deliveries_and_keeps_its_extra_columns(spark, files, tmp_path, workspace):
+    labels = frame(spark, "msno string, is_churn int, cohort int", [("a", 0, 7)])
+    for table in FEATURE_SOURCES:
+        add_file(tmp_path, table, labels.toArrow() if table == "train_labels" else [])
+    layout = RawLayout(str(tmp_path), extra_columns={"train_labels": "cohort int"}, exported_at="2017-04-01")
+    usage = "msno,log_date,total_secs\na,20170302,%d\n"
+    load_deliveries(files((1, "user_logs", april(1), usage % 5), (2, "user_logs", april(2), usage % 8)), workspace)
+    build_feature_table(RawTables(spark, layout), workspace)
+    Refresher(RawTables(spark, layout), workspace).refresh_features()
+    assert rows_of(workspace.read_features(), "msno", "cohort", "total_secs_sum") == [("a", 7, 8)]

@@ -1,18 +1,31 @@
 import json
 import logging
 from datetime import date
+from functools import partial
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from keepwell.errors import MissingInputError, NoModelError, RowCountError
+from keepwell.models.scoring import replay_logged_requests
 from keepwell.plans.features import build_feature_table, store_snapshots, store_usage_by_month
-from keepwell.plans.scoring import answer_explain_requests, answer_score_requests, export_scores, log_batch_run
-from keepwell.queries import requests, scoring, scoring_sql
+from keepwell.plans.refresh import Refresher
+from keepwell.plans.scoring import (
+    answer_explain_requests,
+    answer_score_requests,
+    export_scores,
+    export_submission,
+    log_batch_run,
+)
+from keepwell.queries import features_sql, requests, scoring, scoring_sql, streams, streams_sql
+from keepwell.runtime import concurrently
 from keepwell.schemas import API_REQUESTS, PREDICTION_LOG, USER_LOGS
 from keepwell.settings import FeatureDates
+from keepwell.sources.prediction_log import PredictionLog
 from keepwell.sources.raw import RawTables
 from keepwell.sources.tables import ABSENT
+from keepwell.sources.workspace import Workspace
 from tests import brute_force
 from tests.builders import TWO_TREES, add_file, april, frame, rows_of
 from tests.compare import assert_same, run_sql
@@ -33,12 +46,15 @@ def saved(workspace):
     return workspace.models.saved()
 
 
-def test_a_build_replaces_the_table_and_reports_its_counts(raw, workspace, caplog):
+def test_a_build_replaces_the_table_and_reports_its_counts(spark, raw, workspace, caplog):
     build_feature_table(raw, workspace)
+    opened_before = workspace.read_features()
     with caplog.at_level(logging.INFO, "keepwell"):
         build_feature_table(raw, workspace, FeatureDates.ending_on(date(2017, 1, 31)))
     stored = rows_of(workspace.read_features(), "msno", "tenure_days", "recent_total_secs")
     assert stored == [("a", 30, 30), ("b", 0, 0)]
+    assert rows_of(spark.read.parquet(f"{workspace.root}/features")) == rows_of(workspace.read_features())
+    assert rows_of(opened_before, "msno", "tenure_days") == [("a", 89), ("b", 0)]
     assert {"members has 1 rows", "Stored a feature table of 2 rows and 29 columns"} <= set(caplog.messages)
 
 
@@ -50,6 +66,22 @@ def test_a_build_with_repeated_members_keeps_the_old_table(raw, tmp_path, worksp
     assert workspace.read_features().count() == 2
 
 
+def test_a_missing_column_fails_every_job_that_reads_it(spark, small, workspace, saved, tmp_path):
+    for table in ("train_labels", "sample_submission", "members", "payments", "user_logs"):
+        add_file(tmp_path, table, small.read(table).withColumnRenamed("log_date", "date").toArrow())
+    raw = RawTables(spark, tmp_path)
+    jobs = [
+        partial(build_feature_table, raw, workspace),
+        partial(export_submission, raw, workspace, saved),
+        partial(store_snapshots, raw, workspace, [date(2017, 1, 31)]),
+        Refresher(raw, workspace).refresh_features,
+        partial(raw.stream, "user_logs"),
+    ]
+    for job in jobs:
+        with pytest.raises(MissingInputError, match="log_date"):
+            job()
+
+
 def test_rebuilding_one_snapshot_leaves_the_others(raw, tmp_path, workspace):
     january, february = date(2017, 1, 31), date(2017, 2, 28)
     store_snapshots(raw, workspace, [january, february])
@@ -62,10 +94,21 @@ def test_rewriting_one_month_of_usage_leaves_the_others(spark, workspace):
     def logs(*rows):
         return frame(spark, USER_LOGS, [{"msno": key, "log_date": day, "total_secs": secs} for key, day, secs in rows])
 
-    export = logs(("a", 20170105, 1e9), ("a", 20170205, 1.0), (None, 20170205, 2.0), ("a", 0, None))
+    rejected = [(None, 20170105, 32.0), (None, 20170205, 2.0), ("a", 0, None)]
+    export = logs(("a", 20170105, 1e9), ("a", 20170205, 1.0), *rejected)
     store_usage_by_month(export, workspace)
-    volume = store_usage_by_month(logs(("b", 20170206, 4.0), ("b", 20170206, 4.0)), workspace, batch="february")
-    assert rows_of(volume) == [("2017-01", 1, 1, 86400), ("2017-02", 2, 1, 8), ("rejected", 2, 1, 2)]
+    february = [("b", 20170206, 4.0), ("b", 20170206, 4.0), ("b", 20170230, 16.0)]
+    for _ in range(2):
+        volume = store_usage_by_month(logs(*february), workspace)
+    assert rows_of(volume) == [("2017-01", 1, 1, 86400), ("2017-02", 2, 1, 8), ("rejected", 3, 2, 48)]
+
+
+def test_features_from_the_monthly_store_equal_those_from_the_raw_log(small, small_dir, workspace):
+    with pytest.raises(MissingInputError, match="by month"):
+        build_feature_table(small, workspace, monthly_usage=True)
+    store_usage_by_month(small.read("user_logs"), workspace)
+    built = build_feature_table(small, workspace, monthly_usage=True)
+    assert_same(built, run_sql(features_sql.FEATURE_TABLE, small_dir))
 
 
 def test_scoring_needs_features_and_a_model(raw, workspace, small):
@@ -85,14 +128,45 @@ def test_each_batch_run_is_logged_once_under_rising_ids(raw, workspace, saved):
     assert len({row[0] for row in logged}) == 4
 
 
+def test_overlapping_batch_runs_leave_a_readable_log_with_each_run_once(spark, raw, workspace, saved, monkeypatch):
+    build_feature_table(raw, workspace)
+    together, claim = Barrier(3, timeout=120), PredictionLog._claim
+    monkeypatch.setattr(PredictionLog, "_claim", lambda log: (together.wait(), claim(log))[1])
+    runs = (partial(log_batch_run, Workspace(spark, workspace.root), saved, april(day)) for day in (1, 1, 2))
+    concurrently(spark, runs)
+    logged = rows_of(workspace.predictions.read(), "logged_at", "msno", "log_id")
+    assert [row[:2] for row in logged] == [(april(day), key) for day in (1, 2) for key in "ab"]
+    assert len({row[2] for row in logged}) == 4
+
+
+def test_a_batch_run_and_the_scoring_stream_share_the_log(spark, small, small_dir):
+    log = streams.log_batch_while_serving(spark, small_dir)
+    earlier, batch, singles = (log.where(F.col("origin") == origin) for origin in ("earlier", "batch", "request"))
+    scores = ("probability AS churn_probability", "prediction AS churn_prediction")
+    assert_same(earlier.drop("origin", "source_key"), small.read("prediction_log"))
+    assert_same(batch.selectExpr("source_key AS msno", *scores), run_sql(scoring_sql.BATCH_SCORES, small_dir))
+    scored = f"SELECT * EXCLUDE (status, model_id) FROM ({streams_sql.REQUEST_OUTCOMES}) WHERE status = 'scored'"
+    assert_same(singles.selectExpr("bigint(source_key) AS request_id", *scores), run_sql(scored, small_dir))
+    ids = rows_of(log, "log_id")
+    assert len(set(ids)) == len(ids) and ids[: earlier.count()] == rows_of(earlier, "log_id")
+
+
+def test_numbers_beyond_a_double_are_logged_as_numbers_and_replay(spark, workspace, saved):
+    body = '{"features": {"bd": 1e999, "x\\":\\"Infinity": -1e999}}'
+    answer_score_requests(frame(spark, API_REQUESTS, [(1, april(1), "single", body)]), workspace, saved)
+    log = workspace.predictions.read()
+    assert json.loads(log.first().features) == json.loads(body)["features"]
+    assert rows_of(replay_logged_requests(log, saved.current()), "new_probability") == rows_of(log, "probability")
+
+
 def test_ids_stay_unique_across_many_tasks(spark, workspace):
-    workspace.predictions.start_from(frame(spark, PREDICTION_LOG, [(70, april(1), "old", None, 0.5, 1)]))
+    workspace.predictions.start_from(frame(spark, PREDICTION_LOG, [(2**50, april(1), "old", None, 0.5, 1)]))
     scores = spark.range(0, 1000, 1, 23).select(F.col("id").cast("string").alias("msno"))
     workspace.predictions.log_batch_predictions(
         scores.withColumns({"churn_probability": F.lit(0.1), "churn_prediction": F.lit(0)}), 1, april(1)
     )
     ids = [log_id for (log_id,) in rows_of(workspace.predictions.read(), "log_id")]
-    assert (ids[0], len(set(ids))) == (70, 1001)
+    assert (ids[0], len(set(ids))) == (2**50, 1001)
 
 
 def test_the_logged_batch_run_holds_the_batch_scores(spark, small, small_dir):

@@ -70,6 +70,7 @@ STATEMENTS = {
     deliveries.merge_transaction_features: deliveries_sql.MERGED_TRANSACTION_FEATURES,
     deliveries.refresh_features: deliveries_sql.REFRESHED_FEATURES,
     deliveries.rescore_touched_subscribers: deliveries_sql.RESCORED_SUBSCRIBERS,
+    deliveries.refresh_score_publish: deliveries_sql.PUBLISHED_SCORES,
     preparation.model_inputs: preparation_sql.MODEL_INPUTS,
     preparation.select_model_inputs: preparation_sql.SELECTED_INPUTS,
     preparation.encode_categories: preparation_sql.AGE_CODES,
@@ -97,6 +98,8 @@ STATEMENTS = {
     evaluation.model_info: evaluation_sql.MODEL_INFO,
     evaluation.feature_importance: evaluation_sql.FEATURE_IMPORTANCE,
     evaluation.cv_summary: evaluation_sql.CV_SUMMARY,
+    evaluation.compare_run_settings: evaluation_sql.RANKED_SETTINGS,
+    evaluation.log_run_metrics: evaluation_sql.RECORDED_RUNS,
     monitoring.prediction_log_daily: monitoring_sql.DAILY_VOLUME,
     monitoring.score_drift: monitoring_sql.SCORE_DRIFT,
     monitoring.risk_transitions: monitoring_sql.RISK_TRANSITIONS,
@@ -122,6 +125,7 @@ FIXED_LENGTHS = {
     evaluation.threshold_sweep: 99,
     evaluation.model_info: 1,
     evaluation.feature_importance: 2,
+    evaluation.log_run_metrics: 1,
 }
 
 

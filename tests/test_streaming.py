@@ -75,6 +75,11 @@ def test_disorder_restarts_and_replays_do_not_change_the_result(job, small, smal
 
     assert_same(result(workspace), run_sql(sql, small_dir))
 
+    folders = set(Path(workspace.root).rglob("commit=*"))
+    add_file(tmp_path, table, rows[:0])
+    job(inbox.stream(table), workspace).awaitTermination()
+    assert set(Path(workspace.root).rglob("commit=*")) == folders
+
 
 def test_redeliveries_count_in_their_own_hour_across_empty_batches(inbox, tmp_path, workspace):
     retried, broken = (1, april(1, 9), "single", EMPTY_REQUEST), (2, april(1, 9), "single", None)

@@ -1,13 +1,16 @@
-import shutil
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from keepwell.errors import ConcurrentWriteError, MissingInputError
+from keepwell.errors import ConcurrentWriteError, KeepwellError, MissingInputError
+from keepwell.runtime import concurrently
 from keepwell.schemas import INT, STRING, schema
-from keepwell.sources.tables import ABSENT, AppendTable, KeyedTable, PartitionedTable, ReplacedTable
+from keepwell.sources import files
+from keepwell.sources.publishing import PublishedTable
+from keepwell.sources.tables import ABSENT, AppendTable, KeyedTable, PartitionedTable
 from tests.builders import frame, rows_of
 
 COLUMNS = schema(id=INT, value=STRING, at=INT)
@@ -30,7 +33,7 @@ def log(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "keyed"), COLUMNS, ["id"], max_changes=2)
+    return KeyedTable(spark, str(tmp_path / "keyed"), COLUMNS, ["id"], fan_in=2)
 
 
 def test_an_absent_table_is_empty(log, keyed):
@@ -59,16 +62,26 @@ def test_a_failed_write_leaves_no_trace(log, keyed, rows, failing):
 def test_files_without_the_success_marker_are_ignored(log, rows):
     log.commit(rows((1, "half written", 0)))
     (Path(urlparse(log.commits()[0].path).path) / "_SUCCESS").unlink()
-    log.commit(rows((1, "whole", 0)))
-    assert (log.version, rows_of(log.read())) == (1, [(1, "whole", 0)])
+    restarted = AppendTable(log.spark, log.path, COLUMNS)
+    restarted.commit(rows((1, "whole", 0)))
+    assert (restarted.version, rows_of(restarted.read())) == (2, [(1, "whole", 0)])
 
 
-def test_two_writers_of_one_version_are_noticed(log, rows):
-    log.commit(rows((1, "a", 0)))
-    folder = urlparse(log.commits()[0].path).path
-    shutil.copytree(folder, f"{folder}0")
+def test_of_two_writers_of_one_version_the_later_fails_and_the_table_stays_whole(spark, log, rows, monkeypatch):
+    def overtaken(frame):
+        AppendTable(spark, log.path, COLUMNS).start_from(rows((1, "first", 0)))
+        return frame
+
+    monkeypatch.setattr(log, "_conform", overtaken)
     with pytest.raises(ConcurrentWriteError):
-        log.read()
+        log.start_from(rows((1, "second", 0)))
+    assert rows_of(log.read()) == [(1, "first", 0)]
+
+
+def test_many_writers_may_append_at_once(spark, log, rows):
+    writers = (AppendTable(spark, log.path, COLUMNS, fan_in=2) for _ in range(12))
+    concurrently(spark, (partial(writer.commit, rows((n, "a", 0))) for n, writer in enumerate(writers)))
+    assert rows_of(log.read(), "id") == [(n,) for n in range(12)]
 
 
 def test_unseen_rows_are_those_with_new_ids(log, rows):
@@ -85,7 +98,21 @@ def test_upserts_survive_compaction(keyed, rows):
         expected |= {row[0]: row for row in changes}
         assert rows_of(keyed.read()) == sorted(expected.values())
         assert rows_of(keyed.read(after=version - 1)) == changes
-    assert len(keyed.superseded()) == 6
+    assert [commit[:2] for commit in keyed.commits()] == [(1, 1), (2, 5), (6, 7)]
+    assert len(keyed.superseded()) == 8
+
+
+def test_merging_waits_for_a_writer_that_is_still_at_work(spark, tmp_path, rows):
+    quick, slow = (AppendTable(spark, str(tmp_path), COLUMNS, fan_in=2) for _ in range(2))
+    for version in range(1, 6):
+        if version == 3:
+            assert slow._claim() == version
+        else:
+            quick.commit(rows((version, "quick", 0)))
+    slow._store(rows((3, "slow", 0)), 3)
+    assert [commit[:2] for commit in quick.commits()] == [(1, 1), (2, 2), (3, 3), (4, 5)]
+    assert rows_of(quick.read(), "id") == [(version,) for version in range(1, 6)]
+    assert rows_of(quick.read(after=4), "id") == [(5,)]
 
 
 def test_the_latest_row_wins_in_any_order(keyed, rows):
@@ -111,17 +138,34 @@ def test_a_follower_sees_each_change_once(log, keyed, rows):
 
 
 def test_a_table_is_replaced_only_by_a_finished_write(spark, tmp_path, rows, failing):
-    table = ReplacedTable(spark, str(tmp_path / "a table [1]"))
+    table = PublishedTable(spark, str(tmp_path / "a table [1]"))
     with pytest.raises(MissingInputError):
         table.location()
-    opened_before = spark.read.parquet(table.replace(rows((1, "old", 0)).write.format("parquet")))
+    path = table.replace(rows((1, "old", 0)).write.format("parquet"))
     with pytest.raises(Exception, match="is not true|TASK_WRITE_FAILED"):
         table.replace(failing.write.format("parquet"))
-    assert rows_of(spark.read.parquet(table.location())) == [(1, "old", 0)]
+    assert rows_of(spark.read.parquet(path)) == [(1, "old", 0)]
     table.replace(rows((2, "new", 1)).write.format("parquet"))
-    assert rows_of(spark.read.parquet(table.location())) == [(2, "new", 1)]
-    assert rows_of(opened_before) == [(1, "old", 0)]
-    assert table.superseded() == [table.commits()[0].path]
+    assert rows_of(spark.read.parquet(path)) == [(2, "new", 1)]
+    (earlier,) = table.superseded()
+    assert rows_of(spark.read.parquet(files.literal_path(earlier))) == [(1, "old", 0)]
+
+
+def test_a_rerun_after_a_stop_between_the_renames_leaves_one_table(spark, tmp_path, rows, monkeypatch):
+    table, rename = PublishedTable(spark, str(tmp_path / "table")), files.rename
+    table.replace(rows((1, "old", 0)).write.format("parquet"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "rename", lambda *call: 1 / 0 if call[-1] == table.path else rename(*call))
+        table.replace(rows((2, "stopped", 0)).write.format("parquet"))
+    table.replace(rows((3, "new", 0)).write.format("parquet"))
+    assert rows_of(spark.read.parquet(table.path)) == [(3, "new", 0)]
+
+
+def test_somebody_elses_folder_is_never_replaced(spark, tmp_path, rows):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(KeepwellError, match="left alone"):
+        PublishedTable(spark, str(tmp_path)).replace(rows().write.format("parquet"))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_partitions_are_replaced_together_or_not_at_all(spark, tmp_path, rows, failing):
