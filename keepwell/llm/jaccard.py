@@ -59,7 +59,8 @@ def jaccard_join(
     filled = sketches.where("n_shingles > 0")
     sets = materialize(filled.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
-    postings = materialize(_shared_postings(filled, similarity).join(sets, "doc_id", "left_semi"))
+    copies = lookup_side(filled.select("doc_id").join(sets, "doc_id", "left_anti"))
+    postings = materialize(_shared_postings(filled.join(copies, "doc_id", "left_anti"), similarity))
     members = _tile_members(materialize(postings.join(_blocks(postings, similarity), "doc_id")))
     members = members.join(filled.select("doc_id", "n_shingles", "signature"), "doc_id")
     hopeful = materialize(_per_tile(members, partial(tiles.screen_tile, similarity), members.schema))
