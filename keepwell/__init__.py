@@ -1,3 +1,3 @@
 """Subscriber-retention analytics on PySpark: features, churn models, scoring and monitoring."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -39,7 +39,7 @@ def test_refreshing_and_validating(run, workspace):
     assert workspace.current.scores.read().count() == workspace.current.labels.read().count()
     assert run("publish") == 0
     assert workspace.read_scores_csv().count() == workspace.current.labels.read().count()
-    assert set(rows_of(workspace.runs.read(), "run_name")) == {("cv",), ("train",)}
+    assert set(rows_of(workspace.runs.metrics.read(), "run_name")) == {("cv",), ("train",)}
 
 
 def test_streams_work_through_their_backlog(run, workspace):
