@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from keepwell.errors import MissingInputError
 from keepwell.llm.chunks import ChunkMemo
@@ -105,6 +106,9 @@ def library_encoder(spec: TokenizerSpec, match_special_tokens: bool = True) -> C
     """Encodes texts with the library. Without ``match_special_tokens``, their spellings are ordinary text."""
     tokenizer = spec.load()
     tokenizer.encode_special_tokens = not match_special_tokens
+    if isinstance(tokenizer.model, BPE):
+        # The memo makes the model's own cache useless, and a worker would keep that of every task it has run.
+        tokenizer.model._resize_cache(0)
     merge, spelling = tokenizer.model.tokenize, "".join(sorted(byte_alphabet(), key=byte_alphabet().get))
 
     def encode(chunks: Sequence[str]) -> Iterator[bytes]:
