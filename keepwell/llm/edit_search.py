@@ -34,6 +34,8 @@ def _advance(equal: Bits, plus: Bits, minus: Bits) -> tuple[Bits, Bits, Bits, Bi
 
 def least_distance(passage: str, text: str) -> int:
     """The fewest insertions, deletions and substitutions that turn ``passage`` into some part of ``text``."""
+    if passage in text:
+        return 0
     places = defaultdict(int)
     for place, character in enumerate(passage):
         places[character] |= 1 << place
@@ -56,11 +58,17 @@ class PassageIndex:
         for number, (passage, budget) in enumerate(zip(passages, budgets)):
             pieces = list(pairwise(len(passage) * cut // (budget + 1) for cut in range(budget + 2)))
             per_group = max(1, WORD_BITS // math.ceil(len(passage) / len(pieces)))
+            own = defaultdict(list)
             for group in np.array_split(pieces, math.ceil(len(pieces) / per_group)):
                 first, last = group[0, 0], group[-1, 1]
                 for start, stop in group.tolist():
-                    uses[passage[start:stop]].append((len(groups), stop))
+                    own[passage[start:stop]].append((len(groups), stop))
                 groups.append((number, first, min(last - first, WORD_BITS), len(group) - 1))
+            for piece, found in own.items():
+                # The stretches around the first and the last repeat of a piece cover those of all in between.
+                uses[piece] += found if len(found) <= 2 else [(len(groups), found[end][1]) for end in (0, -1)]
+            # The group of such repeats: one character with one edit, which passes every screen.
+            groups.append((number, 0, 1, 1))
 
         self.matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, piece in enumerate(uses):

@@ -44,7 +44,7 @@ def test_the_bit_parallel_distance_is_that_of_the_table(passage, text):
 def test_the_search_finds_all_that_trying_every_pair_does(percent):
     chance = random.Random(percent)
     passages = ["".join(chance.choices("abcd ", k=length)) for length in (5, 20, 63, 64, 65, 130, 260)]
-    passages += [passages[-1][:100], "ab" * 40]
+    passages += [passages[-1][:100], "ab" * 40, "a" * 70 + "bcd" + "a" * 30]
     budgets = [len(passage) * percent // 100 for passage in passages]
     texts = [
         "x" * chance.randint(0, 2) + edited(passage, chance.randint(0, 2 * budget + 1), chance)
@@ -57,6 +57,13 @@ def test_the_search_finds_all_that_trying_every_pair_does(percent):
     assert list(found) == [match for match in distances if match[2] <= budgets[match[1]]]
 
 
+def test_a_repetitive_item_in_a_repetitive_text_does_not_multiply_the_hits():
+    passage, text = "ab" * 2_000 + "c", "ab" * 20_000
+    index = PassageIndex([passage], [400])
+    assert index.use_counts.max() == 2
+    assert list(index.search(text, np.array([0, len(text)]))) == [(0, 0, 1)]
+
+
 @pytest.mark.parametrize("block_characters", [10**6, 60], ids=["one block", "several blocks"])
 def test_leaks_are_found_through_case_punctuation_and_edits(spark, block_characters):
     items = [(1, QUESTION), (1, QUESTION), (None, RIDDLE), (3, None), (4, "the same"), (5, "?!")]
