@@ -76,17 +76,21 @@ def build_features(
     return build_features(subscribers, thinned, dates).withColumn(IN_SAMPLE, sampled)
 
 
-def features_as_of(subscribers: DataFrame, activity: Activity, views: Mapping[date, FeatureDates]) -> DataFrame:
+def features_as_of(
+    subscribers: DataFrame, activity: Activity, views: Mapping[date, FeatureDates], count_usage: bool = False
+) -> DataFrame:
     """Point-in-time features: one row per ``as_of`` day and subscriber, ignoring activity after that day.
 
     ``views`` gives the feature dates for each such day. Each input is scanned once, and a subscriber's views
     travel through the shuffles and joins side by side in one row; they become rows of their own only at the end.
+    ``count_usage`` adds ``usage_rows``, the number of log rows behind each view.
     """
     paid, heard, days = [], [], []
     for as_of, dates in views.items():
         paid.append(F.struct(*payment_aggregates(only_where(F.col(PAID_ON) <= as_of))))
         in_window = only_where(F.col("log_date").between(dates.usage_start, as_of))
-        heard.append(F.struct(*usage_aggregates(dates.recent_start, in_window)))
+        counts = [F.count(in_window(KEY)).alias("usage_rows")] if count_usage else []
+        heard.append(F.struct(*usage_aggregates(dates.recent_start, in_window), *counts))
         days.append(F.struct(F.lit(as_of).alias(AS_OF), F.lit(dates.cutoff).alias("cutoff")))
 
     logs = cap_usage_seconds(usage_since(activity.user_logs, min(dates.usage_start for dates in views.values())))
