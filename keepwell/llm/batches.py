@@ -62,6 +62,8 @@ def map_texts(
             kernel = kernel or make_kernel()
             for rows in slices(texts, slice_bytes):
                 yield pa.RecordBatch.from_pydict(dict(kernel(texts[rows])), arrow_schema).to_struct_array()
+            # Workers are reused, and would otherwise carry what one operator has freed into the next.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, columns)(readable(text))
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from keepwell.llm.arrays import bounds_from, flat_values, to_binaries, to_lists
-from keepwell.llm.batches import TextKernel, map_texts, quoted, with_fields
-from keepwell.llm.chunks import SLICE_BYTES, ChunkMemo
+from keepwell.llm.batches import MEGABYTE, TextKernel, map_texts, quoted, with_fields
+from keepwell.llm.chunks import ChunkMemo
 from keepwell.llm.vocabulary import TokenizerSpec, byte_alphabet
 from keepwell.schemas import INT, STRING, schema
 
@@ -32,6 +32,8 @@ NO_RANK = -1
 # Symbols that are no tokens: what stands between two words, and what a merge leaves of its right half.
 GAP, MERGED = -1, -2
 TEXTS_PER_STEP = 256
+# The index takes some tens of bytes for every byte of a slice's new words.
+SLICE_BYTES = 3 * MEGABYTE // 2
 
 
 def bpe_encode(
@@ -46,10 +48,10 @@ def bpe_encode(
     overlaps itself, the leftmost merges first. Every row is encoded on its own, repeated ones too.
     """
     spec = TokenizerSpec(tokenizer_path)
-    merges, decode = MergeTable(spec), Decoder(spec) if "decoded" in outputs else None
+    encoder, decode = ChunkEncoder(spec, MergeTable(spec)), Decoder(spec) if "decoded" in outputs else None
 
     def make_kernel() -> TextKernel:
-        memo = ChunkMemo(spec.cuts, ChunkEncoder(spec, merges))
+        memo = ChunkMemo(spec.cuts, encoder)
 
         def encode(texts: pa.Array) -> dict[str, pa.Array]:
             ids, bounds = memo(texts)
@@ -201,15 +203,16 @@ class ChunkEncoder:
     """Gives chunks their ids as bytes. The file's own normalizer and pre-tokenizer say what the words are."""
 
     def __init__(self, spec: TokenizerSpec, merges: MergeTable):
+        # Only these two stages travel to the tasks, which never hold the library's model.
         tokenizer = spec.load()
-        self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
-        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.added = spec.added
         longest_first = sorted(spec.added, key=len, reverse=True)
         self.around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
         self.merges = merges
 
     def __call__(self, chunks: Sequence[str]) -> Iterator[bytes]:
+        normalize = str if self.normalizer is None else self.normalizer.normalize_str
         words, word_bounds, added_ids = [], [0], {}
         for chunk in chunks:
             for part in self.around_added(chunk):
@@ -217,7 +220,7 @@ class ChunkEncoder:
                     added_ids[len(words)] = self.added[part]
                     words.append("?")
                 else:
-                    words += [word for word, _ in self.split(self.normalize(part))]
+                    words += [word for word, _ in self.splitter.pre_tokenize_str(normalize(part))]
             word_bounds.append(len(words))
 
         codes = np.frombuffer(" ".join(["", *words, ""]).encode("utf-16-le"), "<u2")
