@@ -5,7 +5,7 @@ runs without a table of values and without a shuffle. Different values of a form
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from functools import partial
 from typing import Any
 
@@ -37,6 +37,8 @@ def pseudonymize(
     Only valid values change, and into valid ones: cards pass Luhn, IBANs modulo 97, and dates are real days of 1900
     to 2099. No value maps to itself. Separators and ASCII case do not matter for linking. Names and street addresses
     are not looked for. Whoever holds the key can undo the change with ``reverse``, so keep it from the corpus.
+    A value is also found among other groups of digits, as a card after a year. Only there can ``reverse`` go wrong,
+    if the pseudonym happens to make another valid value with its neighbours.
 
     A text without personal data, null and empty ones too, stays as it is and has no spans. Every row is rewritten
     on its own, repeated ones alike.
@@ -84,12 +86,24 @@ class Rewriter:
         pieces, spans, copied, written, line_start = [], [], 0, 0, 0
         for line in text.split("\n"):
             line_end = line_start + len(line)
-            for match in self.pattern.finditer(text, line_start, line_end) if self.hint.search(line) else ():
-                kind = match.lastgroup
-                if kind in self.kinds and (pseudonym := self.pseudonym(kind, match[kind])):
+            for match in self._values(text, line_start, line_end) if self.hint.search(line) else ():
+                if (kind := match.lastgroup) in self.kinds:
+                    pseudonym = self.pseudonym(kind, match[kind])
                     pieces += [text[copied : match.start(kind)], pseudonym]
                     start = written + match.start(kind) - copied
                     copied, written = match.end(kind), start + len(pseudonym)
                     spans.append((kind, start, written))
             line_start = line_end + 1
         return "".join([*pieces, text[copied:]]), spans
+
+    def _values(self, text: str, start: int, stop: int) -> Iterator[re.Match]:
+        """The valid values in a line. A look-alike that fails its check does not hide one that it overlaps."""
+        while longest := self.pattern.search(text, start, stop):
+            match = longest
+            while match and not FORMATS[match.lastgroup].shape(match[match.lastgroup]):
+                match = self.pattern.match(text, match.start(), text.rfind(" ", *match.span()))
+            if match:
+                yield match
+            # Look-alikes with digits are short, so searching them again keeps the time linear.
+            search_again = not match and any(map(str.isdigit, longest[0]))
+            start = longest.start() + 1 if search_again else (match or longest).end()

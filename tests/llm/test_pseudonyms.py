@@ -96,3 +96,25 @@ def test_short_keys_and_unknown_kinds_are_refused(spark):
         pseudonymize(documents(spark, []), b"short")
     with pytest.raises(ValueError, match="shoe_size"):
         pseudonymize(documents(spark, []), KEY, kinds=["shoe_size"])
+
+
+# Made-up values, each beside characters that make a longer or an earlier look-alike of it.
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("paid in 2024 ", "4111 1111 1111 1111", ""),
+        ("seat AB12 ", "4111 1111 1111 1111", " today"),
+        ("", "BE68 5390 0754 7034", " 2024"),
+        ("to ", "BE68 5390 0754 7034", " FROM 12 May"),
+    ],
+)
+def test_an_invalid_look_alike_hides_no_value(before, value, after):
+    rewriter = Rewriter(KEY)
+    pseudonym = rewriter.rewrite(value)[0]
+    assert pseudonym != value
+    assert rewriter.rewrite(before + value + after)[0] == before + pseudonym + after
+
+
+def test_a_long_look_alike_is_searched_once():
+    text = "sk-" * 200_000
+    assert Rewriter(KEY).rewrite(text) == (text, [])
