@@ -9,6 +9,10 @@
 4. In a tile, bit counts of the signatures bound each overlap from above. Only sets that survive this are read
    again as sorted arrays and intersected.
 5. A tile reports one row per linked set, never its pairs, and connected components join the tiles up.
+
+Counting links takes every pair of a group of near copies, but finding components does not. For these, the holders of
+a crowded token are first linked within random blocks, which connects most of a group in linear time. Sets that are
+then known to be connected no longer call for a tile with each other.
 """
 
 import math
@@ -33,6 +37,8 @@ from keepwell.schemas import LONG, schema
 # These bounds shape the work only. No value of them changes a result.
 MAX_COMMON_SHINGLES = 1 << 20
 BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 18
+# A set of a crowd is first put into so many random blocks, and so ties them together.
+CROWD_BLOCKS = 2
 
 SKETCH = schema(fingerprint=BinaryType(), n_shingles=LONG, signature=BinaryType(), prefix=ArrayType(LONG))
 WHOLE_SET = schema(fingerprint=BinaryType(), shingles=BinaryType())
@@ -41,13 +47,18 @@ PARTNERS = schema(doc_id=LONG, reached=LONG, partners=LONG)
 
 
 def jaccard_join(
-    docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``n_rows``.
 
     Words are separated by ASCII white space, and A to Z count as lower case. A text with too few words has one
     shingle; a null or blank one has none and links with nothing. A similarity exactly at the threshold links.
     ``component_id`` is the least id that links lead to, and ``n_links`` counts the directly linked documents.
+    Without ``count_links`` that column is left out, and large groups of near copies take far less work.
 
     Ids are integers. Rows with a null id are left out. The ``n_rows`` rows that share an id are one document, and
     if their texts differ, the same one of them is used in every run. No other column is read or returned.
@@ -59,14 +70,24 @@ def jaccard_join(
     filled = sketches.where("n_shingles > 0")
     sets = materialize(filled.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
+    def links_among(members: DataFrame) -> DataFrame:
+        members = members.join(filled.select("doc_id", "n_shingles", "signature"), "doc_id")
+        hopeful = materialize(_per_tile(members, partial(tiles.screen_tile, similarity), members.schema))
+        read = hopeful.join(sets.drop("fingerprint"), "doc_id").join(_whole_sets(texts, hopeful, similarity), "doc_id")
+        return materialize(_per_tile(read, partial(tiles.verify_tile, similarity, count_links), PARTNERS))
+
     copies = lookup_side(filled.select("doc_id").join(sets, "doc_id", "left_anti"))
     postings = materialize(_shared_postings(filled.join(copies, "doc_id", "left_anti"), similarity))
-    members = _tile_members(materialize(postings.join(_blocks(postings, similarity), "doc_id")))
-    members = members.join(filled.select("doc_id", "n_shingles", "signature"), "doc_id")
-    hopeful = materialize(_per_tile(members, partial(tiles.screen_tile, similarity), members.schema))
-
-    members = hopeful.join(sets.drop("fingerprint"), "doc_id").join(_whole_sets(texts, hopeful, similarity), "doc_id")
-    found = materialize(_per_tile(members, partial(tiles.verify_tile, similarity), PARTNERS))
+    # Stored, so that its joins shuffle it anew and Spark can split a hot token's rows.
+    holders = materialize(postings.groupBy("token").count().where("count > 1"))
+    crowded = holders.where(F.col("count") > BLOCK_SETS)
+    if count_links or crowded.isEmpty():
+        unmarked = postings.withColumn("inside", F.lit(None).cast("boolean"))
+        found = links_among(_tile_members(unmarked, holders, similarity))
+    else:
+        known = connected_components(links_among(_crowd_members(postings, crowded)), "doc_id", "reached")
+        found = links_among(_tile_members(_mark_insiders(postings, known), holders, similarity))
+        found = found.unionByName(known.toDF("doc_id", "reached"), allowMissingColumns=True)
 
     roots = connected_components(found, "doc_id", "reached").withColumnRenamed("node", "doc_id")
     classes = (
@@ -74,18 +95,18 @@ def jaccard_join(
         .join(found.groupBy("doc_id").agg(F.sum("partners").alias("partners")), "doc_id", "left")
         .selectExpr("fingerprint", "coalesce(root, doc_id) AS root", "coalesce(partners, 0) + copies - 1 AS links")
     )
-    return sketches.join(classes, "fingerprint", "left").selectExpr(
+    joined = sketches.join(classes, "fingerprint", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(links, 0) AS n_links", "n_rows"
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Keep one row, with the least id, of every component of ``jaccard_join``. Rows with a null id all stay."""
-    crowded = materialize(
-        jaccard_join(docs, similarity, id_column, text_column).where("doc_id <> component_id OR n_rows > 1")
-    )
+    components = jaccard_join(docs, similarity, id_column, text_column, count_links=False)
+    crowded = materialize(components.where("doc_id <> component_id OR n_rows > 1"))
 
     def by_id(chosen: DataFrame, how: str) -> DataFrame:
         ids = lookup_side(chosen.select("doc_id")).alias("chosen")
@@ -144,27 +165,60 @@ def _shared_postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return shared.selectExpr("doc_id", "n_shingles", "token", reach)
 
 
-def _blocks(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``block`` of each set that shares a token. Near copies tend to agree on their most shared token."""
-    # Both summaries are stored, so that their joins shuffle them anew and Spark can split a hot token's rows.
-    holders = materialize(postings.groupBy("token").count().where("count > 1"))
-    band = F.floor(F.log("n_shingles") / math.log(101 / similarity.percent)).alias("band")
-    anchor = F.max(F.struct("count", "token"))["token"].alias("anchor")
-    anchored = materialize(postings.join(holders, "token").groupBy("doc_id", "n_shingles").agg(anchor, band))
+def _deal(sets: DataFrame) -> DataFrame:
+    """A random ``block`` for each row of ``doc_id``, ``n_shingles`` and ``pile``, among as few as its pile needs."""
+    # Both sides are stored, so that their join shuffles them anew and Spark can split a large pile.
+    sets = materialize(sets)
     load = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    groups = materialize(anchored.groupBy("anchor", "band").agg(F.ceil(load).alias("blocks")))
-    block = F.xxhash64("anchor", "band", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    return anchored.join(groups, ["anchor", "band"]).select("doc_id", block.alias("block"))
+    piles = materialize(sets.groupBy("pile").agg(F.ceil(load).alias("blocks")))
+    block = F.xxhash64("pile", F.pmod(F.xxhash64("pile", "doc_id"), "blocks"))
+    return sets.join(piles, "pile").select("doc_id", block.alias("block"))
+
+
+def _crowd_members(postings: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each holder of ``crowded`` tokens in a one-block tile for each of its most shared ones."""
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "token"))
+    chosen = postings.join(lookup_side(crowded), "token").withColumn("place", place).where(f"place <= {CROWD_BLOCKS}")
+    dealt = _deal(chosen.selectExpr("doc_id", "n_shingles", "token AS pile"))
+    return dealt.withColumns(dict.fromkeys(TILE, F.col("block")))
 
 
-def _tile_members(postings: DataFrame) -> DataFrame:
-    """Each set once for every block, its own included, in which a set of a fitting size has one of its tokens."""
-    offers = postings.groupBy("token", F.col("block").alias("other")).agg(
+def _mark_insiders(postings: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``inside``: whether the set is in the ``known`` component that has most of the token's holders.
+
+    It is null for a token that no linked set holds. Two insiders of a token are connected already.
+    """
+    roots = known.toDF("doc_id", "root").union(known.selectExpr("root AS doc_id", "root").distinct())
+    rooted = postings.join(lookup_side(roots), "doc_id", "left")
+    shares = rooted.where(F.isnotnull("root")).groupBy("token", "root").count()
+    largest = lookup_side(shares.groupBy("token").agg(F.max(F.struct("count", "root"))["root"].alias("largest")))
+    inside = F.when(F.isnotnull("largest"), F.col("root").eqNullSafe(F.col("largest")))
+    return rooted.join(largest, "token", "left").select(*postings.columns, inside.alias("inside"))
+
+
+def _blocks(postings: DataFrame, holders: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``block`` of each set that shares a token. Near copies tend to agree on their most shared token."""
+    band = F.floor(F.log("n_shingles") / math.log(101 / similarity.percent))
+    anchor = F.max(F.struct("count", "token", "inside"))
+    shared = postings.join(holders, "token")
+    return _deal(shared.groupBy("doc_id", "n_shingles").agg(F.xxhash64(anchor, band).alias("pile")))
+
+
+def _tile_members(postings: DataFrame, holders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set once for every block, its own included, in which a set of a fitting size has one of its tokens.
+
+    A token does not bring two of its insiders together. That is part of the join's key, so they never meet in it.
+    """
+    postings = materialize(postings.join(_blocks(postings, holders, similarity), "doc_id"))
+    offers = postings.groupBy("token", F.col("block").alias("other"), F.col("inside").alias("from_inside")).agg(
         F.min("n_shingles").alias("smallest"), F.max("reach").alias("furthest"), F.count("*").alias("holders")
     )
+    offers = offers.withColumn("to_inside", F.explode(F.expr("if(NOT from_inside, array(false, true), array(false))")))
     return (
-        postings.join(offers, "token")
-        .where("smallest <= reach AND n_shingles <= furthest AND (other <> block OR holders > 1)")
+        postings.withColumn("to_inside", F.expr("inside IS TRUE"))
+        .join(offers, ["token", "to_inside"])
+        .where("smallest <= reach AND n_shingles <= furthest")
+        .where("other <> block OR holders > 1 OR from_inside <> inside")
         .selectExpr("doc_id", "block", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
         .distinct()
     )

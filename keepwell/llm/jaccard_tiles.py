@@ -140,12 +140,19 @@ def screen_tile(similarity: Similarity, members: Sequence[Member], one_block: bo
     return [members[place] for place in np.flatnonzero(hopeful)]
 
 
-def verify_tile(similarity: Similarity, members: Sequence[Member], one_block: bool) -> list[dict[str, int]]:
-    """For each linked member, its number of partners with their copies, and the least id it reaches in the tile."""
+def verify_tile(
+    similarity: Similarity, count_links: bool, members: Sequence[Member], one_block: bool
+) -> list[dict[str, int]]:
+    """For each linked member, its number of partners with their copies, and the least id it reaches in the tile.
+
+    Without ``count_links``, members that reach each other already are not compared, and so are not counted.
+    """
     ids, sizes, copies = (np.array([member[name] for member in members]) for name in ("doc_id", "n_shingles", "copies"))
     sets = [np.frombuffer(member["shingles"], np.int64) for member in members]
     reached, partners = ids.copy(), np.zeros(len(members), np.int64)
     for one, others in _candidates(similarity, members, one_block):
+        if not count_links and not len(others := others[reached[others] != reached[one]]):
+            continue
         theirs = np.concatenate([sets[other] for other in others.tolist()])
         shared = sets[one].take(np.searchsorted(sets[one], theirs), mode="clip") == theirs
         linked = others[similarity.links(row_sums(shared, bounds_from(sizes[others])), sizes[others] + sizes[one])]
