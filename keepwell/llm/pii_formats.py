@@ -4,6 +4,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Hashable, Sequence
 from datetime import date
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -100,6 +101,38 @@ def _permute_address(address: str, step: Step) -> str:
     return ".".join(_permute_parts(address.split("."), lambda octet: OCTETS[len(octet)], step))
 
 
+def _alike_in_hex(character: str) -> str:
+    return next((kind for kind in (digits, "abcdef", "ABCDEF") if character in kind), "")
+
+
+def _is_ipv6(address: str) -> bool:
+    """Whether the address is well formed and has more than zeros after its first group."""
+    try:
+        return any(IPv6Address(address).packed[2:])
+    except ValueError:
+        return False
+
+
+def _permute_ipv6(address: str, step: Step) -> str:
+    """The first group and all leading zeros stay, so an address has one pseudonym however far it is shortened."""
+
+    def options(part: str) -> Sequence[str]:
+        if re.fullmatch(":0*[1-9]", part):
+            return [part[:-1] + digit for digit in digits[1:]]
+        return _alike_in_hex(part)
+
+    return address[:4] + "".join(_permute_parts(re.findall(":0*[1-9]?|.", address[4:]), options, step))
+
+
+def _is_mac_address(address: str) -> bool:
+    """Six pairs of plain digits between hyphens are more likely a time, and pairs of letters a placeholder."""
+    return any(map(str.isdigit, address)) and not address.replace("-", "").isdigit()
+
+
+def _permute_mac_address(address: str, step: Step) -> str:
+    return "".join(_permute_parts(address, _alike_in_hex, step))
+
+
 def _permute_email(email: str, step: Step) -> str:
     name, dot, top_level = email.rpartition(".")
     return _permute_characters(name, step) + dot + top_level
@@ -156,7 +189,7 @@ def _number(*spellings: str) -> str:
     return rf"(?<!\d)(?<!\d\.)(?:{'|'.join(spellings)})(?!\.?\d)".replace(r"\d", "[0-9]")
 
 
-_YEAR, _MONTH = r"(?:19|20)\d\d", f"(?:{'|'.join(MONTH_NUMBERS)})"
+_YEAR, _MONTH, _HEX = r"(?:19|20)\d\d", f"(?:{'|'.join(MONTH_NUMBERS)})", "[0-9A-Fa-f]"
 # Where two formats start at the same character, the first one listed wins. No value reaches across a line break.
 FORMATS = {
     "email": Format(r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+[A-Za-z]{2,}", bool, _permute_email),
@@ -174,6 +207,14 @@ FORMATS = {
         lambda iban: _iban_check(iban) == iban[2:4],
         _permute_iban,
     ),
+    "ipv6_address": Format(
+        rf"\b(?:[23]{_HEX}{{3}}|(?i:fe80))(?:::?{_HEX}{{1,4}}){{2,7}}(?:::)?(?!:?\w|::)", _is_ipv6, _permute_ipv6
+    ),
+    "mac_address": Format(
+        rf"\b(?<!\b{_HEX}{{2}}[:-]){_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})(?![:-]?\w)",
+        _is_mac_address,
+        _permute_mac_address,
+    ),
     "phone": Format(
         _number(
             r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",

@@ -1,5 +1,6 @@
 import re
 from datetime import date
+from ipaddress import IPv6Address
 
 import pytest
 from hypothesis import given, settings
@@ -18,12 +19,15 @@ VALUES = {
     "ssn": ["123-45-6789"],
     "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
     "ip_address": ["192.0.2.44", "203.0.113.255"],
+    "ipv6_address": ["2001:db8::1", "2001:0DB8:0000:00A0:0000:8A2E:0370:7334", "fe80::1ff:fe23:4567", "2001:db8:7::"],
+    "mac_address": ["00:00:5e:00:53:af", "00-00-5E-00-53-01"],
     "email": ["Ada.Example+7@mail.example.com", "ñandú@example.org"],
     "date": ["1984-02-29", "12/25/2020", "31/12/2020", "3.5.2021", "September 5, 1999", "17 May 2001"],
     "access_key": ["AKIA" + "MADEUP0123456789"],
 }
 NOT_PERSONAL = ["4111111111111112", "1983-02-29", "666-45-6789", "192.0.2.256", "1.2.3.4.5", "DE88370400440532013000"]
 NOT_PERSONAL += ["Version 2.0.", "0.4111111111111111", "token = some_variable", "in 1999, 12 of 345"]
+NOT_PERSONAL += ["rows[2000::2]", "2024:12:30:45", "2001::db8::1", "24-12-30-10-45-00", "0a:1b:2c:3d:4e:5f:6a:7b"]
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 97, 256])
@@ -71,6 +75,16 @@ def test_spellings_of_one_value_stay_linked():
     assert f"{date.fromisoformat(pseudonym('1984-02-29')):%d%m%Y}" == pseudonym("29.02.1984")
 
 
+@settings(deadline=None)
+@given(st.ip_addresses(network="2001:db8:1::/48"))
+def test_short_and_long_spellings_of_an_ipv6_address_stay_linked(address):
+    spellings = (address.compressed, address.exploded, address.exploded.upper())
+    pseudonyms = [FORWARD.rewrite(spelling)[0] for spelling in spellings]
+    (pseudonym,) = set(map(IPv6Address, pseudonyms))
+    assert pseudonym != address
+    assert tuple(BACK.rewrite(pseudonym)[0] for pseudonym in pseudonyms) == spellings
+
+
 @settings(deadline=None)
 @given(st.dates(date(1900, 1, 1), date(2099, 12, 31)), st.sampled_from(["%F", "%m/%d/%Y", "%-d/%-m/%Y", "%B %-d, %Y"]))
 def test_every_date_comes_back(day, style):
