@@ -31,7 +31,7 @@ from keepwell.llm.batches import MEGABYTE, map_texts, quoted, readable, slices,
 from keepwell.llm.components import connected_components
 from keepwell.llm.jaccard_tiles import Similarity
 from keepwell.llm.joins import lookup_side
-from keepwell.runtime import materialize
+from keepwell.runtime import local_frame, materialize
 from keepwell.schemas import LONG, schema
 
 # These bounds shape the work only. No value of them changes a result.
@@ -44,6 +44,7 @@ SKETCH = schema(fingerprint=BinaryType(), n_shingles=LONG, signature=BinaryType(
 WHOLE_SET = schema(fingerprint=BinaryType(), shingles=BinaryType())
 TILE = ("low_block", "high_block")
 PARTNERS = schema(doc_id=LONG, reached=LONG, partners=LONG)
+ROOTS = schema(node=LONG, root=LONG)
 
 
 def jaccard_join(
@@ -82,12 +83,11 @@ def jaccard_join(
     holders = materialize(postings.groupBy("token").count().where("count > 1"))
     crowded = holders.where(F.col("count") > BLOCK_SETS)
     if count_links or crowded.isEmpty():
-        unmarked = postings.withColumn("inside", F.lit(None).cast("boolean"))
-        found = links_among(_tile_members(unmarked, holders, similarity))
+        known = local_frame(docs.sparkSession, [], ROOTS)
     else:
         known = connected_components(links_among(_crowd_members(postings, crowded)), "doc_id", "reached")
-        found = links_among(_tile_members(_mark_insiders(postings, known), holders, similarity))
-        found = found.unionByName(known.toDF("doc_id", "reached"), allowMissingColumns=True)
+    found = links_among(_tile_members(postings, holders, known, similarity))
+    found = found.unionByName(known.toDF("doc_id", "reached"), allowMissingColumns=True)
 
     roots = connected_components(found, "doc_id", "reached").withColumnRenamed("node", "doc_id")
     classes = (
@@ -172,7 +172,7 @@ def _deal(sets: DataFrame) -> DataFrame:
     load = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
     piles = materialize(sets.groupBy("pile").agg(F.ceil(load).alias("blocks")))
     block = F.xxhash64("pile", F.pmod(F.xxhash64("pile", "doc_id"), "blocks"))
-    return sets.join(piles, "pile").select("doc_id", block.alias("block"))
+    return sets.join(piles, "pile").withColumn("block", block).drop("pile", "blocks", "n_shingles")
 
 
 def _crowd_members(postings: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -183,33 +183,43 @@ def _crowd_members(postings: DataFrame, crowded: DataFrame) -> DataFrame:
     return dealt.withColumns(dict.fromkeys(TILE, F.col("block")))
 
 
-def _mark_insiders(postings: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``inside``: whether the set is in the ``known`` component that has most of the token's holders.
+def _largest_components(postings: DataFrame, roots: DataFrame) -> DataFrame:
+    """For each token that a linked set holds, the root of the component with most of its holders, as ``largest``."""
+    shares = postings.join(roots, "doc_id").groupBy("token", "root").count()
+    return shares.groupBy("token").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+
+
+def _mark_insiders(rooted: DataFrame, largest: DataFrame) -> DataFrame:
+    """Add ``inside``: whether a row's ``root`` is that of its token's largest component.
 
     It is null for a token that no linked set holds. Two insiders of a token are connected already.
     """
-    roots = known.toDF("doc_id", "root").union(known.selectExpr("root AS doc_id", "root").distinct())
-    rooted = postings.join(lookup_side(roots), "doc_id", "left")
-    shares = rooted.where(F.isnotnull("root")).groupBy("token", "root").count()
-    largest = lookup_side(shares.groupBy("token").agg(F.max(F.struct("count", "root"))["root"].alias("largest")))
     inside = F.when(F.isnotnull("largest"), F.col("root").eqNullSafe(F.col("largest")))
-    return rooted.join(largest, "token", "left").select(*postings.columns, inside.alias("inside"))
+    return rooted.join(largest, "token", "left").withColumn("inside", inside).drop("largest")
+
+
+def _anchors(postings: DataFrame, holders: DataFrame) -> DataFrame:
+    """The most shared ``token`` of each set that shares one. Near copies tend to agree on it."""
+    anchor = F.max(F.struct("count", "token"))["token"]
+    return postings.join(holders, "token").groupBy("doc_id", "n_shingles").agg(anchor.alias("token"))
 
 
-def _blocks(postings: DataFrame, holders: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``block`` of each set that shares a token. Near copies tend to agree on their most shared token."""
+def _blocks(anchors: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's ``root`` and ``block``. A block has one anchor and size band, and only insiders or none."""
     band = F.floor(F.log("n_shingles") / math.log(101 / similarity.percent))
-    anchor = F.max(F.struct("count", "token", "inside"))
-    shared = postings.join(holders, "token")
-    return _deal(shared.groupBy("doc_id", "n_shingles").agg(F.xxhash64(anchor, band).alias("pile")))
+    return _deal(anchors.select("doc_id", "n_shingles", "root", F.xxhash64("token", "inside", band).alias("pile")))
 
 
-def _tile_members(postings: DataFrame, holders: DataFrame, similarity: Similarity) -> DataFrame:
+def _tile_members(postings: DataFrame, holders: DataFrame, known: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set once for every block, its own included, in which a set of a fitting size has one of its tokens.
 
     A token does not bring two of its insiders together. That is part of the join's key, so they never meet in it.
+    A set's ``known`` root is looked up once, and reaches its postings together with its block.
     """
-    postings = materialize(postings.join(_blocks(postings, holders, similarity), "doc_id"))
+    roots = lookup_side(known.toDF("doc_id", "root").union(known.selectExpr("root AS doc_id", "root").distinct()))
+    largest = lookup_side(_largest_components(postings, roots))
+    anchors = _mark_insiders(_anchors(postings, holders).join(roots, "doc_id", "left"), largest)
+    postings = materialize(_mark_insiders(postings.join(_blocks(anchors, similarity), "doc_id"), largest).drop("root"))
     offers = postings.groupBy("token", F.col("block").alias("other"), F.col("inside").alias("from_inside")).agg(
         F.min("n_shingles").alias("smallest"), F.max("reach").alias("furthest"), F.count("*").alias("holders")
     )
