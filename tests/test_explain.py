@@ -1,10 +1,11 @@
 import math
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keepwell.models import explain
+from keepwell.models import explain, kernels
 from keepwell.models.trees import Ensemble
 from keepwell.queries import scoring
 from tests import brute_force
@@ -50,6 +51,31 @@ def test_impacts_equal_shapleys_formula(features, model, exact):
     assert {impact for (_, name), impact in found.items() if name == "unused"} == {0.0}
 
 
+def full_tree(chance, depth):
+    if not depth:
+        return leaf(chance.choice([0.0, chance.uniform(-1, 1)]), chance.randint(1, 200))
+    name = chance.choice(NAMES)
+    test = (0, chance.randint(1, 4)) if name == "age_group" else chance.randint(0, 3)
+    return split(name, test, full_tree(chance, depth - 1), full_tree(chance, depth - 1))
+
+
+def assert_exact_impacts(features, depths):
+    chance = random.Random(5)
+    model = Ensemble(NAMES, tuple(full_tree(chance, depth) for depth in depths))
+    for row in explain.shap_values(features, model).collect():
+        assert row.impacts == pytest.approx(list(brute_force.shapley_values(model, row.asDict()).values()), abs=1e-12)
+
+
+def test_trees_of_the_trained_depth_are_explained_without_a_pass_per_leaf(features, monkeypatch, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    monkeypatch.setattr(kernels, "_distinct_patterns", None)
+    assert_exact_impacts(features, range(6))
+
+
+def test_shallow_and_deep_trees_are_explained_together(features):
+    assert_exact_impacts(features, [6, 5, 7, 2])
+
+
 @pytest.mark.parametrize("depth", [8, 9, 16, 17, 25])
 def test_inputs_of_one_long_path_share_its_leaf_equally(spark, depth):
     names = tuple(f"x{n}" for n in range(depth))
